@@ -199,3 +199,7 @@ GROUP BY city HAVING count(*) >= 100""")
 ACTIVE_SHARE_SQL = _on_clean("""
 SELECT CAST(count(*) AS BIGINT) AS listings, round_even(100.0 * count(*) FILTER (WHERE is_active) / count(*), 1) AS active_pct
 FROM clean""")
+
+READ_SUPPORT_SQL = """
+SELECT support_id, CASE WHEN isnan(area) THEN NULL ELSE area END AS area,
+       CASE WHEN isnan(price) THEN NULL ELSE price END AS price FROM support"""

@@ -213,8 +213,8 @@ def redundant_columns(df: DataFrame) -> DataFrame:
     """Evidence for dropping the constant, copied and near-empty columns."""
     periods = (
         df.where(F.col("price_period").isNotNull())
-        .groupBy("price_period")
-        .agg()
+        .select("price_period")
+        .distinct()
         .agg(F.sort_array(F.collect_list("price_period")).alias("price_period_values"))
     )
     stats = df.agg(
@@ -231,3 +231,107 @@ def redundant_columns(df: DataFrame) -> DataFrame:
         pct(F.col("_l6"), F.col("_rows"), 2).alias("l6_null_pct"),
         F.coalesce(F.col("price_period_values"), F.array().cast("array<string>")).alias("price_period_values"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a ``listings`` view (and ``column_roles``).
+def _shares_sql() -> str:
+    parts = []
+    for c in config.RAW_COLUMNS:
+        numeric = c in config.NUMERIC_COLUMNS
+        missing = f"({c} IS NULL OR isnan({c}))" if numeric else f"{c} IS NULL"
+        kind = "double" if numeric else "string"
+        parts.append(
+            f"SELECT '{c}' AS column_name, '{kind}' AS data_type, "
+            f"round_even(100.0 * count(*) FILTER (WHERE {missing}) / count(*), 2) AS null_pct FROM listings"
+        )
+    return "shares AS (\n  " + "\n  UNION ALL ".join(parts) + "\n)"
+
+
+DATASET_OVERVIEW_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(25 AS INTEGER) AS columns,
+       min(start_date) AS first_start, max(start_date) AS last_start FROM listings"""
+
+LISTING_PREVIEW_SQL = "SELECT * EXCLUDE (title, description) FROM listings ORDER BY row_id LIMIT 3"
+
+COLUMN_CATALOG_SQL = "WITH " + _shares_sql() + """
+SELECT s.column_name, s.data_type, s.null_pct, r.role
+FROM shares s LEFT JOIN column_roles r ON r.column_name = s.column_name"""
+
+NULL_PROFILE_SQL = "WITH " + _shares_sql() + """
+SELECT column_name, null_pct, CAST(rank AS INTEGER) AS rank,
+       CASE WHEN rank > 12 THEN NULL WHEN null_pct >= 90 THEN 'high' WHEN null_pct >= 20 THEN 'medium' ELSE 'low' END AS band
+FROM (SELECT column_name, null_pct, row_number() OVER (ORDER BY null_pct DESC, column_name) AS rank
+      FROM shares WHERE null_pct > 0)"""
+
+DUPLICATE_COUNTS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(config.RAW_COLUMNS)} FROM listings)) AS BIGINT)
+         AS duplicate_rows,
+       CAST(count(*) - count(DISTINCT id) AS BIGINT) AS duplicate_ids
+FROM listings"""
+
+_NAN_FREE_LISTINGS_SQL = (
+    "l AS (SELECT * REPLACE ("
+    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in config.NUMERIC_COLUMNS)
+    + ") FROM listings)"
+)
+
+_VIOLATION_PREDICATES_SQL = [
+    ("price_zero", "price = 0"),
+    ("price_over_5e9", "price > 5e9"),
+    ("monthly_sale", "operation_type = 'Venta' AND price_period = 'Mensual'"),
+    ("covered_over_total", "surface_covered > surface_total"),
+    ("total_over_1000", "surface_total > 1000"),
+    ("bedrooms_zero", "bedrooms = 0"),
+    ("bedrooms_over_rooms", "bedrooms > rooms"),
+    ("bathrooms_over_10", "bathrooms > 10"),
+    ("coords_outside", "lat IS NOT NULL AND NOT coalesce(lat BETWEEN -4.3 AND 13.5 AND lon BETWEEN -79.1 AND -66.8, false)"),
+    ("foreign_currency", "currency IS NOT NULL AND currency <> 'COP'"),
+    ("foreign_country", "NOT coalesce(l1 = 'Colombia', false)"),
+    ("live_listing", "starts_with(end_date, '9999')"),
+]
+
+
+def violations_sql(source: str) -> str:
+    """Rule-violation counts over the rows of ``source`` (a view or CTE with listing columns)."""
+    parts = [
+        f"SELECT '{name}' AS rule, CAST(count(*) FILTER (WHERE coalesce({cond}, false)) AS BIGINT) AS listings, "
+        f"round_even(100.0 * count(*) FILTER (WHERE coalesce({cond}, false)) / count(*), 2) AS pct FROM {source}"
+        for name, cond in _VIOLATION_PREDICATES_SQL
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+RULE_VIOLATIONS_SQL = "WITH " + _NAN_FREE_LISTINGS_SQL + "\n" + violations_sql("l")
+
+# RE2 has no look-around and an ASCII \s: digits are \p{Nd} and white space adds the
+# Unicode separators, vertical tab and next-line.
+_WS = r"[\s\p{Z}\x0B\x{85}]"
+_TEXT_SQL = "coalesce(title, '') || ' ' || coalesce(description, '')"
+PHONE_MENTIONS_SQL = (
+    f"SELECT row_id, regexp_matches({_TEXT_SQL}, "
+    + r"'(^|[^\p{Nd}])3\p{Nd}{2}(" + _WS + r"|[.\-])?\p{Nd}{3}(" + _WS + r"|[.\-])?\p{Nd}{4}($|[^\p{Nd}])'"
+    + ") AS has_phone FROM listings"
+)
+_AREA_RE_SQL = r"'(?i)\p{Nd}{2,4}" + _WS + r"*(m2|m²|mts2|metros cuadrados)'"
+AREA_MENTIONS_SQL = f"SELECT row_id, regexp_matches({_TEXT_SQL}, {_AREA_RE_SQL}) AS mentions_area FROM listings"
+
+AREA_COVERAGE_SQL = "WITH " + _NAN_FREE_LISTINGS_SQL + f""",
+u AS (
+  SELECT surface_total IS NOT NULL OR surface_covered IS NOT NULL AS has_area,
+         regexp_matches({_TEXT_SQL}, {_AREA_RE_SQL}) AS mentions
+  FROM l WHERE operation_type = 'Venta' AND property_type IN ('Casa', 'Apartamento')
+)
+SELECT CAST(count(*) AS BIGINT) AS universe, CAST(count(*) FILTER (WHERE has_area) AS BIGINT) AS with_area,
+       CAST(count(*) FILTER (WHERE NOT has_area) AS BIGINT) AS without_area,
+       round_even(100.0 * count(*) FILTER (WHERE NOT has_area) / nullif(count(*), 0), 2) AS without_area_pct,
+       CAST(count(*) FILTER (WHERE NOT has_area AND mentions) AS BIGINT) AS recoverable
+FROM u"""
+
+REDUNDANT_COLUMNS_SQL = """
+SELECT CAST(count(DISTINCT ad_type) AS BIGINT) AS ad_type_values,
+       round_even(100.0 * count(*) FILTER (WHERE created_on = start_date) / count(*), 2) AS created_on_same_pct,
+       round_even(100.0 * count(*) FILTER (WHERE l5 IS NULL) / count(*), 2) AS l5_null_pct,
+       round_even(100.0 * count(*) FILTER (WHERE l6 IS NULL) / count(*), 2) AS l6_null_pct,
+       coalesce(list_sort(list(DISTINCT price_period) FILTER (WHERE price_period IS NOT NULL)), []) AS price_period_values
+FROM listings"""
