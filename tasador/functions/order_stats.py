@@ -122,3 +122,45 @@ def interpolated_quantiles(df: DataFrame, col: str, qs: list[float], count: int
         frac = p - lo_rank
         result.append(float(lo) if frac == 0 or lo == hi else float(lo) + (float(hi) - float(lo)) * frac)
     return result
+
+
+def rank_cuts(df: DataFrame, key: str, tiebreak: str, ranks: list[int], count: int | None = None) -> list[tuple]:
+    """Cut points for exact ranks in the order (key, tiebreak), with ``tiebreak`` unique.
+
+    For each 0-based rank r returns (k, t) such that a row's rank is at most r
+    exactly when key < k, or key == k and tiebreak <= t. Ties of ``key`` are
+    resolved by a second, tiny order statistic over the rows sharing k.
+    """
+    n = count if count is not None else df.count()
+    keys = order_statistics(df, key, ranks, count=n)
+    cuts = []
+    for r, k in zip(ranks, keys):
+        below = df.where(F.col(key) < F.lit(k)).count()
+        (t,) = order_statistics(df.where(F.col(key) == F.lit(k)), tiebreak, [r - below])
+        cuts.append((k, t))
+    return cuts
+
+
+def bucket_by_cuts(key: str, tiebreak: str, cuts: list[tuple]):
+    """1-based bucket number of a row given ascending rank cuts from ``rank_cuts``."""
+    expr = F.lit(len(cuts) + 1)
+    for i in range(len(cuts), 0, -1):
+        k, t = cuts[i - 1]
+        at_or_below = (F.col(key) < F.lit(k)) | ((F.col(key) == F.lit(k)) & (F.col(tiebreak) <= F.lit(t)))
+        expr = F.when(at_or_below, F.lit(i)).otherwise(expr)
+    return expr
+
+
+def fold_sizes(n: int, folds: int) -> list[int]:
+    """Sizes of contiguous folds: the first n mod folds folds hold one row more."""
+    return [n // folds + (1 if f < n % folds else 0) for f in range(folds)]
+
+
+def fold_cut_ranks(n: int, folds: int) -> list[int]:
+    """0-based rank of the last row of every fold but the last."""
+    sizes = fold_sizes(n, folds)
+    ends, total = [], 0
+    for s in sizes[:-1]:
+        total += s
+        ends.append(total - 1)
+    return [e for e in ends if e >= 0]

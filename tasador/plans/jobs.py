@@ -7,16 +7,26 @@ Jobs that need the clean table share one cleaning run per session and folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tasador.functions.order_stats import interpolated_quantiles
 from tasador.operators import audit as audit_ops
 from tasador.operators import cleaning as C
-from tasador.operators import market, quality
+from tasador.operators import market, modeling, quality, segmentation, valuation
+from tasador.plans.analysis_runs import fold_estimates, segment_run, silhouette_by_k
+from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
+from tasador.plans.model_run import MODEL_NAMES, model_run
+from tasador.session import land, scratch_path
 from tasador.sources.tables import read_cleaning_steps, read_column_roles, read_listings, read_support
 
 
+_MEMO: dict[tuple, DataFrame] = {}
+
+
 # ---------------------------------------------------------------- cleaning stages
 
 def _stage(spark: SparkSession, data_dir: str, upto: int) -> DataFrame:
@@ -195,3 +205,182 @@ def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.redundant_columns(read_listings(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- price models
+
+def lump_rare_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.lump_rare(clean_table(spark, data_dir)).select("row_id", "city_ml")
+
+
+def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_features(clean_table(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_run(spark, data_dir).features.select("row_id", "split")
+
+
+def _holdout(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    return model_run(spark, data_dir).scored(model).select("row_id", "price_m", "prediction")
+
+
+def median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout(spark, data_dir, "median")
+
+
+def log_median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout(spark, data_dir, "median_log")
+
+
+def linear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout(spark, data_dir, "linear")
+
+
+def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout(spark, data_dir, "boosted")
+
+
+def boosted_price_model_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout(spark, data_dir, "boosted_city")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the four models on one split, score the holdout and rank them; the metrics are landed."""
+    run = model_run(spark, data_dir)
+    names = list(MODEL_NAMES)
+    # The two boosted fits are independent Spark jobs: run them side by side.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        list(pool.map(run.model, names))
+    scored = None
+    for key in names:
+        part = run.scored(key).select(F.lit(MODEL_NAMES[key]).alias("model"), "price_m", "prediction")
+        scored = part if scored is None else scored.unionByName(part)
+    metrics = modeling.regression_metrics(scored, by=["model"])
+    ranked = metrics.select(
+        "model", "r2", "rmse", "mae", "mape",
+        F.row_number().over(Window.orderBy(F.desc_nulls_last("r2"), "model")).cast("int").alias("r2_rank"),
+        F.row_number().over(Window.orderBy(F.asc_nulls_last("mae"), "model")).cast("int").alias("mae_rank"),
+        F.lit(run.train_rows).cast("bigint").alias("train_rows"),
+        F.lit(run.test_rows).cast("bigint").alias("test_rows"),
+    )
+    return land(ranked, scratch_path(spark, "model_metrics"))
+
+
+def negative_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_run(spark, data_dir).scored("linear").agg(
+        F.count(F.lit(1)).cast("bigint").alias("test_rows"),
+        F.count_if(F.col("prediction") < 0).cast("bigint").alias("negative"),
+    )
+
+
+def holdout_metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = model_run(spark, data_dir).scored("boosted_city")
+    return modeling.regression_metrics(scored, by=["city_ml"]).select("city_ml", "rows", "r2", "rmse", "mae", "mape")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "importance")
+    if key not in _MEMO:
+        run = model_run(spark, data_dir)
+        result = modeling.permutation_importance(run.model("boosted_city"), run.test)
+        _MEMO[key] = land(result, scratch_path(spark, "permutation_importance"))
+    return _MEMO[key]
+
+
+def importance_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.importance_share(permutation_importance(spark, data_dir))
+
+
+def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = model_run(spark, data_dir)
+    (p99,) = interpolated_quantiles(run.test, "price_m", [0.99], count=run.test_rows)
+    return run.scored("boosted_city").select(
+        "row_id", "price_m", "prediction", F.lit(p99).cast("double").alias("actual_p99")
+    )
+
+
+# ---------------------------------------------------------------- segmentation
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_run(spark, data_dir).z
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = segment_run(spark, data_dir)
+    return run.labels.withColumn("inertia", F.lit(run.inertia).cast("double"))
+
+
+def silhouette_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = segment_run(spark, data_dir)
+    sample = segmentation.silhouette_sample_rows(run.z).join(run.labels, "row_id")
+    scores = segmentation.silhouette_scores(sample, ["cluster"])
+    return sample.select("row_id", "cluster").join(scores, "row_id").select(
+        "row_id", "cluster", F.col("s_cluster").alias("s")
+    )
+
+
+def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silhouette_by_k(spark, data_dir)
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = segment_run(spark, data_dir)
+    return segmentation.segment_profile(run.stats, run.names)
+
+
+def name_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_run(spark, data_dir).names
+
+
+def listing_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and segment name of every clean listing; the named profile is landed alongside."""
+    run = segment_run(spark, data_dir)
+    land(segmentation.segment_profile(run.stats, run.names), scratch_path(spark, "segment_profile"))
+    return segmentation.attach_segments(run.labels, run.names).select("row_id", "cluster", "segment")
+
+
+# ---------------------------------------------------------------- valuation
+
+def out_of_fold_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fold_estimates(spark, data_dir)
+
+
+def shuffled_fold_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fold_estimates(spark, data_dir, shuffled=True)
+
+
+def valuation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-listing estimate and price status; the status counts are landed alongside."""
+    alerts = alerts_table(spark, data_dir)
+    land(valuation.status_counts(alerts), scratch_path(spark, "status_counts"))
+    return alerts
+
+
+def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.status_counts(alerts_table(spark, data_dir))
+
+
+def most_underpriced(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.most_underpriced(alerts_table(spark, data_dir), clean_table(spark, data_dir))
+
+
+def time_on_market_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.time_on_market_by_status(alerts_table(spark, data_dir), clean_table(spark, data_dir))
+
+
+def overpriced_slower(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.overpriced_slower(time_on_market_by_status(spark, data_dir))
+
+
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_table(spark, data_dir)
+    return valuation.headline_kpis(
+        spark,
+        market.price_by_city(clean),
+        market.price_by_zone(clean),
+        market.time_on_market(clean),
+        compare_models(spark, data_dir),
+        status_counts(spark, data_dir),
+        audit_table(spark, data_dir),
+    )
