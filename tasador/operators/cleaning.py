@@ -243,13 +243,15 @@ class CleaningRun:
     tail_bounds: tuple[float | None, float | None]
 
 
-def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_clean=None) -> CleaningRun:
+def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_clean=None, order: str = "row_id",
+                 columns: list[str] | None = None) -> CleaningRun:
     """Run the thirteen rules, counting the rows left after each step.
 
     ``materialize`` cuts lineage for the deduplicated table (which feeds the
     quantiles, the trim and the counts); pass ``tasador.session.cut_lineage``
     or a function that lands the table. ``land_clean``, if given, writes the
-    clean table once and returns it read back.
+    clean table once and returns it read back. ``order`` names the input-order
+    column used by the two first-row rules (any orderable type).
     """
     prepared = prepare_rows(raw).withColumn("_fail", first_failed_step())
     fails = {r["_fail"]: r["count"] for r in prepared.groupBy("_fail").count().collect()}
@@ -261,8 +263,8 @@ def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_cl
         rows_left[step] = left
 
     survivors = prepared.where(F.col("_fail").isNull()).drop("_fail")
-    by_id = keep_first(survivors, ["id"], count_as="_n_in")
-    by_key = keep_first(by_id, config.REPOST_KEY, count_as="_n_ids", carry_sums=["_n_in"])
+    by_id = keep_first(survivors, ["id"], order=order, count_as="_n_in")
+    by_key = keep_first(by_id, config.REPOST_KEY, order=order, count_as="_n_ids", carry_sums=["_n_in"])
     deduped = materialize(unit_prices(by_key))
     sums = deduped.agg(F.sum("_n_in").alias("a"), F.sum("_n_ids").alias("b"), F.count(F.lit(1)).alias("c")).first()
     n_dedup = sums["c"]
@@ -277,7 +279,7 @@ def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_cl
     else:
         bounds = tail_bounds(deduped, count=n_dedup)
     trimmed = trim_tails(deduped, bounds=bounds)
-    clean = derive_features(trimmed).select(*CLEAN_COLUMNS)
+    clean = derive_features(trimmed).select(*(columns if columns is not None else CLEAN_COLUMNS))
     if land_clean is not None:
         clean = land_clean(clean)
     rows_left[13] = clean.count()

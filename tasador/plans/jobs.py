@@ -20,8 +20,13 @@ from tasador.plans.analysis_runs import fold_estimates, segment_run, silhouette_
 from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
 from tasador.plans.model_run import MODEL_NAMES, model_run
-from tasador.session import land, scratch_path
-from tasador.sources.tables import read_cleaning_steps, read_column_roles, read_listings, read_support
+from tasador.operators import state
+from tasador.session import cut_lineage, land, scratch_path
+from tasador.sources import drops
+from tasador.sources.tables import (
+    read_cleaning_steps, read_column_roles, read_listings, read_support, read_table, table_path,
+)
+from tasador.streaming import drops as streams
 
 
 _MEMO: dict[tuple, DataFrame] = {}
@@ -384,3 +389,58 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         status_counts(spark, data_dir),
         audit_table(spark, data_dir),
     )
+
+
+# ---------------------------------------------------------------- deliveries and listing state
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listing_drops")
+
+
+def read_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of every delivered file (each file name once), landed in arrival order."""
+    records = drops.read_listing_csv(_deliveries(spark, data_dir))
+    return land(records, scratch_path(spark, "drop_records"))
+
+
+def ingest_listing_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered files into a landed table and a quarantine; returns the landed table."""
+    out_dir = scratch_path(spark, "drop_ingest")
+    source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
+    query, sink = streams.ingest_drops(source, out_dir, f"{out_dir}/_checkpoint")
+    query.awaitTermination()
+    return sink.landed_table(spark)
+
+
+def streaming_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = scratch_path(spark, "rule_violation_stream")
+    source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
+    counts = streams.run_counters(streams.rule_violation_stream(source), "counts", f"{out_dir}/_checkpoint", out_dir)
+    return quality.violations_as_rows(counts)
+
+
+def streaming_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = scratch_path(spark, "null_count_stream")
+    source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
+    counts = streams.run_counters(streams.null_count_stream(source), "counts", f"{out_dir}/_checkpoint", out_dir)
+    return streams.null_counts_as_rows(counts)
+
+
+def _state_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_listings(spark, data_dir), drops.read_listing_csv(_deliveries(spark, data_dir))
+
+
+def upsert_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest known state of every listing id, merged and landed as the current listing table."""
+    listings, records = _state_inputs(spark, data_dir)
+    return land(state.upsert_listing_state(listings, records), scratch_path(spark, "listing_state"))
+
+
+def clean_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table rebuilt from the current state of every listing, with a new audit."""
+    listings, records = _state_inputs(spark, data_dir)
+    merged = cut_lineage(state.merge_listing_state(listings, records))
+    run = state.clean_current_state(merged, cut_lineage, land_clean=lambda df: land(df, scratch_path(spark, "clean_current")))
+    audit = audit_ops.cleaning_audit(spark, read_cleaning_steps(spark, data_dir), run.rows_left)
+    land(audit, scratch_path(spark, "clean_current_audit"))
+    return run.clean
