@@ -281,3 +281,22 @@ def importance_share(importance: DataFrame) -> DataFrame:
         "feature", "importance",
         (F.lit(100.0) * F.try_divide(positive, F.when(total > 0, total))).alias("share_pct"),
     )
+
+
+def _features_sql() -> str:
+    from tasador.operators.cleaning import CLEANING_STEPS_SQL
+
+    return "WITH " + CLEANING_STEPS_SQL + """,
+counts AS (SELECT city, count(*) AS n FROM clean GROUP BY city),
+kept AS (SELECT city FROM counts ORDER BY n DESC, city LIMIT 20),
+features AS (
+  SELECT c.row_id, CAST(c.area AS DOUBLE) AS area, CAST(c.bedrooms AS DOUBLE) AS bedrooms,
+         CAST(c.bathrooms AS DOUBLE) AS bathrooms, CAST(c.is_house AS DOUBLE) AS is_house,
+         coalesce(k.city, 'Otras') AS city_ml, c.price_m
+  FROM clean c LEFT JOIN kept k ON k.city = c.city
+)"""
+
+
+# Reference SQL (DuckDB dialect) over a ``listings`` view.
+LUMP_RARE_CITIES_SQL = _features_sql() + "\nSELECT row_id, city_ml FROM features"
+MODEL_FEATURES_SQL = _features_sql() + "\nSELECT * FROM features"

@@ -109,3 +109,10 @@ def test_predicted_vs_actual_limit(spark, sf001, run):
     pva = jobs.predicted_vs_actual(spark, sf001).toPandas()
     assert pva.actual_p99.nunique() == 1
     assert pva.actual_p99.iloc[0] == pytest.approx(run.test.toPandas().price_m.quantile(0.99))
+
+
+@pytest.mark.parametrize("name,sql", [("lump_rare_cities", M.LUMP_RARE_CITIES_SQL), ("model_features", M.MODEL_FEATURES_SQL)])
+def test_features_match_reference_sql(spark, sf001, name, sql):
+    from tests.helpers import assert_same
+
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, sql, ["row_id"])

@@ -91,3 +91,9 @@ def test_listing_segmentation_covers_every_row(spark, sf001):
     seg = jobs.listing_segmentation(spark, sf001).toPandas()
     assert seg.row_id.is_unique and len(seg) == jobs.clean_listings(spark, sf001).count()
     assert seg.segment.nunique() == 4 and seg.groupby("cluster").segment.nunique().max() == 1
+
+
+def test_standardize_matches_reference_sql(spark, sf001):
+    from tests.helpers import assert_same
+
+    assert_same(jobs.standardize_features(spark, sf001), sf001, S.STANDARDIZE_FEATURES_SQL, ["row_id"], rel=1e-9)
