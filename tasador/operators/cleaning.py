@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador import config
-from tasador.functions.columns import in_range, is_true
+from tasador.functions.columns import in_range, is_true, nans_to_nulls
 from tasador.functions.order_stats import interpolated_quantiles
 
 # Columns of the clean table, in order.
@@ -152,6 +152,26 @@ def prepare_rows(raw: DataFrame) -> DataFrame:
     return with_area(nullify_incoherent(listing_lifetime(drop_unused(raw))))
 
 
+def survivor_prefilter() -> Column:
+    """Necessary conditions of rules 1 to 10 on the raw columns, in a form Parquet can use.
+
+    Plain comparisons on stored columns are pushed to the scan (row-group
+    statistics and dictionaries skip data that cannot survive). A NaN fails
+    every range test, so the filter can run before NaN becomes null. It only
+    narrows the input; the exact rules still run afterwards.
+    """
+    return (
+        (F.col("operation_type") == config.SALE)
+        & F.col("property_type").isin(config.HOME_TYPES)
+        & (F.col("l1") == config.COUNTRY)
+        & (F.col("currency") == config.CURRENCY)
+        & F.col("price").between(*config.PRICE_RANGE)
+        & F.col("bedrooms").between(*config.ROOM_RANGE)
+        & F.col("bathrooms").between(*config.ROOM_RANGE)
+        & (F.col("surface_total").isNotNull() | F.col("surface_covered").isNotNull())
+    )
+
+
 def first_failed_step(rules: list[tuple[int, Column]] | None = None) -> Column:
     """The number of the first rule a row fails, or null if it passes them all."""
     expr = None
@@ -247,13 +267,17 @@ def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_cl
                  columns: list[str] | None = None) -> CleaningRun:
     """Run the thirteen rules, counting the rows left after each step.
 
+    ``raw`` may hold NaN in its numeric columns (they are read as missing);
+    passing the stored values lets the survivor prefilter reach the scan.
+
     ``materialize`` cuts lineage for the deduplicated table (which feeds the
     quantiles, the trim and the counts); pass ``tasador.session.cut_lineage``
     or a function that lands the table. ``land_clean``, if given, writes the
     clean table once and returns it read back. ``order`` names the input-order
     column used by the two first-row rules (any orderable type).
     """
-    prepared = prepare_rows(raw).withColumn("_fail", first_failed_step())
+    numeric = [c for c in config.NUMERIC_COLUMNS if c in raw.columns]
+    prepared = prepare_rows(nans_to_nulls(raw, numeric)).withColumn("_fail", first_failed_step())
     fails = {r["_fail"]: r["count"] for r in prepared.groupBy("_fail").count().collect()}
     total = sum(fails.values())
     rows_left = {0: total}
@@ -262,7 +286,8 @@ def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_cl
         left -= fails.get(step, 0)
         rows_left[step] = left
 
-    survivors = prepared.where(F.col("_fail").isNull()).drop("_fail")
+    narrowed = nans_to_nulls(raw.where(survivor_prefilter()), numeric)
+    survivors = prepare_rows(narrowed).where(first_failed_step().isNull())
     by_id = keep_first(survivors, ["id"], order=order, count_as="_n_in")
     by_key = keep_first(by_id, config.REPOST_KEY, order=order, count_as="_n_ids", carry_sums=["_n_in"])
     deduped = materialize(unit_prices(by_key))

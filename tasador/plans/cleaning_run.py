@@ -21,7 +21,7 @@ def clean_run(spark: SparkSession, data_dir: str, approximate: bool = False) ->
     """Clean the listings of ``data_dir`` once per session; land the clean table as Parquet."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), approximate)
     if key not in _RUNS:
-        raw = read_listings(spark, data_dir)
+        raw = read_listings(spark, data_dir, nan_as_null=False)
         name = "clean_listings_approx" if approximate else "clean_listings"
         _RUNS[key] = run_cleaning(
             raw, cut_lineage, approximate=approximate, land_clean=lambda df: land(df, scratch_path(spark, name))
