@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
@@ -164,3 +164,62 @@ def fold_cut_ranks(n: int, folds: int) -> list[int]:
         total += s
         ends.append(total - 1)
     return [e for e in ends if e >= 0]
+
+
+# Above this many groups the per-group bracket table is joined with a shuffle instead of broadcast.
+BROADCAST_GROUP_LIMIT = 200_000
+
+
+def grouped_median(df: DataFrame, keys: list[str], col: str, out: str = "median",
+                   accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact median of ``col`` per group (mean of the two middle values), nulls left out.
+
+    Spark's exact ``percentile`` merges every value of a group in one task, so a
+    group holding a large share of the rows would exhaust that task. Here each
+    group gets a bounded sketch bracket around its middle ranks, rows inside a
+    bracket are reduced to (group, value, count) pairs with partial
+    aggregation, and the middle values are read off cumulative counts. A task
+    never holds more than the distinct values inside one bracket.
+    """
+    values = df.select(*keys, F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    margin = 3.0 / accuracy
+    brackets = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
+    ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    brackets = brackets.cache()
+    groups = brackets.count()
+    side = F.broadcast(brackets) if groups <= BROADCAST_GROUP_LIMIT else brackets
+    tagged = values.join(side, keys)
+    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = (
+        tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    )
+    info = brackets.join(below, keys, "left").select(
+        *keys, "_n", F.coalesce("_below", F.lit(0)).alias("_below"),
+        # 0-based ranks of the two middle values.
+        F.floor((F.col("_n") - 1) / 2).alias("_r1"), F.ceil((F.col("_n") - 1) / 2).alias("_r2"),
+    )
+    order = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.join(info, keys).withColumn("_cum", F.sum("_c").over(order) + F.col("_below"))
+    # A value covers ranks [_cum - _c, _cum - 1].
+    def covers(r: str):
+        return (F.col("_cum") - F.col("_c") <= F.col(r)) & (F.col(r) <= F.col("_cum") - 1)
+
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when(covers("_r1"), F.col("_v"))).alias("_m1"),
+        F.max(F.when(covers("_r2"), F.col("_v"))).alias("_m2"),
+    )
+    result = info.join(picked, keys, "left").select(
+        *keys, F.when(F.col("_m1") == F.col("_m2"), F.col("_m1"))
+        .otherwise(F.col("_m1") + (F.col("_m2") - F.col("_m1")) * F.lit(0.5)).alias(out),
+        F.col("_m1").isNull().alias("_missed"),
+    ).cache()
+    # One row per group: cached so the check and the caller share one evaluation.
+    missed = result.where(F.col("_missed")).count()
+    brackets.unpersist()
+    if missed:
+        # The sketch guarantee failed for some group: fall back to the exact merge.
+        return values.groupBy(*keys).agg(F.median("_v").alias(out))
+    return result.drop("_missed")

@@ -1,11 +1,12 @@
 """Market statistics on the clean table: prices by city and zone, correlations,
 time on the market and the chart sample.
 
-Grouped medians come in two forms. The exact form uses Spark's ``median``
-(every value of a group is merged in one task, fine while a group fits in a
-task's memory). The approximate form uses ``percentile_approx``: a bounded
-sketch per group with a guaranteed rank error, meant for very large inputs and
-hot keys.
+Grouped medians come in two forms. The exact form brackets each group's
+middle ranks with a bounded sketch and reads the exact values off
+(group, value, count) pairs inside the bracket, so a city holding a large
+share of the rows never lands whole in one task (``grouped_median``). The
+approximate form is a single ``percentile_approx`` per group with a
+guaranteed rank error, for when one pass matters more than exactness.
 """
 
 from __future__ import annotations
@@ -15,15 +16,37 @@ from pyspark.sql import functions as F
 
 from tasador import config
 from tasador.functions.columns import pct, seeded_key
+from tasador.functions.order_stats import grouped_median
 
 # Relative rank accuracy of approximate medians: error at most count / accuracy.
 APPROX_ACCURACY = 1000
 
 
-def _median(c: str, approximate: bool) -> Column:
+def _approx_median(c: str) -> Column:
+    return F.percentile_approx(F.col(c), 0.5, APPROX_ACCURACY).cast("double")
+
+
+# Largest group whose values may be merged in one task by Spark's exact median.
+EXACT_MERGE_LIMIT = 2_000_000
+
+
+def grouped_stats(df: DataFrame, keys: list[str], aggs: list[Column], medians: dict[str, str],
+                  approximate: bool = False, merge_limit: int = EXACT_MERGE_LIMIT) -> DataFrame:
+    """Per-group aggregates plus medians (output name -> value column), exact unless ``approximate``.
+
+    Exact medians use one aggregation pass when the largest group has at most
+    ``merge_limit`` rows (checked first with a cheap count), and the bracketed
+    ``grouped_median`` beyond that, so no task has to merge a hot group whole.
+    """
     if approximate:
-        return F.percentile_approx(F.col(c), 0.5, APPROX_ACCURACY).cast("double")
-    return F.median(F.col(c)).cast("double")
+        return df.groupBy(*keys).agg(*aggs, *[_approx_median(c).alias(name) for name, c in medians.items()])
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= merge_limit:
+        return df.groupBy(*keys).agg(*aggs, *[F.median(c).cast("double").alias(name) for name, c in medians.items()])
+    result = df.groupBy(*keys).agg(*aggs)
+    for name, c in medians.items():
+        result = result.join(grouped_median(df, keys, c, out=name), keys, "left")
+    return result
 
 
 def _ranked(df: DataFrame, order: list[Column], top: int | None = None) -> DataFrame:
@@ -37,31 +60,23 @@ def _ranked(df: DataFrame, order: list[Column], top: int | None = None) -> DataF
 def price_by_city(clean: DataFrame, min_n: int = config.CITY_MIN_LISTINGS, top: int | None = config.TOP_CITIES,
                   approximate: bool = False) -> DataFrame:
     """Known cities ranked by median price per m2 (millions), with count and median price."""
-    stats = (
-        clean.where(F.col("city") != config.UNKNOWN)
-        .groupBy("city")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("listings"),
-            (_median("price_per_m2", approximate) / F.lit(1_000_000.0)).alias("m2_price"),
-            _median("price_m", approximate).alias("median_price"),
-        )
-        .where(F.col("listings") >= min_n)
-    )
+    rows = clean.where(F.col("city") != config.UNKNOWN)
+    stats = grouped_stats(
+        rows, ["city"], [F.count(F.lit(1)).cast("bigint").alias("listings")],
+        {"_m2": "price_per_m2", "median_price": "price_m"}, approximate,
+    ).where(F.col("listings") >= min_n)
+    stats = stats.select("city", "listings", (F.col("_m2") / F.lit(1_000_000.0)).alias("m2_price"), "median_price")
     return _ranked(stats, [F.desc("m2_price"), F.asc("city")], top)
 
 
 def price_by_zone(clean: DataFrame, city: str = config.CAPITAL, min_n: int = config.ZONE_MIN_LISTINGS,
                   approximate: bool = False) -> DataFrame:
     """Zones of one city ranked from cheapest to dearest median price per m2 (millions)."""
-    stats = (
-        clean.where((F.col("city") == city) & (F.col("zone") != config.UNKNOWN))
-        .groupBy("zone")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("listings"),
-            (_median("price_per_m2", approximate) / F.lit(1_000_000.0)).alias("m2_price"),
-        )
-        .where(F.col("listings") >= min_n)
-    )
+    rows = clean.where((F.col("city") == city) & (F.col("zone") != config.UNKNOWN))
+    stats = grouped_stats(
+        rows, ["zone"], [F.count(F.lit(1)).cast("bigint").alias("listings")], {"_m2": "price_per_m2"}, approximate,
+    ).where(F.col("listings") >= min_n)
+    stats = stats.select("zone", "listings", (F.col("_m2") / F.lit(1_000_000.0)).alias("m2_price"))
     return _ranked(stats, [F.asc("m2_price"), F.asc("zone")])
 
 
@@ -131,17 +146,13 @@ def closed_listings(clean: DataFrame) -> DataFrame:
 def time_on_market(clean: DataFrame, by: str = "city", min_n: int = config.CITY_MIN_LISTINGS,
                    slow: int = config.SLOW_DAYS, approximate: bool = False) -> DataFrame:
     """Per known city: closed listings, median days on the portal and share slower than ``slow`` days."""
-    stats = (
-        closed_listings(clean)
-        .where(F.col(by) != config.UNKNOWN)
-        .groupBy(by)
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("closed"),
-            _median("days_listed", approximate).alias("median_days"),
-            pct(F.count_if(F.col("days_listed") > slow), F.count(F.lit(1))).alias("slow_pct"),
-        )
-        .where(F.col("closed") >= min_n)
-    )
+    rows = closed_listings(clean).where(F.col(by) != config.UNKNOWN)
+    stats = grouped_stats(
+        rows, [by],
+        [F.count(F.lit(1)).cast("bigint").alias("closed"),
+         pct(F.count_if(F.col("days_listed") > slow), F.count(F.lit(1))).alias("slow_pct")],
+        {"median_days": "days_listed"}, approximate,
+    ).where(F.col("closed") >= min_n).select(by, "closed", "median_days", "slow_pct")
     return _ranked(stats, [F.desc("median_days"), F.asc(by)])
 
 

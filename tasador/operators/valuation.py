@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tasador import config
 from tasador.functions.columns import pct, seeded_key
 from tasador.functions.order_stats import bucket_by_cuts, fold_cut_ranks, rank_cuts
-from tasador.operators.market import closed_listings
+from tasador.operators.market import closed_listings, grouped_stats
 
 
 def assign_folds(df: DataFrame, folds: int = config.FOLDS, shuffled: bool = False, seed: int = config.SEED,
@@ -94,11 +94,13 @@ def time_on_market_by_status(alerts: DataFrame, clean: DataFrame, slow: int = co
     rows = closed_listings(clean.select("row_id", "is_active", "days_listed")).join(
         alerts.select("row_id", "price_status"), "row_id"
     )
-    return rows.groupBy("price_status").agg(
-        F.count(F.lit(1)).cast("bigint").alias("listings"),
-        F.bround(F.median("days_listed").cast("double"), 1).alias("median_days"),
-        pct(F.count_if(F.col("days_listed") > slow), F.count(F.lit(1)), 1).alias("slow_pct"),
+    stats = grouped_stats(
+        rows, ["price_status"],
+        [F.count(F.lit(1)).cast("bigint").alias("listings"),
+         pct(F.count_if(F.col("days_listed") > slow), F.count(F.lit(1)), 1).alias("slow_pct")],
+        {"_median": "days_listed"},
     )
+    return stats.select("price_status", "listings", F.bround("_median", 1).alias("median_days"), "slow_pct")
 
 
 def overpriced_slower(rotation: DataFrame, margin: float = config.SLOWER_MARGIN_DAYS) -> DataFrame:

@@ -46,9 +46,9 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         *cols,
     )
     ranked = located.withColumn("_n", F.row_number().over(Window.partitionBy("_file").orderBy("_pos")))
+    # One row per file; the join strategy is left to adaptive execution, which broadcasts it when small.
     files = located.select("_file").distinct().withColumn("_f", F.dense_rank().over(Window.orderBy("_file")))
-    # One row per file: a small table, broadcast.
-    with_file = ranked.join(F.broadcast(files), "_file")
+    with_file = ranked.join(files, "_file")
     row_id = (F.col("_f").cast("bigint") * F.lit(1 << 32) + F.col("_n")).alias("row_id")
     return with_file.select(row_id, *config.RAW_COLUMNS)
 

@@ -44,3 +44,23 @@ def test_rank_cuts_with_tied_keys(spark):
 def test_fold_sizes_follow_contiguous_rule():
     assert fold_sizes(12, 5) == [3, 3, 2, 2, 2]
     assert sum(fold_sizes(1151, 5)) == 1151
+
+
+def test_grouped_median_matches_pandas_with_hot_key_and_ties(spark):
+    from tasador.functions.order_stats import grouped_median
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(6000):
+        key = "hot" if i % 3 else f"k{i % 7}"
+        value = float(rng.integers(0, 40)) if key == "hot" else float(rng.normal())
+        rows.append((key, value if i % 50 else None))
+    rows.append(("single", 5.0))
+    df = spark.createDataFrame(rows, "key STRING, v DOUBLE").repartition(6)
+    got = grouped_median(df, ["key"], "v", accuracy=200).toPandas().set_index("key")["median"]
+    import pandas as pd
+
+    expected = pd.DataFrame(rows, columns=["key", "v"]).groupby("key").v.median()
+    assert set(got.index) == set(expected.index)
+    for k in expected.index:
+        assert got[k] == pytest.approx(expected[k], abs=1e-12)

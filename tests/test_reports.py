@@ -78,3 +78,16 @@ def test_text_flags_on_edge_rows(spark):
     areas = {r.row_id: r.mentions_area for r in Q.flag_area_mentions(df).collect()}
     assert phones == {1: True, 2: False, 3: False, 4: False, 5: True, 6: False}
     assert areas == {1: False, 2: False, 3: True, 4: False, 5: False, 6: True}
+
+
+def test_bracketed_medians_equal_one_pass_medians(spark, data_root):
+    from pyspark.sql import functions as F
+
+    clean = jobs.clean_listings(spark, f"{data_root}/sf0.1")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    fast = M.grouped_stats(clean, ["city"], aggs, {"m": "price_per_m2", "d": "days_listed"}).toPandas()
+    bracketed = M.grouped_stats(clean, ["city"], aggs, {"m": "price_per_m2", "d": "days_listed"}, merge_limit=0).toPandas()
+    merged = fast.merge(bracketed, on="city")
+    assert len(merged) == len(fast) == len(bracketed)
+    assert ((merged.m_x - merged.m_y).abs() <= 1e-9 * merged.m_x.abs()).all()
+    assert ((merged.d_x - merged.d_y).abs() <= 1e-9).all() or merged.d_x.isna().equals(merged.d_y.isna())
