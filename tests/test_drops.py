@@ -153,3 +153,21 @@ def test_clean_current_state_has_unique_ids(spark, data_root):
     cur = jobs.clean_current_state(spark, data_dir).toPandas()
     assert cur.id.is_unique and len(cur) > 0
     assert cur.price_m.between(30, 5000).all() and cur.area.between(20, 1000).all()
+
+
+def test_ingest_from_a_folder_of_csv_files(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    drops_pdf = read_table(spark, data_dir, "listing_drops").orderBy("arrived_at").toPandas()
+    work = tempfile.mkdtemp(prefix="folder-", dir="/tmp")
+    landing, out_dir = os.path.join(work, "landing"), os.path.join(work, "out")
+    os.makedirs(landing)
+    for name, content in zip(drops_pdf.file_name, drops_pdf.content):
+        with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    q, sink = streams.ingest_drops(streams.drops_from_folder(spark, landing, max_files_per_trigger=1), out_dir, out_dir + "/_ck")
+    q.awaitTermination()
+    landed = sink.landed_table(spark).toPandas()
+    expected = jobs.read_listing_csv(spark, data_dir).toPandas()
+    assert len(landed) == len(expected)
+    merged = landed.merge(expected, on=["file_name", "record"], suffixes=("", "_e"))
+    assert len(merged) == len(expected) and (merged.price.fillna(-1) == merged.price_e.fillna(-1)).all()
