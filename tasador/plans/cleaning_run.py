@@ -10,23 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tasador.operators.audit import cleaning_audit
+from tasador.plans.memo import once
 from tasador.operators.cleaning import CleaningRun, run_cleaning
 from tasador.session import cut_lineage, land, scratch_path
 from tasador.sources.tables import read_cleaning_steps, read_listings
 
-_RUNS: dict[tuple, CleaningRun] = {}
-
 
 def clean_run(spark: SparkSession, data_dir: str, approximate: bool = False) -> CleaningRun:
     """Clean the listings of ``data_dir`` once per session; land the clean table as Parquet."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), approximate)
-    if key not in _RUNS:
+    key = ("clean", spark.sparkContext.applicationId, data_dir.rstrip("/"), approximate)
+
+    def build() -> CleaningRun:
         raw = read_listings(spark, data_dir, nan_as_null=False)
         name = "clean_listings_approx" if approximate else "clean_listings"
-        _RUNS[key] = run_cleaning(
+        return run_cleaning(
             raw, cut_lineage, approximate=approximate, land_clean=lambda df: land(df, scratch_path(spark, name))
         )
-    return _RUNS[key]
+
+    return once(key, build)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

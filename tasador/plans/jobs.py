@@ -19,6 +19,7 @@ from tasador.operators import market, modeling, quality, segmentation, valuation
 from tasador.plans.analysis_runs import fold_estimates, segment_run, silhouette_by_k
 from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
+from tasador.plans.memo import once
 from tasador.plans.model_run import MODEL_NAMES, model_run
 from tasador.operators import state
 from tasador.session import cut_lineage, land, scratch_path
@@ -29,8 +30,6 @@ from tasador.sources.tables import (
 from tasador.streaming import drops as streams
 
 
-_MEMO: dict[tuple, DataFrame] = {}
-
 
 # ---------------------------------------------------------------- cleaning stages
 
@@ -252,6 +251,11 @@ def boosted_price_model_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the four models on one split, score the holdout and rank them; the metrics are landed."""
+    return once(("metrics", spark.sparkContext.applicationId, data_dir.rstrip("/")),
+                lambda: _compare_models(spark, data_dir))
+
+
+def _compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     run = model_run(spark, data_dir)
     names = list(MODEL_NAMES)
     # The two boosted fits are independent Spark jobs: run them side by side.
@@ -285,12 +289,12 @@ def holdout_metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "importance")
-    if key not in _MEMO:
+    def build() -> DataFrame:
         run = model_run(spark, data_dir)
         result = modeling.permutation_importance(run.model("boosted_city"), run.test)
-        _MEMO[key] = land(result, scratch_path(spark, "permutation_importance"))
-    return _MEMO[key]
+        return land(result, scratch_path(spark, "permutation_importance"))
+
+    return once(("importance", spark.sparkContext.applicationId, data_dir.rstrip("/")), build)
 
 
 def importance_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,15 @@ rows are collected.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.operators import market, quality
 from tasador.plans import jobs
 from tasador.plans.cleaning_run import clean_table
+from tasador.plans.model_run import model_run
 from tasador.session import scratch_path
 from tasador.sources import sinks
 from tasador.sources.tables import read_column_roles, read_listings
@@ -110,16 +113,26 @@ def valuation_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reported figure and table of the analysis in one nested row."""
-    return _one_row(
-        quality=diagnosis_summary(spark, data_dir),
-        cleaning=cleaning_section(spark, data_dir),
-        exploration=market_statistics(spark, data_dir),
-        models=model_section(spark, data_dir),
-        segmentation=segmentation_section(spark, data_dir),
-        valuation=valuation_section(spark, data_dir),
-        kpis=jobs.headline_kpis(spark, data_dir),
-    )
+    """Every reported figure and table of the analysis in one nested row.
+
+    The clean table and the split are built first; the sections are then
+    independent and are computed side by side (each is a set of Spark jobs).
+    """
+    jobs.clean_listings(spark, data_dir)
+    model_run(spark, data_dir)
+    builders = {
+        "quality": diagnosis_summary,
+        "cleaning": cleaning_section,
+        "exploration": market_statistics,
+        "models": model_section,
+        "segmentation": segmentation_section,
+        "valuation": valuation_section,
+    }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build, spark, data_dir) for name, build in builders.items()}
+        sections = {name: f.result() for name, f in futures.items()}
+    sections["kpis"] = jobs.headline_kpis(spark, data_dir)
+    return _one_row(**sections)
 
 
 def write_summary_document(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
