@@ -96,8 +96,11 @@ def duplicate_counts(df: DataFrame, key: str = "id") -> DataFrame:
     de-duplication, then a count.
     """
     columns = [c for c in df.columns if c != "row_id"]
-    rows = df.count()
-    distinct_rows = df.select(*columns).distinct().count()
+    # One grouped pass gives both the row count and the distinct-row count.
+    totals = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct")
+    ).first()
+    rows, distinct_rows = int(totals["rows"] or 0), int(totals["distinct"])
     distinct_ids = df.select(key).distinct().count()
     spark = df.sparkSession
     return spark.createDataFrame(
