@@ -311,7 +311,7 @@ def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_cl
     return CleaningRun(clean=clean, rows_left=rows_left, tail_bounds=bounds)
 
 
-# Reference SQL (DuckDB dialect) for the clean table, over a ``listings`` view.
+# Equivalent SQL (DuckDB dialect), used to test the Spark result, for the clean table, over a ``listings`` view.
 # Each rule is a separate step so the row counts of the audit can be read off.
 CLEANING_STEPS_SQL = """
 raw AS (

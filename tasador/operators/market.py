@@ -170,7 +170,7 @@ def _on_clean(body: str) -> str:
     return "WITH " + CLEANING_STEPS_SQL + "\n" + body
 
 
-# Reference SQL (DuckDB dialect) over the ``listings`` and ``support`` views.
+# Equivalent SQL (DuckDB dialect), used to test the Spark result, over the ``listings`` and ``support`` views.
 PRICE_BY_CITY_SQL = _on_clean("""
 SELECT city, CAST(count(*) AS BIGINT) AS listings, median(price_per_m2) / 1000000.0 AS m2_price,
        median(price_m) AS median_price,

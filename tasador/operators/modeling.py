@@ -6,7 +6,7 @@ Scale notes
   exact cut-off with bracketed order statistics, so it needs no global sort,
   is independent of partitioning and gives exactly ceil(share × n) test rows.
 - Least squares is solved from distributed second moments (``covar_pop``, one
-  pass, partial aggregation); only the 5 × 5 system reaches the driver.
+  pass, partial aggregation); only the 5 × 5 system reaches the Spark driver.
 - Boosting is MLlib's ``GBTRegressor``; the city enters as a nominal feature
   (category-set splits), not as one-hot columns.
 - Permutation importance works on a capped, fixed set of holdout rows, as the
@@ -297,6 +297,6 @@ features AS (
 )"""
 
 
-# Reference SQL (DuckDB dialect) over a ``listings`` view.
+# Equivalent SQL (DuckDB dialect), used to test the Spark result, over a ``listings`` view.
 LUMP_RARE_CITIES_SQL = _features_sql() + "\nSELECT row_id, city_ml FROM features"
 MODEL_FEATURES_SQL = _features_sql() + "\nSELECT * FROM features"

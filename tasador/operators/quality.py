@@ -2,7 +2,7 @@
 
 Each diagnosis is one aggregation pass (partial aggregates per task, a tiny
 final merge), reshaped into rows with ``inline`` only after aggregation, so
-the work stays proportional to the input and the driver only sees a handful of
+the work stays proportional to the input and the Spark driver only sees a handful of
 numbers.
 """
 
@@ -236,7 +236,7 @@ def redundant_columns(df: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a ``listings`` view (and ``column_roles``).
+# Equivalent SQL (DuckDB dialect), used to test the Spark result, over a ``listings`` view (and ``column_roles``).
 def _shares_sql() -> str:
     parts = []
     for c in config.RAW_COLUMNS:

@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name, sql, key):
+def test_matches_equivalent_sql(spark, data_root, folder, name, sql, key):
     data_dir = f"{data_root}/{folder}"
     df = getattr(jobs, name)(spark, data_dir)
     assert_same(df, data_dir, sql, key)

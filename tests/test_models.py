@@ -112,7 +112,7 @@ def test_predicted_vs_actual_limit(spark, sf001, run):
 
 
 @pytest.mark.parametrize("name,sql", [("lump_rare_cities", M.LUMP_RARE_CITIES_SQL), ("model_features", M.MODEL_FEATURES_SQL)])
-def test_features_match_reference_sql(spark, sf001, name, sql):
+def test_features_match_equivalent_sql(spark, sf001, name, sql):
     from tests.helpers import assert_same
 
     assert_same(getattr(jobs, name)(spark, sf001), sf001, sql, ["row_id"])

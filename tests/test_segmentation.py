@@ -93,7 +93,7 @@ def test_listing_segmentation_covers_every_row(spark, sf001):
     assert seg.segment.nunique() == 4 and seg.groupby("cluster").segment.nunique().max() == 1
 
 
-def test_standardize_matches_reference_sql(spark, sf001):
+def test_standardize_matches_equivalent_sql(spark, sf001):
     from tests.helpers import assert_same
 
     assert_same(jobs.standardize_features(spark, sf001), sf001, S.STANDARDIZE_FEATURES_SQL, ["row_id"], rel=1e-9)
