@@ -27,6 +27,14 @@ def dataset_overview(df: DataFrame, date_col: str = "start_date") -> DataFrame:
     )
 
 
+def input_size_mb(spark, path: str) -> float:
+    """Stored size of a table in megabytes, from file-system metadata (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hadoop_path).getLength() / 1_000_000.0
+
+
 def listing_preview(df: DataFrame, n: int = 3, hidden: list[str] | None = None) -> DataFrame:
     """The first n rows in input order, without the free-text columns."""
     return df.drop(*(hidden if hidden is not None else config.TEXT_COLUMNS)).orderBy("row_id").limit(n)

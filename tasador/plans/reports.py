@@ -19,7 +19,7 @@ from tasador.plans.cleaning_run import clean_table
 from tasador.plans.model_run import model_run
 from tasador.session import scratch_path
 from tasador.sources import sinks
-from tasador.sources.tables import read_column_roles, read_listings
+from tasador.sources.tables import read_column_roles, read_listings, table_path
 
 
 def _one_row(**tables: DataFrame) -> DataFrame:
@@ -42,8 +42,9 @@ def diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(quality.has_phone()).cast("bigint").alias("with_phone"),
         F.count_if(quality.mentions_area()).cast("bigint").alias("mentions_area"),
     )
+    size = quality.input_size_mb(spark, table_path(data_dir, "listings"))
     return _one_row(
-        overview=quality.dataset_overview(raw),
+        overview=quality.dataset_overview(raw).withColumn("input_mb", F.round(F.lit(size), 1)),
         preview=_array(quality.listing_preview(raw_as_stored), ["row_id"]),
         columns=_array(quality.column_catalog(raw_as_stored, read_column_roles(spark, data_dir)), ["column_name"]),
         nulls=_array(quality.null_profile(raw_as_stored), ["rank"]),
