@@ -145,11 +145,11 @@ def write_summary_document(spark: SparkSession, data_dir: str, path: str | None
 
 def export_bi(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the BI feed CSV and return the feed."""
-    feed = sinks.bi_feed(
-        clean_table(spark, data_dir),
-        jobs.listing_segmentation(spark, data_dir),
-        jobs.valuation_alerts(spark, data_dir),
-    )
+    # Segments and out-of-fold estimates are independent: build them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        segments = pool.submit(jobs.listing_segmentation, spark, data_dir)
+        alerts = pool.submit(jobs.valuation_alerts, spark, data_dir)
+        feed = sinks.bi_feed(clean_table(spark, data_dir), segments.result(), alerts.result())
     sinks.write_bi_csv(feed, path or scratch_path(spark, "bi_feed"))
     return feed
 
@@ -157,5 +157,7 @@ def export_bi(spark: SparkSession, data_dir: str, path: str | None = None) -> Da
 def full_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All three paths, then the BI feed and the summary document; returns the summary row."""
     base = out_dir.rstrip("/") if out_dir else scratch_path(spark, "analysis")
+    # The summary computes every section side by side; the feed then reuses its segments and estimates.
+    summary_doc = write_summary_document(spark, data_dir, f"{base}/summary")
     export_bi(spark, data_dir, f"{base}/bi_feed")
-    return write_summary_document(spark, data_dir, f"{base}/summary")
+    return summary_doc
