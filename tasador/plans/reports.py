@@ -119,19 +119,20 @@ def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The clean table and the split are built first; the sections are then
     independent and are computed side by side (each is a set of Spark jobs).
     """
-    jobs.clean_listings(spark, data_dir)
-    model_run(spark, data_dir)
     builders = {
-        "quality": diagnosis_summary,
         "cleaning": cleaning_section,
         "exploration": market_statistics,
         "models": model_section,
         "segmentation": segmentation_section,
         "valuation": valuation_section,
     }
-    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(build, spark, data_dir) for name, build in builders.items()}
-        sections = {name: f.result() for name, f in futures.items()}
+    with ThreadPoolExecutor(max_workers=len(builders) + 1) as pool:
+        # The raw-data diagnosis does not need the clean table: it starts at once.
+        futures = {"quality": pool.submit(diagnosis_summary, spark, data_dir)}
+        jobs.clean_listings(spark, data_dir)
+        model_run(spark, data_dir)
+        futures.update({name: pool.submit(build, spark, data_dir) for name, build in builders.items()})
+        sections = {name: futures[name].result() for name in ["quality", *builders]}
     sections["kpis"] = jobs.headline_kpis(spark, data_dir)
     return _one_row(**sections)
 
