@@ -119,20 +119,22 @@ def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The clean table and the split are built first; the sections are then
     independent and are computed side by side (each is a set of Spark jobs).
     """
-    builders = {
+    on_clean = {
         "cleaning": cleaning_section,
         "exploration": market_statistics,
-        "models": model_section,
         "segmentation": segmentation_section,
-        "valuation": valuation_section,
     }
-    with ThreadPoolExecutor(max_workers=len(builders) + 1) as pool:
-        # The raw-data diagnosis does not need the clean table: it starts at once.
+    on_split = {"models": model_section, "valuation": valuation_section}
+    with ThreadPoolExecutor(max_workers=1 + len(on_clean) + len(on_split)) as pool:
+        # Each section starts as soon as its input exists: the raw diagnosis at once,
+        # clean-table sections after cleaning, model sections after the split.
         futures = {"quality": pool.submit(diagnosis_summary, spark, data_dir)}
         jobs.clean_listings(spark, data_dir)
+        futures.update({name: pool.submit(build, spark, data_dir) for name, build in on_clean.items()})
         model_run(spark, data_dir)
-        futures.update({name: pool.submit(build, spark, data_dir) for name, build in builders.items()})
-        sections = {name: futures[name].result() for name in ["quality", *builders]}
+        futures.update({name: pool.submit(build, spark, data_dir) for name, build in on_split.items()})
+        order = ["quality", "cleaning", "exploration", "models", "segmentation", "valuation"]
+        sections = {name: futures[name].result() for name in order}
     sections["kpis"] = jobs.headline_kpis(spark, data_dir)
     return _one_row(**sections)
 
