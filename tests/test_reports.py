@@ -91,3 +91,31 @@ def test_bracketed_medians_equal_one_pass_medians(spark, data_root):
     assert len(merged) == len(fast) == len(bracketed)
     assert ((merged.m_x - merged.m_y).abs() <= 1e-9 * merged.m_x.abs()).all()
     assert ((merged.d_x - merged.d_y).abs() <= 1e-9).all() or merged.d_x.isna().equals(merged.d_y.isna())
+
+
+def test_approx_trim_keeps_the_inner_band(spark, data_root):
+    import numpy as np
+
+    data_dir = f"{data_root}/sf0.1"
+    priced = jobs.unit_prices(spark, data_dir).toPandas()
+    kept = set(jobs.approx_trim_tails(spark, data_dir).toPandas().row_id)
+    values = priced.price_per_m2.to_numpy()
+    inner = priced[(values >= np.quantile(values, 0.011)) & (values <= np.quantile(values, 0.989))]
+    outer = priced[(values < np.quantile(values, 0.009)) | (values > np.quantile(values, 0.991))]
+    assert set(inner.row_id) <= kept
+    assert not (set(outer.row_id) & kept)
+
+
+def test_approx_time_on_market_within_rank_error(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    clean = jobs.clean_listings(spark, data_dir).toPandas()
+    closed = clean[(~clean.is_active) & (clean.days_listed >= 0) & (clean.city != "Sin dato")]
+    approx = jobs.approx_time_on_market_by_city(spark, data_dir).toPandas()
+    exact = jobs.time_on_market_by_city(spark, data_dir).toPandas().set_index("city")
+    assert set(approx.city) == set(exact.index)
+    for _, row in approx.iterrows():
+        days = sorted(closed.loc[closed.city == row.city, "days_listed"])
+        n = len(days)
+        ranks = [i for i, v in enumerate(days) if v == row.median_days]
+        assert ranks and min(abs(r - (n - 1) / 2) for r in ranks) <= 0.01 * n + 0.5
+        assert row.closed == exact.loc[row.city, "closed"] and row.slow_pct == pytest.approx(exact.loc[row.city, "slow_pct"])
