@@ -26,3 +26,20 @@ def test_export_round_trip_keeps_text_order_and_nulls(spark, data_root):
         a, b = back[c], listings[c]
         same = (a == b) | (a.isna() & b.isna())
         assert same.all(), c
+
+
+def test_landed_export_feeds_the_jobs(spark, data_root):
+    from tasador.plans import jobs
+    from tasador.sources.csv_export import land_export
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    listings = read_listings(spark, data_dir, nan_as_null=False).orderBy("row_id").toPandas()
+    folder = tempfile.mkdtemp(prefix="landed-", dir="/tmp")
+    csv_path = os.path.join(folder, "export.csv")
+    listings[config.RAW_COLUMNS].to_csv(csv_path, index=False)
+    land_export(spark, csv_path, os.path.join(folder, "tables", "listings.parquet"))
+    landed_dir = os.path.join(folder, "tables")
+    got = jobs.dataset_overview(spark, landed_dir).first()
+    want = jobs.dataset_overview(spark, data_dir).first()
+    assert got == want
+    assert jobs.rule_violations(spark, landed_dir).collect() == jobs.rule_violations(spark, data_dir).collect()
