@@ -15,13 +15,19 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador import config
 
+# Functions of this module run inside Python workers; shipping them by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_SCHEMA = (
     "file_name STRING, arrived_at TIMESTAMP, record BIGINT, header ARRAY<STRING>, "
     "fields ARRAY<STRING>, raw STRING"
