@@ -171,3 +171,26 @@ def test_ingest_from_a_folder_of_csv_files(spark, data_root):
     assert len(landed) == len(expected)
     merged = landed.merge(expected, on=["file_name", "record"], suffixes=("", "_e"))
     assert len(merged) == len(expected) and (merged.price.fillna(-1) == merged.price_e.fillna(-1)).all()
+
+
+def test_worker_side_parsing_runs_outside_the_package_folder(data_root, tmp_path):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    data_dir = os.path.join(data_root, "sf0.01")
+    code = (
+        f"import sys; sys.path.insert(0, {repo!r})\n"
+        "from tasador.session import build_session\n"
+        "from tasador.sources.tables import read_table\n"
+        "from tasador.sources import drops\n"
+        "spark = build_session(app_name='outside', cores=2)\n"
+        "spark.sparkContext.setLogLevel('ERROR')\n"
+        f"good, bad = drops.parse_deliveries(read_table(spark, {data_dir!r}, 'listing_drops'))\n"
+        "print('records', good.count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True,
+                         timeout=600)
+    lines = [line for line in out.stdout.splitlines() if line.startswith("records")]
+    assert lines == ["records 388"], out.stderr[-2000:]
