@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasador.llm.chat_format import format_conversations, learned_text, parse_turns, text_part
+from tasador.llm.decontamination import find_leaks
+from tasador.llm.quality_rules import evaluate_rules, passes
 from tasador.llm.repeated_passages import remove_repeated_passages
+from tasador.llm.secret_scan import KINDS, find_secrets, listed
 from tasador.llm.similarity_join import linked_groups
+from tasador.session import land, scratch_path
 from tasador.sources.tables import read_table
 
 
@@ -19,3 +24,35 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by at least 90 % common three-word shingles."""
     return linked_groups(read_table(spark, sf_dir, "documents"), n=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold at least 80 % of a benchmark item's five-word shingles."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measurements of every document, its failed rules as bits and the verdict of the full policy."""
+    ledger = evaluate_rules(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return ledger.select(
+        "doc_id", *[f"ledger.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        (~passes("length-and-repetition")).alias("base_failed"), passes("full").alias("kept"), "ledger.failures")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds credentials: counts by pattern and all spans."""
+    found = find_secrets(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["rank"] == KINDS.index(kind))).cast("long")
+    base = F.filter("secrets", lambda x: x["rank"] < KINDS.index("random"))
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain text, store them, and digest what the stored texts say."""
+    texts = format_conversations(turns.withColumn("parts", text_part(F.col("text"))))
+    stored = land(texts, scratch_path(turns.sparkSession, "conversations"))
+    said = F.array_join(F.transform(parse_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    stored = stored.select("*", learned_text(F.col("formatted"), F.col("loss")).alias("learned"))
+    return stored.select("conv_id", "n_turns", F.sha2(said, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+                         F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
