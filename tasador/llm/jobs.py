@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.llm.chat_format import format_conversations, learned_text, parse_turns, text_part
 from tasador.llm.decontamination import find_leaks
+from tasador.llm.packing import pack_documents
 from tasador.llm.quality_rules import evaluate_rules, passes
 from tasador.llm.repeated_passages import remove_repeated_passages
 from tasador.llm.secret_scan import KINDS, find_secrets, listed
 from tasador.llm.similarity_join import linked_groups
+from tasador.llm.token_store import token_index, write_tokens
 from tasador.session import land, scratch_path
 from tasador.sources.tables import read_table
 
@@ -56,3 +60,19 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     stored = stored.select("*", learned_text(F.col("formatted"), F.col("loss")).alias("learned"))
     return stored.select("conv_id", "n_turns", F.sha2(said, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
                          F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the token ids of every document and list, from the files, where each one lies."""
+    path = scratch_path(spark, "tokens")
+    write_tokens(read_table(spark, sf_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
+    return token_index(spark, path)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
