@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tasador.llm.chat_format import format_conversations, learned_text, parse_turns, text_part
 from tasador.llm.decontamination import find_leaks
+from tasador.llm.language_id import identify_language, train
 from tasador.llm.packing import pack_documents
 from tasador.llm.quality_rules import evaluate_rules, passes
 from tasador.llm.repeated_passages import remove_repeated_passages
@@ -76,3 +77,15 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return pack_documents(read_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
+
+
+def _fold(folds: int):
+    """A fixed share of documents by id, for holding some out of training."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = identify_language(docs, train(docs.where(_fold(3) != 1)))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
