@@ -75,3 +75,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
             x["item_id"].alias("item_id"), (F.size(F.array_intersect(x["item"], "s")) / F.size(x["item"])).alias("c")))).alias("x"))
     return (shared.where(F.col("x.c") >= percent / 100).groupBy("doc_id", F.col("x.item_id").alias("item_id"))
             .agg(F.max("x.c").alias("containment")))
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item."""
+    return docs.join(find_leaks(docs, items, percent).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

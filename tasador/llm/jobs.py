@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tasador.llm.chat_format import format_conversations, learned_text, parse_turns, text_part
 from tasador.llm.decontamination import find_leaks
+from tasador.llm.hidden_markov import score_texts
 from tasador.llm.language_id import identify_language, train
 from tasador.llm.packing import pack_documents
 from tasador.llm.quality_rules import evaluate_rules, passes
@@ -89,3 +90,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     found = identify_language(docs, train(docs.where(_fold(3) != 1)))
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document under the hidden Markov model, which six sevenths of them train."""
+    docs = read_table(spark, sf_dir, "documents")
+    return score_texts(docs.select("doc_id", "text", (_fold(7) == 2).alias("held_out")))

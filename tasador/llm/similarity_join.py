@@ -216,3 +216,9 @@ def linked_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     groups = connected_components(by_link.union(by_id)).withColumnRenamed("node", "doc_id")
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each linked group, that with the smallest doc_id; rows without an id stay."""
+    groups = linked_groups(docs, n, percent)
+    return docs.join(groups.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
