@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.text_columns import words
+from tasador.llm.text_columns import computed_once, words
 
 #: Rule name and the condition on the measurements under which a text fails it. The position gives the bit.
 RULES = {
@@ -86,7 +86,7 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
     failures = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    return out.select("row.*", F.struct(*MEASURES, failures.alias("failures")).alias("ledger"))
+    return out.select("row.*", computed_once(F.struct(*MEASURES, failures.alias("failures"))).alias("ledger"))
 
 
 def passes(policy: str = "full", failures: str = "ledger.failures") -> Column:

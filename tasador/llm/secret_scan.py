@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.text_columns import starts_from_lengths
+from tasador.llm.text_columns import computed_once, starts_from_lengths
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = "AKIA[A-Z0-9]{12,}"
@@ -122,7 +122,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
     out = out.select("row", "base", mixed.alias("mixed"))
     added = F.when(F.size("mixed") > 0, _random_spans(F.col("mixed"))).otherwise(F.array().cast(_SPAN))
-    return out.select("row.*", F.array_sort(F.concat("base", added)).alias("secrets"))
+    return out.select("row.*", computed_once(F.array_sort(F.concat("base", added))).alias("secrets"))
 
 
 def listed(spans: Column) -> Column:

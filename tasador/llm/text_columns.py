@@ -18,3 +18,14 @@ def starts_from_lengths(lengths: Column) -> Column:
     """For each length the sum of those before it, then the sum of all."""
     zero = F.array(F.lit(0).cast("long"))
     return F.aggregate(lengths, zero, lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+
+def computed_once(column: Column) -> Column:
+    """The same values, but later conditions on them stay above their computation.
+
+    Spark moves a condition below the projections that lead to its columns and
+    writes their expressions out in full, again for each reference. With
+    several steps that build on each other, that grows exponentially. It does
+    not happen to expressions that depend on the row's place.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, column)
