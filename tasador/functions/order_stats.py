@@ -5,9 +5,9 @@ single task, and a window without a partition key sorts everything in one task.
 Here the k-th smallest value is found by bracketing: an approximate quantile
 sketch (bounded memory) proposes a narrow value range around the wanted rank,
 one distributed count checks that the rank falls inside it and how many values
-lie below, and only the few values inside the bracket are gathered. If the
-bracket is still too wide it is narrowed again, so no task ever holds more than
-``gather_limit`` values.
+lie below, and only the distinct values inside the bracket are gathered, with
+their counts. If those are more than ``gather_limit``, the bracket is cut in
+two at a value that occurs, so the search ends however heavily values tie.
 """
 
 from __future__ import annotations
@@ -38,69 +38,54 @@ def order_statistics(
     for r in ranks:
         if not 0 <= r < n:
             raise ValueError(f"rank {r} outside 0..{n - 1}")
-    result: dict[int, object] = {}
-    _solve(values, sorted(set(ranks)), n, accuracy, gather_limit, result, depth=0)
+    wanted = sorted(set(ranks))
+    if not wanted:
+        return []
+    if n <= gather_limit:
+        ordered = values.agg(F.sort_array(F.collect_list("v"))).first()[0]
+        return [ordered[r] for r in ranks]
+    result = {}
+    for r, (lo, hi, below) in zip(wanted, _bracket(values, wanted, n, accuracy)):
+        result[r] = _pick(values.where(F.col("v").between(F.lit(lo), F.lit(hi))), r - below, gather_limit)
     return [result[r] for r in ranks]
 
 
-def _solve(values: DataFrame, ranks: list[int], n: int, accuracy: int, limit: int, out: dict, depth: int) -> None:
-    if n <= limit or depth > 6:
-        gathered = values.agg(F.sort_array(F.collect_list("v")).alias("s")).first()["s"]
-        for r in ranks:
-            out[r] = gathered[r]
-        return
+def _bracket(values: DataFrame, ranks: list[int], n: int, accuracy: int) -> list[tuple[object, object, int]]:
+    """For each rank a value range that holds it and the number of values below that range."""
     # Sketch rank error is at most n / accuracy; widen by twice that on each side.
     margin = 2 * math.ceil(n / accuracy) + 1
-    probes = []
-    for r in ranks:
-        probes.append(max(0.0, (r - margin) / n))
-        probes.append(min(1.0, (r + margin + 1) / n))
-    bounds = values.agg(F.percentile_approx("v", probes, accuracy).alias("b")).first()["b"]
-    brackets = [(bounds[2 * i], bounds[2 * i + 1]) for i in range(len(ranks))]
-    count_exprs = []
-    for i, (lo, hi) in enumerate(brackets):
-        count_exprs.append(F.count_if(F.col("v") < F.lit(lo)).alias(f"below{i}"))
-        count_exprs.append(F.count_if(F.col("v").between(F.lit(lo), F.lit(hi))).alias(f"inside{i}"))
-    counts = values.agg(*count_exprs).first()
-    for i, r in enumerate(ranks):
-        lo, hi = brackets[i]
-        below, inside = counts[f"below{i}"], counts[f"inside{i}"]
-        if below <= r < below + inside and inside < n:
-            subset = values.where(F.col("v").between(F.lit(lo), F.lit(hi)))
-            _solve(subset, [r - below], inside, accuracy, limit, _Shift(out, r, r - below), depth + 1)
-        else:
-            # The sketch missed (or cannot narrow further): gather within the full range in bounded steps.
-            _solve_by_halving(values, r, n, limit, out)
-
-
-class _Shift(dict):
-    """Stores the answer for a rank of a subset under the rank of the whole."""
-
-    def __init__(self, target: dict, whole_rank: int, sub_rank: int):
-        super().__init__()
-        self._target, self._whole, self._sub = target, whole_rank, sub_rank
-
-    def __setitem__(self, key, value):
-        if key == self._sub:
-            self._target[self._whole] = value
-
-
-def _solve_by_halving(values: DataFrame, r: int, n: int, limit: int, out: dict) -> None:
-    """Fallback: narrow the value range by bisection on counts until few values remain."""
-    lo, hi = values.agg(F.min("v"), F.max("v")).first()
-    subset, rank, size = values, r, n
-    while size > limit and lo != hi:
-        mid = lo + (hi - lo) / 2
-        low_count = subset.where(F.col("v") <= F.lit(mid)).count()
-        if rank < low_count:
-            subset, size, hi = subset.where(F.col("v") <= F.lit(mid)), low_count, mid
-        else:
-            subset, rank, size, lo = subset.where(F.col("v") > F.lit(mid)), rank - low_count, size - low_count, mid
-    if lo == hi:
-        out[r] = lo
-        return
-    gathered = subset.agg(F.sort_array(F.collect_list("v")).alias("s")).first()["s"]
-    out[r] = gathered[rank]
+    probes = [p for r in ranks for p in (max(0.0, (r - margin) / n), min(1.0, (r + margin + 1) / n))]
+    bounds = values.agg(F.percentile_approx("v", probes, accuracy).alias("b"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    ranges = list(zip(bounds["b"][::2], bounds["b"][1::2]))
+    counts = values.agg(*[c for i, (lo, hi) in enumerate(ranges) for c in (
+        F.count_if(F.col("v") < F.lit(lo)).alias(f"below{i}"), F.count_if(F.col("v") <= F.lit(hi)).alias(f"upto{i}"))]).first()
+    return [
+        (*ranges[i], counts[f"below{i}"]) if counts[f"below{i}"] <= r < counts[f"upto{i}"]
+        else (bounds["lo"], bounds["hi"], 0)  # the sketch missed: search the whole range
+        for i, r in enumerate(ranks)
+    ]
+
+
+def _pick(values: DataFrame, rank: int, limit: int) -> object:
+    """The value at a rank, from counts per distinct value, so ties cost nothing.
+
+    While there are more than ``limit`` distinct values, the range is cut at one
+    that occurs and is not the largest. Both sides lose a value, so this ends.
+    """
+    while True:
+        tally = values.groupBy("v").agg(F.count("*").alias("c"))
+        found = tally.limit(limit + 1).collect()
+        if len(found) <= limit:
+            for value, count in sorted(tuple(r) for r in found):
+                if rank < count:
+                    return value
+                rank -= count
+        middle, highest = tally.agg(F.percentile_approx("v", 0.5), F.max("v")).first()
+        if middle == highest:
+            middle = values.where(F.col("v") < F.lit(highest)).agg(F.max("v")).first()[0]
+        low = values.where(F.col("v") <= F.lit(middle))
+        count = low.count()
+        values, rank = (low, rank) if rank < count else (values.where(F.col("v") > F.lit(middle)), rank - count)
 
 
 def interpolated_quantiles(df: DataFrame, col: str, qs: list[float], count: int | None = None) -> list[float | None]:

@@ -103,6 +103,15 @@ def incoherent_values() -> dict[str, Column]:
     }
 
 
+def nulled_value_counts(df: DataFrame) -> DataFrame:
+    """One row: how many areas and coordinates ``nullify_incoherent`` would set to null, each row counted once."""
+    inside_box = is_true(F.col("lat").between(*config.LAT_RANGE) & F.col("lon").between(*config.LON_RANGE))
+    return df.agg(
+        F.count_if(F.col("surface_covered") > F.col("surface_total")).alias("areas"),
+        F.count_if(F.col("lat").isNotNull() & ~inside_box).alias("coordinates"),
+    )
+
+
 def nullify_incoherent(df: DataFrame) -> DataFrame:
     """Set contradicting surfaces, bedrooms and coordinates to null; removes no row."""
     return df.withColumns(incoherent_values())
@@ -396,3 +405,8 @@ DEDUPE_REPOSTS_SQL = "WITH " + CLEANING_STEPS_SQL + "\nSELECT row_id FROM s12"
 UNIT_PRICES_SQL = "WITH " + CLEANING_STEPS_SQL + "\nSELECT row_id, price_m, price_per_m2 FROM priced"
 TRIM_PRICE_TAILS_SQL = "WITH " + CLEANING_STEPS_SQL + "\nSELECT row_id FROM s13"
 DERIVE_FEATURES_SQL = "WITH " + CLEANING_STEPS_SQL + "\nSELECT row_id, is_house, city, zone FROM clean"
+NULLED_VALUE_COUNTS_SQL = "WITH " + CLEANING_STEPS_SQL + f"""
+SELECT count(*) FILTER (surface_covered > surface_total) AS areas,
+       count(*) FILTER (lat IS NOT NULL AND NOT coalesce(lat BETWEEN {config.LAT_RANGE[0]} AND {config.LAT_RANGE[1]}
+                                                         AND lon BETWEEN {config.LON_RANGE[0]} AND {config.LON_RANGE[1]}, false)) AS coordinates
+FROM s5"""

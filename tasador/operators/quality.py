@@ -346,3 +346,19 @@ SELECT CAST(count(DISTINCT ad_type) AS BIGINT) AS ad_type_values,
        round_even(100.0 * count(*) FILTER (WHERE l6 IS NULL) / count(*), 2) AS l6_null_pct,
        coalesce(list_sort(list(DISTINCT price_period) FILTER (WHERE price_period IS NOT NULL)), []) AS price_period_values
 FROM listings"""
+
+
+def support_overview(support: DataFrame) -> DataFrame:
+    """One row: size of the second listing source and its share of missing areas."""
+    missing = F.count_if(F.col("area").isNull() | F.isnan("area"))
+    return support.agg(
+        F.count("*").alias("rows"),
+        F.lit(len(support.columns)).alias("columns"),
+        F.bround(100 * missing / F.nullif(F.count("*"), F.lit(0)), 1).alias("missing_area_pct"),
+    )
+
+
+SUPPORT_OVERVIEW_SQL = """
+SELECT count(*) AS rows, 12 AS columns,
+       round_even(100.0 * count(*) FILTER (area IS NULL OR isnan(area)) / nullif(count(*), 0), 1) AS missing_area_pct
+FROM support"""

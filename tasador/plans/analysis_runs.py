@@ -13,13 +13,13 @@ from tasador.operators import modeling as M
 from tasador.operators import segmentation as S
 from tasador.operators import valuation as V
 from tasador.plans.cleaning_run import clean_table
-from tasador.plans.memo import once
+from tasador.plans.memo import folder_state, once
 from tasador.plans.model_run import model_run
 from tasador.session import land, scratch_path
 
 
 def _key(spark: SparkSession, data_dir: str, *extra) -> tuple:
-    return ("analysis", spark.sparkContext.applicationId, data_dir.rstrip("/"), *extra)
+    return ("analysis", folder_state(spark, data_dir), *extra)
 
 
 def fold_estimates(spark: SparkSession, data_dir: str, shuffled: bool = False) -> DataFrame:

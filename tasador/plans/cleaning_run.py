@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tasador.operators.audit import cleaning_audit
-from tasador.plans.memo import once
+from tasador.plans.memo import folder_state, once
 from tasador.operators.cleaning import CleaningRun, run_cleaning
 from tasador.session import cut_lineage, land, scratch_path
 from tasador.sources.tables import read_cleaning_steps, read_listings
@@ -18,7 +18,7 @@ from tasador.sources.tables import read_cleaning_steps, read_listings
 
 def clean_run(spark: SparkSession, data_dir: str, approximate: bool = False) -> CleaningRun:
     """Clean the listings of ``data_dir`` once per session; land the clean table as Parquet."""
-    key = ("clean", spark.sparkContext.applicationId, data_dir.rstrip("/"), approximate)
+    key = ("clean", folder_state(spark, data_dir), approximate)
 
     def build() -> CleaningRun:
         raw = read_listings(spark, data_dir, nan_as_null=False)

@@ -19,7 +19,7 @@ from tasador.operators import market, modeling, quality, segmentation, valuation
 from tasador.plans.analysis_runs import fold_estimates, segment_run, silhouette_by_k
 from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
-from tasador.plans.memo import once
+from tasador.plans.memo import folder_state, once
 from tasador.plans.model_run import MODEL_NAMES, model_run
 from tasador.operators import state
 from tasador.session import cut_lineage, land, scratch_path
@@ -66,6 +66,11 @@ def nullify_incoherent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, data_dir, 6).select("row_id", "surface_total", "surface_covered", "bedrooms", "lat", "lon")
 
 
+def nulled_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contradicting areas and impossible coordinates among the home sales, which cleaning sets to null."""
+    return C.nulled_value_counts(C.filter_universe(read_listings(spark, data_dir)))
+
+
 def require_price_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, data_dir, 7).select("row_id", "area")
 
@@ -152,6 +157,18 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.scatter_sample(clean_table(spark, data_dir))
 
 
+def support_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.support_overview(read_table(spark, data_dir, "support"))
+
+
+def segment_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart sample of clean listings with the segment of each one."""
+    run = segment_run(spark, data_dir)
+    segments = segmentation.attach_segments(run.labels, run.names).select("row_id", "segment")
+    return scatter_sample(spark, data_dir).join(segments, "row_id").select(
+        "row_id", "area", "price_m", "segment", "area_p99", "price_p99")
+
+
 def time_on_market_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.time_on_market(clean_table(spark, data_dir))
 
@@ -251,7 +268,7 @@ def boosted_price_model_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the four models on one split, score the holdout and rank them; the metrics are landed."""
-    return once(("metrics", spark.sparkContext.applicationId, data_dir.rstrip("/")),
+    return once(("metrics", folder_state(spark, data_dir)),
                 lambda: _compare_models(spark, data_dir))
 
 
@@ -294,7 +311,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         result = modeling.permutation_importance(run.model("boosted_city"), run.test)
         return land(result, scratch_path(spark, "permutation_importance"))
 
-    return once(("importance", spark.sparkContext.applicationId, data_dir.rstrip("/")), build)
+    return once(("importance", folder_state(spark, data_dir)), build)
 
 
 def importance_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tasador import config
 from tasador.operators import modeling as M
 from tasador.plans.cleaning_run import clean_table
-from tasador.plans.memo import once
+from tasador.plans.memo import folder_state, once
 from tasador.session import land, scratch_path
 
 MODEL_NAMES = {
@@ -56,7 +56,7 @@ class ModelRun:
 
 def model_run(spark: SparkSession, data_dir: str) -> ModelRun:
     """Features and split of the clean table of ``data_dir``, landed once per session."""
-    key = ("models", spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = ("models", folder_state(spark, data_dir))
     return once(key, lambda: _build_run(spark, data_dir, key))
 
 

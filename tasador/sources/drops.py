@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 
 import pandas as pd
@@ -32,6 +33,8 @@ RECORD_SCHEMA = (
     "file_name STRING, arrived_at TIMESTAMP, record BIGINT, header ARRAY<STRING>, "
     "fields ARRAY<STRING>, raw STRING"
 )
+#: What counts as a number; a cast alone would also take NaN, 3d or 12f.
+PLAIN_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 PARSED_COLUMNS = ["file_name", "record", "arrived_at", *config.RAW_COLUMNS]
 
 
@@ -54,12 +57,18 @@ class _Tap:
 def split_records(content: str) -> tuple[list[str], list[tuple[list[str], str]]]:
     """Header names and (fields, raw text) of every record of one CSV file."""
     text = content[1:] if content.startswith("\ufeff") else content
+    # Only LF and CRLF end a line. A lone carriage return is part of the text, but the csv module would end the record there.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    text = re.sub("\r(?!\n)", stand_in, text)
+    restore = lambda x: x.replace(stand_in, "\r")
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
     tap = _Tap(text)
     reader = csv.reader(tap, strict=False)
     header: list[str] | None = None
     records: list[tuple[list[str], str]] = []
     for fields in reader:
-        raw = "".join(tap.taken).rstrip("\r\n")
+        raw = restore("".join(tap.taken).rstrip("\r\n"))
+        fields = [restore(f) for f in fields]
         tap.taken.clear()
         if not fields:
             continue
@@ -118,6 +127,7 @@ def header_problem(header: Column) -> Column:
     return (
         F.when(F.size(missing) > 0, F.concat(F.lit("header lacks "), F.array_join(missing, ",")))
         .when(repeated, F.lit("header repeats a column"))
+        .when(F.size(header) != len(config.RAW_COLUMNS), F.lit("header has an unknown column"))
     )
 
 
@@ -137,7 +147,7 @@ def typed_records(records: DataFrame) -> DataFrame:
     for c in config.RAW_COLUMNS:
         value = _value(F.element_at(by_name, F.lit(c)))
         if c in config.NUMERIC_COLUMNS:
-            value = value.try_cast("double")
+            value = F.when(value.rlike(PLAIN_NUMBER), value).try_cast("double")
         cols.append(value.alias(c))
     return records.select("file_name", "record", "arrived_at", *cols)
 

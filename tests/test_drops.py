@@ -194,3 +194,30 @@ def test_worker_side_parsing_runs_outside_the_package_folder(data_root, tmp_path
                          timeout=600)
     lines = [line for line in out.stdout.splitlines() if line.startswith("records")]
     assert lines == ["records 388"], out.stderr[-2000:]
+
+
+def test_odd_files_do_not_stop_the_job(spark):
+    import datetime
+
+    from tasador import config
+    from tasador.sources import drops
+
+    names = list(config.RAW_COLUMNS)
+
+    def record(**values):
+        return ",".join(values.get(n, "") for n in names)
+
+    # Deliberately odd deliveries, made up for the test.
+    files = {
+        "long": [",".join(names), record(id="a", description="x" * 200_000)],
+        "wide": [",".join([*names, "extra"]), record(id="b")],
+        "numbers": [",".join(names), record(id="c", price="NaN", lat="3d", lon="-7.5e1", rooms="12f")],
+        "return": [",".join(names), record(id="d", title="one\rtwo")],
+    }
+    rows = [(i, name, datetime.datetime(2021, 1, 1), "\r\n".join(lines)) for i, (name, lines) in enumerate(files.items())]
+    good, bad = drops.parse_deliveries(spark.createDataFrame(rows, "drop_id long, file_name string, arrived_at timestamp, content string"))
+    found = {r["file_name"]: r for r in good.collect()}
+    assert set(found) == {"long", "numbers", "return"}
+    assert len(found["long"]["description"]) == 200_000 and found["return"]["title"] == "one\rtwo"
+    assert [found["numbers"][c] for c in ("price", "lat", "lon", "rooms")] == [None, None, -75.0, None]
+    assert [(r["file_name"], r["reason"]) for r in bad.collect()] == [("wide", "header has an unknown column")]

@@ -64,3 +64,13 @@ def test_grouped_median_matches_pandas_with_hot_key_and_ties(spark):
     assert set(got.index) == set(expected.index)
     for k in expected.index:
         assert got[k] == pytest.approx(expected[k], abs=1e-12)
+
+
+@pytest.mark.parametrize("kind", ["DOUBLE", "BIGINT"])
+def test_heavy_ties_end_and_need_no_room(spark, kind):
+    values = [1] * 10 + [2] * 1000 + list(range(3, 600))
+    df = spark.createDataFrame([(float(v) if kind == "DOUBLE" else v,) for v in values], f"v {kind}")
+    ranks = [0, 9, 10, 12, 1009, 1010, 1606]
+    assert order_statistics(df, "v", ranks, accuracy=5, gather_limit=100) == [sorted(values)[r] for r in ranks]
+    tied = df.where("v <= 2")
+    assert order_statistics(tied, "v", [12], gather_limit=100) == [2]

@@ -40,3 +40,21 @@ def test_market_statistics_run_sections(spark, sf001):
     assert row["quality"]["overview"]["rows"] == 10000
     assert len(row["quality"]["rules"]["rows"]) == 12
     assert row["exploration"]["active"]["listings"] == jobs.clean_listings(spark, sf001).count()
+
+
+def test_feed_text_is_kept_as_it_is(spark, tmp_path):
+    texts = [" Cali ", 'said "yes", twice', "a,b", "line\nbreak", "back\\slash", 'ends with \\"', "\ttab", None, "Bogot\u00e1"]
+    feed = spark.createDataFrame([(f"{i:02}", t) for i, t in enumerate(texts)], "id STRING, ciudad STRING")
+    sinks.write_bi_csv(feed, str(tmp_path / "feed"))
+    assert [r["ciudad"] for r in sinks.read_bi_csv(spark, str(tmp_path / "feed")).orderBy("id").collect()] == texts
+
+
+def test_results_follow_changed_tables(spark, tmp_path, sf001):
+    listings = spark.read.parquet(f"{sf001}/listings.parquet")
+    for part in ("cleaning_steps", "support"):
+        spark.read.parquet(f"{sf001}/{part}.parquet").write.parquet(f"{tmp_path}/{part}.parquet")
+    listings.write.parquet(f"{tmp_path}/listings.parquet")
+    first = jobs.clean_listings(spark, str(tmp_path)).count()
+    assert jobs.clean_listings(spark, str(tmp_path)).count() == first > 0
+    listings.where("row_id % 2 = 0").write.mode("overwrite").parquet(f"{tmp_path}/listings.parquet")
+    assert 0 < jobs.clean_listings(spark, str(tmp_path)).count() < first
