@@ -5,10 +5,10 @@ n-grams reaches ``percent``. Candidates come from a size-aware join:
 
 * *Light* sets can differ from a partner by one n-gram at most. A set names
   itself and all its subsets that lack one n-gram; linked sets share a name.
-* *Heavy* sets are cut by hash range into one part more than linked sets can
-  differ in, so linked sets agree on a whole part. Each part is the key of an
-  inverted list. (A single common n-gram as key would list all documents that
-  share a licence line; a part holds several n-grams.)
+* *Heavy* sets are cut by hash range into more parts than linked sets can
+  differ in, so linked sets agree on whole parts. Each part is the key of an
+  inverted list. A part with a single n-gram would list all documents that
+  share a licence line; it is left out where others are sure to agree.
 * The boundary lies where naming subsets costs more keys than ``SUBSET_COST``.
 
 Documents that share a key fall into one candidate group. Groups are compared
@@ -35,8 +35,11 @@ from tasador.session import cut_lineage, land, scratch_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUBSET_COST = 20
+#: Tenths by which heavy sets have more parts than they can differ in.
+SPARE_PARTS = 3
 #: A block of a candidate group holds about so many sets and n-grams.
 BLOCK_SETS, BLOCK_GRAMS = 4000, 2_000_000
+ZONES = "array<struct<zone:int,blocks:int>>"
 DIGESTS = 64
 
 
@@ -80,12 +83,13 @@ def ngram_sets(texts: pa.Array, n: int):
             yield np.unique(grams[end - counts[i] : end])
 
 
-def _parts(grams: np.ndarray, n: int) -> np.ndarray:
-    """Sums of scrambled n-grams over n equal ranges of the hash space."""
-    edges = (np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n))
+def _parts(grams: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of scrambled n-grams over n equal ranges of the hash space, and the number of n-grams in each."""
+    edges = np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)
+    bounds = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
     sums = np.zeros(len(grams) + 1, np.uint64)
     np.cumsum(ta.mix(grams), out=sums[1:])
-    return np.diff(sums[np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])])
+    return np.diff(sums[bounds]), np.diff(bounds)
 
 
 def _name(values, kind: int) -> np.ndarray:
@@ -103,8 +107,13 @@ def candidate_keys(grams: np.ndarray, total: np.uint64, percent: int, firsts: np
         own = int(np.searchsorted(firsts, size, "right")) - 1
         for k in (own, own - 1):
             if k >= 0:
-                n = most_different(100 * int(firsts[k]) // percent, percent) + 1
-                keys.append(_name(_parts(grams, n) + np.arange(n, dtype=np.uint64), 2 + k))
+                most = most_different(100 * int(firsts[k]) // percent, percent)
+                n = most + most * SPARE_PARTS // 10 + 1
+                sums, counts = _parts(grams, n)
+                names = _name(sums + np.arange(n, dtype=np.uint64), 2 + k)
+                # At least so many parts agree with any linked set; with fewer small parts, one of them is not small.
+                agree = n - min(most, most_different(size, percent))
+                keys.append(names[counts > 1] if (counts <= 1).sum() < agree else names)
     return np.concatenate(keys)
 
 
@@ -142,8 +151,8 @@ def _load_sets(n: int):
                     if len(g) and int(ta.mix(g).sum(dtype=np.uint64).view(np.int64)) == wanted[i]:
                         rows.append(i)
                         grams.append(g.tobytes())
-                        digests.append((ta.mix(_parts(g, DIGESTS)) >> np.uint64(48)).astype(np.uint16).tobytes())
-                out = part.select(["set_id", "n_shingles", "group", "blocks"]).take(pa.array(rows, pa.int64()))
+                        digests.append((ta.mix(_parts(g, DIGESTS)[0]) >> np.uint64(48)).astype(np.uint16).tobytes())
+                out = part.select(["set_id", "n_shingles", "group", "zones"]).take(pa.array(rows, pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [*out.columns, pa.array(grams, pa.binary()), pa.array(digests, pa.binary())],
                     [*out.schema.names, "grams", "digests"])
@@ -179,6 +188,22 @@ def _link(percent: int):
     return run
 
 
+def _with_zones(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with the ``zones`` in which to compare each set, and into how many blocks each zone is cut.
+
+    A group that fits one block is one zone. A larger one has a zone per size
+    class, where the sets of that class and the next one meet.
+    """
+    need = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_GRAMS)).cast("int")
+    firsts = F.array(*[F.lit(int(x)) for x in size_classes(1 << 31, percent)])
+    own = F.size(F.filter(firsts, lambda x: x <= F.col("n_shingles")))
+    zones = F.when(F.col("need") > 1, F.array(own, own - 1)).otherwise(F.array(F.lit(-1)))
+    zoned = members.join(members.groupBy("group").agg(need.alias("need")), "group").withColumn("zone", F.explode(zones))
+    blocks = zoned.groupBy("group", "zone").agg(need.alias("blocks"))
+    return zoned.join(blocks, ["group", "zone"]).groupBy("set_id", "doc_id", "n_shingles", "group").agg(
+        F.collect_list(F.struct("zone", "blocks")).alias("zones"))
+
+
 def linked_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles and component_id, the smallest doc_id reachable through links.
 
@@ -197,16 +222,13 @@ def linked_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     members = cut_lineage(
         connected_components(hubs).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
         .join(chosen, "set_id"))
-    blocks = members.groupBy("group").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_GRAMS)).cast("int").alias("blocks"))
-    loaded = docs.join(members.join(blocks, "group"), "doc_id").select(
-        "text", "set_id", "n_shingles", "group", "blocks").mapInArrow(
-            _load_sets(n), "set_id long, n_shingles long, group long, blocks int, grams binary, digests binary")
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    links = (loaded.withColumn("block", block).withColumn("other", other)
+    loaded = docs.join(_with_zones(members, percent), "doc_id").select("text", "set_id", "n_shingles", "group", "zones").mapInArrow(
+        _load_sets(n), f"set_id long, n_shingles long, group long, zones {ZONES}, grams binary, digests binary")
+    block = F.pmod(F.xxhash64("set_id"), F.col("zone.blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("zone.blocks") - 1))
+    links = (loaded.withColumn("zone", F.explode("zones")).drop("zones").withColumn("block", block).withColumn("other", other)
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-             .groupBy("group", "low", "high").applyInArrow(_link(percent), "u long, v long"))
+             .groupBy("group", "zone", "low", "high").applyInArrow(_link(percent), "u long, v long"))
     # Documents that share an id or a set are connected as well: nodes are the smallest ids of sets.
     first = sets.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     a, b = (first.select(F.col("set_id").alias(c), F.col("first_id").alias(f"{c}_id")) for c in "uv")
