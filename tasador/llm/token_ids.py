@@ -24,8 +24,8 @@ from tasador.llm import text_arrays as ta
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Pieces remembered per worker process, about 200 bytes each; the memory starts afresh when it is full.
-REMEMBERED = 800_000
+#: Pieces remembered per worker process, about 200 bytes each; when there are more, those last used stay.
+REMEMBERED = 300_000
 #: White space that a byte-level vocabulary joins into longer tokens than single pieces show.
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 
@@ -53,7 +53,9 @@ class Encoder:
 
     def _lookup(self, pieces: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
+            used = {p: self.known[p] for p in pieces if p in self.known}
             self.known.clear()
+            self.known.update(used)
         new = [p for p in pieces if p not in self.known]
         for i in range(0, len(new), 20_000):
             self.known.update(zip(new[i : i + 20_000], self._ids(new[i : i + 20_000])))
