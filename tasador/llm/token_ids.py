@@ -9,10 +9,12 @@ whole text goes through the tokenizer.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import types
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ from tasador.llm import text_arrays as ta
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Pieces remembered per worker process, about 200 bytes each; when there are more, those last used stay.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+MARKS = (".", ",", "!", "?", ";", ":")
 #: White space that a byte-level vocabulary joins into longer tokens than single pieces show.
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 
@@ -41,6 +44,7 @@ class Encoder:
     def __init__(self, path: str):
         store = _process_store()
         if path not in store:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs as many tasks as there are cores
             tokenizer = Tokenizer.from_file(path)
             tokenizer.encode_special_tokens = True
             # A vocabulary without normaliser keeps white space, and a blank belongs to the word after it.
@@ -48,7 +52,7 @@ class Encoder:
         self.tokenizer, self.keeps_space, self.known = store[path]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes()
+        return [array("I", x.ids).tobytes()
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _lookup(self, pieces: list[str]) -> list[bytes]:
@@ -57,9 +61,13 @@ class Encoder:
             self.known.clear()
             self.known.update(used)
         new = [p for p in pieces if p not in self.known]
+        # A mark after a Latin letter is always a token of its own, so "word," needs no encoding beside "word".
+        marked = [p for p in new if p[-1:] in MARKS and p[-2:-1].isalpha() and p[-2] < "\u0250"]
+        new = list({*new, *(p[:-1] for p in marked), *MARKS}.difference(marked, self.known))
         for i in range(0, len(new), 20_000):
             self.known.update(zip(new[i : i + 20_000], self._ids(new[i : i + 20_000])))
-        return [self.known[p] for p in pieces]
+        known = self.known
+        return [known[p] if p in known else known[p[:-1]] + known[p[-1]] for p in pieces]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the offset of each text in them; a null text is empty."""

@@ -20,7 +20,7 @@ def vocabulary(name):
 def texts():
     random.seed(4)
     bits = ["the", "It's", "don't", "été", "Ünïcödé", "é", "123", "4.5", "<|endoftext|>", "😀", "\n", "\n\n", "\t", "\r\n", "  ", "   ",
-            " ", " ", "ΑΣ", "\x1c", "\x85", "...", "'s", "-"]
+            " ", " ", "ΑΣ", "\x1c", "\x85", "...", "'s", "-", ".", ",", "word,", "word", "é!", "A:", "ñ?!"]
     out = [None, "", " ", "  ", "\n", "\n\n", " x", "  x", "x ", "x  ", "x \n", "\n \n", "x\n\n\ny", "a \n b"]
     out += ["".join(random.choice(bits) + random.choice(["", " ", " "]) for _ in range(random.randint(1, 40))) for _ in range(600)]
     return out + ["word " * 40000, " ".join(str(i) for i in range(3000))]
