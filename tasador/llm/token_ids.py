@@ -27,7 +27,7 @@ from tasador.llm import text_arrays as ta
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Pieces remembered per worker process, about 200 bytes each; when there are more, those last used stay.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 MARKS = (".", ",", "!", "?", ";", ":")
 #: White space that a byte-level vocabulary joins into longer tokens than single pieces show.
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
@@ -56,18 +56,25 @@ class Encoder:
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _lookup(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            used = {p: self.known[p] for p in pieces if p in self.known}
-            self.known.clear()
-            self.known.update(used)
-        new = [p for p in pieces if p not in self.known]
+        """Ids of pieces that follow a blank."""
+        known = self.known
+        if len(known) > REMEMBERED:
+            used = {p: known[p] for p in pieces if p in known}
+            known.clear()
+            known.update(used)
+        found = list(map(known.get, pieces))
+        new = [p for p, ids in zip(pieces, found) if ids is None]
+        if not new:
+            return found
         # A mark after a Latin letter is always a token of its own, so "word," needs no encoding beside "word".
         marked = [p for p in new if p[-1:] in MARKS and p[-2:-1].isalpha() and p[-2] < "\u0250"]
-        new = list({*new, *(p[:-1] for p in marked), *MARKS}.difference(marked, self.known))
+        new = list({*new, *(p[:-1] for p in marked)}.difference(marked, known))
         for i in range(0, len(new), 20_000):
-            self.known.update(zip(new[i : i + 20_000], self._ids(new[i : i + 20_000])))
-        known = self.known
-        return [known[p] if p in known else known[p[:-1]] + known[p[-1]] for p in pieces]
+            part = new[i : i + 20_000]
+            known.update(zip(part, self._ids([" " + p if self.keeps_space and p[:1] != "\n" else p for p in part])))
+        marks = dict(zip(MARKS, self._ids(list(MARKS))))
+        known.update({p: known[p[:-1]] + marks[p[-1]] for p in marked})
+        return list(map(known.get, pieces))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the offset of each text in them; a null text is empty."""
@@ -85,15 +92,14 @@ class Encoder:
         coded = lists.values.dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
         pieces = coded.dictionary.to_pylist()
-        if self.keeps_space:
-            opening = lists.values.take(pa.array(first[:-1])).to_pylist()
-            keys = [p if p.startswith("\n") else " " + p for p in pieces] + opening
-            codes[first[:-1]] = len(pieces) + np.arange(len(texts))
-        else:
-            keys = pieces
-        ids = self._lookup(keys) + self._ids([texts[i].as_py() for i in whole]) + [np.uint32(end_id).tobytes()]
+        ids = self._lookup(pieces)
+        if self.keeps_space:  # a text's first piece follows no blank
+            codes[first[:-1]] = len(ids) + np.arange(len(texts))
+            ids += self._ids(lists.values.take(pa.array(first[:-1])).to_pylist())
         if whole:
-            codes[first[:-1][whole]] = len(keys) + np.arange(len(whole))
+            codes[first[:-1][whole]] = len(ids) + np.arange(len(whole))
+            ids += self._ids([texts[i].as_py() for i in whole])
+        ids.append(np.uint32(end_id).tobytes())
         codes = np.insert(codes, first[1:], len(ids) - 1)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begins = np.cumsum(sizes) - sizes
