@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tasador import config
 from tasador.functions.columns import is_true, listing_text, pct
+from tasador.session import cut_lineage, land, scratch_path
 
 
 def dataset_overview(df: DataFrame, date_col: str = "start_date") -> DataFrame:
@@ -100,19 +101,21 @@ def duplicate_counts(df: DataFrame, key: str = "id") -> DataFrame:
     """Surplus copies of whole rows (row_id excluded) and of ids; first occurrences are not counted.
 
     Read the raw values (NaN kept) so NaN matches NaN but not a missing value.
-    Exact: whole-row distinct is a grouped aggregation with map-side
-    de-duplication, then a count.
+    Rows are counted by a 64-bit hash first. Only those whose hash repeats are
+    compared in full, so the text of all others is never shuffled.
     """
     columns = [c for c in df.columns if c != "row_id"]
-    # One grouped pass gives both the row count and the distinct-row count.
-    totals = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct")
-    ).first()
-    rows, distinct_rows = int(totals["rows"] or 0), int(totals["distinct"])
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    counts = cut_lineage(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")))
+    rows = int(counts.agg(F.sum("_n")).first()[0] or 0)
+    # Stored, so that Spark knows its size and broadcasts it only when small.
+    repeated = land(counts.where("_n > 1").select("_hash"), scratch_path(df.sparkSession, "repeated_hashes"))
+    compared = hashed.join(repeated, "_hash", "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    surplus = int(compared.agg(F.sum(F.col("_n") - 1)).first()[0] or 0)
     distinct_ids = df.select(key).distinct().count()
     spark = df.sparkSession
     return spark.createDataFrame(
-        [(rows, rows - distinct_rows, rows - distinct_ids)],
+        [(rows, surplus, rows - distinct_ids)],
         "rows BIGINT, duplicate_rows BIGINT, duplicate_ids BIGINT",
     )
 

@@ -39,6 +39,27 @@ def test_kmeans_laws(spark, sf001):
     assert out.inertia.nunique() == 1 and len(out) == len(z)
 
 
+def test_restarts_converge_however_many_steps_they_need(spark):
+    x = np.linspace(0, 1, 400) ** 2
+    starts = [[[v] for v in x[:6]], [[v] for v in x[::70]]]
+
+    def local(centres):
+        c, steps = np.array(centres)[:, 0], 0
+        while True:
+            label = np.abs(x[:, None] - c).argmin(axis=1)
+            new = np.array([x[label == i].mean() for i in range(len(c))])
+            if np.allclose(new, c, rtol=1e-12, atol=1e-12):
+                return new, steps
+            c, steps = new, steps + 1
+
+    expected = [local(c) for c in starts]
+    assert max(steps for _, steps in expected) > 50
+    points = spark.createDataFrame(pd.DataFrame({"x": x})).coalesce(1).cache()
+    for (inertia, centres), (means, _) in zip(S.converge(points, starts, ["x"]), expected):
+        assert np.allclose(np.array(centres)[:, 0], means)
+        assert inertia == pytest.approx(((x[:, None] - means) ** 2).min(axis=1).sum())
+
+
 def test_silhouette_matches_brute_force(spark, sf001):
     got = jobs.silhouette_sample(spark, sf001).toPandas().sort_values("row_id")
     z = jobs.standardize_features(spark, sf001).toPandas().set_index("row_id").loc[got.row_id]
