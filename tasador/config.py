@@ -109,6 +109,7 @@ BOOST_MIN_LEAF = 20
 BOOST_BINS = 255
 BOOST_VALIDATION_SHARE = 0.1
 BOOST_EARLY_STOP_ROWS = 10_000
+BOOST_PATIENCE = 10
 
 # Permutation importance.
 IMPORTANCE_ROWS = 4000

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasador.session import land, scratch_path
+
 SKETCH_ACCURACY = 10_000
 GATHER_LIMIT = 100_000
 
@@ -151,10 +153,6 @@ def fold_cut_ranks(n: int, folds: int) -> list[int]:
     return [e for e in ends if e >= 0]
 
 
-# Above this many groups the per-group bracket table is joined with a shuffle instead of broadcast.
-BROADCAST_GROUP_LIMIT = 200_000
-
-
 def grouped_median(df: DataFrame, keys: list[str], col: str, out: str = "median",
                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact median of ``col`` per group (mean of the two middle values), nulls left out.
@@ -172,10 +170,9 @@ def grouped_median(df: DataFrame, keys: list[str], col: str, out: str = "median"
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
     ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    brackets = brackets.cache()
-    groups = brackets.count()
-    side = F.broadcast(brackets) if groups <= BROADCAST_GROUP_LIMIT else brackets
-    tagged = values.join(side, keys)
+    # One row per group, stored so that its size is known when Spark chooses the join.
+    brackets = land(brackets, scratch_path(df.sparkSession, "median_ranges"))
+    tagged = values.join(brackets, keys)
     below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
     inside = (
         tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
@@ -196,15 +193,12 @@ def grouped_median(df: DataFrame, keys: list[str], col: str, out: str = "median"
         F.max(F.when(covers("_r1"), F.col("_v"))).alias("_m1"),
         F.max(F.when(covers("_r2"), F.col("_v"))).alias("_m2"),
     )
-    result = info.join(picked, keys, "left").select(
+    result = land(info.join(picked, keys, "left").select(
         *keys, F.when(F.col("_m1") == F.col("_m2"), F.col("_m1"))
         .otherwise(F.col("_m1") + (F.col("_m2") - F.col("_m1")) * F.lit(0.5)).alias(out),
         F.col("_m1").isNull().alias("_missed"),
-    ).cache()
-    # One row per group: cached so the check and the caller share one evaluation.
-    missed = result.where(F.col("_missed")).count()
-    brackets.unpersist()
-    if missed:
+    ), scratch_path(df.sparkSession, "medians"))
+    if not result.where("_missed").isEmpty():
         # The sketch guarantee failed for some group: fall back to the exact merge.
         return values.groupBy(*keys).agg(F.median("_v").alias(out))
     return result.drop("_missed")

@@ -26,23 +26,14 @@ def _approx_median(c: str) -> Column:
     return F.percentile_approx(F.col(c), 0.5, APPROX_ACCURACY).cast("double")
 
 
-# Largest group whose values may be merged in one task by Spark's exact median.
-EXACT_MERGE_LIMIT = 2_000_000
-
-
 def grouped_stats(df: DataFrame, keys: list[str], aggs: list[Column], medians: dict[str, str],
-                  approximate: bool = False, merge_limit: int = EXACT_MERGE_LIMIT) -> DataFrame:
+                  approximate: bool = False) -> DataFrame:
     """Per-group aggregates plus medians (output name -> value column), exact unless ``approximate``.
 
-    Exact medians use one aggregation pass when the largest group has at most
-    ``merge_limit`` rows (checked first with a cheap count), and the bracketed
-    ``grouped_median`` beyond that, so no task has to merge a hot group whole.
+    ``keys`` hold no nulls. No task has to merge a hot group whole.
     """
     if approximate:
         return df.groupBy(*keys).agg(*aggs, *[_approx_median(c).alias(name) for name, c in medians.items()])
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= merge_limit:
-        return df.groupBy(*keys).agg(*aggs, *[F.median(c).cast("double").alias(name) for name, c in medians.items()])
     result = df.groupBy(*keys).agg(*aggs)
     for name, c in medians.items():
         result = result.join(grouped_median(df, keys, c, out=name), keys, "left")

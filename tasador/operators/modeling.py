@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tasador import config
 from tasador.functions.columns import seeded_key
 from tasador.functions.order_stats import interpolated_quantiles, order_statistics
+from tasador.session import cut_lineage
 
 
 # ---------------------------------------------------------------- features
@@ -154,13 +155,25 @@ def right_size(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> D
     return df.repartition(target) if df.rdd.getNumPartitions() != target else df
 
 
+def best_round(errors: list[float], patience: int = config.BOOST_PATIENCE) -> int:
+    """Rounds to keep: up to the smallest validation error before ``patience`` rounds in a row brought none smaller."""
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
+
+
 def fit_boosted(train: DataFrame, with_city: bool = False, label: str = config.LABEL, seed: int = config.SEED,
                 rounds: int = config.BOOST_ROUNDS, count: int | None = None) -> FittedModel:
     """Gradient-boosted trees on ln(1 + price) from the numeric features, optionally with the city.
 
     Predictions are mapped back with exp(x) − 1, without bias correction.
     Above ``BOOST_EARLY_STOP_ROWS`` training rows a seeded 10 % validation
-    share drives early stopping.
+    share decides how many rounds to keep. MLlib cannot cut a fitted model
+    short, so the kept rounds are fitted again; they come out the same.
     """
     n = count if count is not None else train.count()
     feats = list(config.NUMERIC_FEATURES)
@@ -178,15 +191,17 @@ def fit_boosted(train: DataFrame, with_city: bool = False, label: str = config.L
         minInstancesPerNode=config.BOOST_MIN_LEAF, maxBins=config.BOOST_BINS, seed=seed,
         lossType="squared", subsamplingRate=1.0,
     )
-    if n > config.BOOST_EARLY_STOP_ROWS:
-        data = data.withColumn(
-            "_validation",
-            (F.abs(seeded_key(seed + 1, "row_id")) % 1000) < int(config.BOOST_VALIDATION_SHARE * 1000),
-        )
-        gbt = gbt.setValidationIndicatorCol("_validation").setValidationTol(0.001)
-    data = right_size(data.select("_features", "_target", *(["_validation"] if n > config.BOOST_EARLY_STOP_ROWS else [])), n).cache()
+    early_stop = n > config.BOOST_EARLY_STOP_ROWS
+    validation = F.pmod(seeded_key(seed + 1, "row_id"), F.lit(1000)) < int(config.BOOST_VALIDATION_SHARE * 1000)
+    data = data.select("_features", "_target", (validation if early_stop else F.lit(False)).alias("_validation"))
+    data = right_size(data, n).cache()
     try:
-        model = gbt.fit(data)
+        learned = data.where("not _validation")
+        model = gbt.fit(learned)
+        if early_stop:
+            kept = best_round(model.evaluateEachIteration(data.where("_validation"), "squared"))
+            if kept < rounds:
+                model = gbt.setMaxIter(kept).fit(learned)
     finally:
         data.unpersist()
 
@@ -236,7 +251,7 @@ def permutation_importance(model: FittedModel, test: DataFrame, features: list[s
     feats = features if features is not None else config.NUMERIC_FEATURES + [config.CITY_FEATURE]
     base = test.orderBy("split_key", "row_id").limit(cap)
     # At most ``cap`` rows: windows without a partition key stay bounded.
-    base = base.withColumn("_pos", F.row_number().over(Window.orderBy("split_key", "row_id"))).cache()
+    base = cut_lineage(base.withColumn("_pos", F.row_number().over(Window.orderBy("split_key", "row_id"))))
     copies = [base.withColumn("_feature", F.lit(None).cast("string")).withColumn("_repeat", F.lit(-1))]
     for f in feats:
         for r in range(repeats):
@@ -264,13 +279,11 @@ def permutation_importance(model: FittedModel, test: DataFrame, features: list[s
         .groupBy("_feature")
         .agg(F.avg(F.col("_base") - F.col("r2")).alias("importance"))
     )
-    result = drops.select(
+    return drops.select(
         F.col("_feature").alias("feature"),
         "importance",
         F.row_number().over(Window.orderBy(F.desc("importance"), "_feature")).cast("int").alias("rank"),
     ).orderBy("rank")
-    base.unpersist()
-    return result
 
 
 def importance_share(importance: DataFrame) -> DataFrame:

@@ -64,10 +64,6 @@ def merge_listing_state(listings: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_listing_state(listings: DataFrame, records: DataFrame) -> DataFrame:
-    return merge_listing_state(listings, records).select(*STATE_COLUMNS, "source", "versions")
-
-
 def clean_current_state(state: DataFrame, materialize, land_clean=None) -> CleaningRun:
     """The thirteen cleaning rules over the current state, ordered by each id's first version."""
     return run_cleaning(

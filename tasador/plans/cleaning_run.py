@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tasador.operators.audit import cleaning_audit
 from tasador.plans.memo import folder_state, once
 from tasador.operators.cleaning import CleaningRun, run_cleaning
-from tasador.session import cut_lineage, land, scratch_path
+from tasador.plans.saved import saved_table
+from tasador.session import cut_lineage
 from tasador.sources.tables import read_cleaning_steps, read_listings
 
 
 def clean_run(spark: SparkSession, data_dir: str, approximate: bool = False) -> CleaningRun:
-    """Clean the listings of ``data_dir`` once per session; land the clean table as Parquet."""
+    """Clean the listings of ``data_dir`` once per session; the clean table is saved beyond it."""
     key = ("clean", folder_state(spark, data_dir), approximate)
 
     def build() -> CleaningRun:
         raw = read_listings(spark, data_dir, nan_as_null=False)
         name = "clean_listings_approx" if approximate else "clean_listings"
         return run_cleaning(
-            raw, cut_lineage, approximate=approximate, land_clean=lambda df: land(df, scratch_path(spark, name))
+            raw, cut_lineage, approximate=approximate, land_clean=lambda df: saved_table(spark, data_dir, name, lambda: df)
         )
 
     return once(key, build)

@@ -21,6 +21,7 @@ from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
 from tasador.plans.memo import folder_state, once
 from tasador.plans.model_run import MODEL_NAMES, model_run
+from tasador.plans.saved import saved_table, stream_folder
 from tasador.operators import state
 from tasador.session import cut_lineage, land, scratch_path
 from tasador.sources import drops
@@ -105,7 +106,8 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table: the thirteen rules in order, with derived columns; landed once."""
+    """The clean table: the thirteen rules in order, with derived columns; saved once, with its audit."""
+    saved_table(spark, data_dir, "cleaning_audit", lambda: audit_table(spark, data_dir))
     return clean_table(spark, data_dir)
 
 
@@ -377,9 +379,9 @@ def shuffled_fold_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valuation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-listing estimate and price status; the status counts are landed alongside."""
+    """Per-listing estimate and price status; the status counts are saved alongside."""
     alerts = alerts_table(spark, data_dir)
-    land(valuation.status_counts(alerts), scratch_path(spark, "status_counts"))
+    saved_table(spark, data_dir, "status_counts", lambda: valuation.status_counts(alerts))
     return alerts
 
 
@@ -419,14 +421,13 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of every delivered file (each file name once), landed in arrival order."""
-    records = drops.read_listing_csv(_deliveries(spark, data_dir))
-    return land(records, scratch_path(spark, "drop_records"))
+    """Typed records of every delivered file (each file name once), saved in arrival order."""
+    return saved_table(spark, data_dir, "drop_records", lambda: drops.read_listing_csv(_deliveries(spark, data_dir)))
 
 
 def ingest_listing_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the delivered files into a landed table and a quarantine; returns the landed table."""
-    out_dir = scratch_path(spark, "drop_ingest")
+    """Stream the files delivered since the last call into a landed table and a quarantine; returns the landed table."""
+    out_dir = stream_folder(spark, data_dir, "listing_drops", "drop_ingest")
     source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
     query, sink = streams.ingest_drops(source, out_dir, f"{out_dir}/_checkpoint")
     query.awaitTermination()
@@ -434,34 +435,40 @@ def ingest_listing_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    out_dir = scratch_path(spark, "rule_violation_stream")
+    """Rule violations over all delivered records; counting resumes where the last call stopped."""
+    out_dir = stream_folder(spark, data_dir, "listing_drops", "rule_violation_stream")
     source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
     counts = streams.run_counters(streams.rule_violation_stream(source), "counts", f"{out_dir}/_checkpoint", out_dir)
     return quality.violations_as_rows(counts)
 
 
 def streaming_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    out_dir = scratch_path(spark, "null_count_stream")
+    """Nulls per column over all delivered records; counting resumes where the last call stopped."""
+    out_dir = stream_folder(spark, data_dir, "listing_drops", "null_count_stream")
     source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
     counts = streams.run_counters(streams.null_count_stream(source), "counts", f"{out_dir}/_checkpoint", out_dir)
     return streams.null_counts_as_rows(counts)
 
 
-def _state_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_listings(spark, data_dir), drops.read_listing_csv(_deliveries(spark, data_dir))
+def _current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current listing table: saved, and merged anew when listings or deliveries changed."""
+    def merge() -> DataFrame:
+        records, _ = drops.parse_deliveries(_deliveries(spark, data_dir))
+        return state.merge_listing_state(read_listings(spark, data_dir), records)
+
+    return saved_table(spark, data_dir, "listing_state", merge)
 
 
 def upsert_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest known state of every listing id, merged and landed as the current listing table."""
-    listings, records = _state_inputs(spark, data_dir)
-    return land(state.upsert_listing_state(listings, records), scratch_path(spark, "listing_state"))
+    """Latest known state of every listing id, from the current listing table."""
+    return _current_state(spark, data_dir).select(*state.STATE_COLUMNS, "source", "versions")
 
 
 def clean_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table rebuilt from the current state of every listing, with a new audit."""
-    listings, records = _state_inputs(spark, data_dir)
-    merged = cut_lineage(state.merge_listing_state(listings, records))
-    run = state.clean_current_state(merged, cut_lineage, land_clean=lambda df: land(df, scratch_path(spark, "clean_current")))
-    audit = audit_ops.cleaning_audit(spark, read_cleaning_steps(spark, data_dir), run.rows_left)
-    land(audit, scratch_path(spark, "clean_current_audit"))
+    """The clean table rebuilt from the current state of every listing, saved with a new audit."""
+    run = once(("current", folder_state(spark, data_dir)), lambda: state.clean_current_state(
+        _current_state(spark, data_dir), cut_lineage,
+        land_clean=lambda df: saved_table(spark, data_dir, "clean_current", lambda: df)))
+    saved_table(spark, data_dir, "clean_current_audit", lambda: audit_ops.cleaning_audit(
+        spark, read_cleaning_steps(spark, data_dir), run.rows_left))
     return run.clean

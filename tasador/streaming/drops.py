@@ -140,18 +140,20 @@ def null_count_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_counters(counters: DataFrame, table: str, checkpoint: str, out_dir: str) -> DataFrame:
-    """Keep the running counters in a snapshot table until the stream is caught up; return it."""
+    """Write the running counters after each micro-batch until the stream is caught up; return the latest."""
     path = f"{out_dir.rstrip('/')}/{table}"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     query = (
         counters.writeStream.outputMode("complete").foreachBatch(write)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return counters.sparkSession.read.parquet(path)
+    snapshots = counters.sparkSession.read.parquet(path)
+    latest = snapshots.agg(F.max("epoch")).first()[0]
+    return snapshots.where(F.col("epoch") == latest).drop("epoch")
 
 
 def null_counts_as_rows(counts: DataFrame) -> DataFrame:

@@ -91,6 +91,24 @@ def test_boosted_models_beat_baseline(spark, sf001):
     assert (preds.prediction > -1).all()
 
 
+def test_best_round_waits_for_patience():
+    assert M.best_round([5, 4, 3, 3.5, 3.4, 2], patience=3) == 6
+    assert M.best_round([5, 4, 3, 3.5, 3.4, 3.3, 2], patience=3) == 3
+    assert M.best_round([3, 2, 1], patience=3) == 3
+    assert M.best_round([1, 1, 1, 1], patience=2) == 1
+
+
+def test_early_stop_keeps_the_best_rounds(spark, monkeypatch):
+    monkeypatch.setattr(M.config, "BOOST_EARLY_STOP_ROWS", 100)
+    # The price does not depend on the features, so further rounds only learn noise.
+    df = spark.range(600).selectExpr(
+        "id AS row_id", "double(id % 37) AS area", "double(id % 3) AS bedrooms", "double(id % 2) AS bathrooms",
+        "0D AS is_house", "double(pmod(xxhash64(id), 1000)) AS price_m")
+    model = M.fit_boosted(df, rounds=14)
+    assert 1 <= model.details["trees"] < 14
+    assert model.predict(df).where("prediction > -1").count() == 600
+
+
 def test_holdout_metrics_by_city_rows(spark, sf001, run):
     by_city = jobs.holdout_metrics_by_city(spark, sf001).toPandas()
     test = run.test.toPandas()

@@ -80,17 +80,17 @@ def test_text_flags_on_edge_rows(spark):
     assert areas == {1: False, 2: False, 3: True, 4: False, 5: False, 6: True}
 
 
-def test_bracketed_medians_equal_one_pass_medians(spark, data_root):
+def test_grouped_medians_equal_pandas(spark, data_root):
     from pyspark.sql import functions as F
 
     clean = jobs.clean_listings(spark, f"{data_root}/sf0.1")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    fast = M.grouped_stats(clean, ["city"], aggs, {"m": "price_per_m2", "d": "days_listed"}).toPandas()
-    bracketed = M.grouped_stats(clean, ["city"], aggs, {"m": "price_per_m2", "d": "days_listed"}, merge_limit=0).toPandas()
-    merged = fast.merge(bracketed, on="city")
-    assert len(merged) == len(fast) == len(bracketed)
-    assert ((merged.m_x - merged.m_y).abs() <= 1e-9 * merged.m_x.abs()).all()
-    assert ((merged.d_x - merged.d_y).abs() <= 1e-9).all() or merged.d_x.isna().equals(merged.d_y.isna())
+    got = M.grouped_stats(clean, ["city"], [F.count("*").alias("n")], {"m": "price_per_m2", "d": "days_listed"}).toPandas()
+    groups = clean.toPandas().groupby("city")
+    got = got.set_index("city").sort_index()
+    assert (got.n == groups.size()).all()
+    for name, c in {"m": "price_per_m2", "d": "days_listed"}.items():
+        expected = groups[c].median()
+        assert ((got[name] - expected).abs() <= 1e-9 * expected.abs()).eq(expected.notna()).all()
 
 
 def test_approx_trim_keeps_the_inner_band(spark, data_root):
