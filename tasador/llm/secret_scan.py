@@ -4,7 +4,9 @@ Besides assignments of passwords or tokens, access keys and long hex strings,
 every long string that mixes letters and digits is a candidate. Its encoding
 is inferred and three tests are made of whether it could be random characters
 of that alphabet: a chi-squared test of uniform use, a runs test and a test of
-serial correlation. A candidate is cleared only where randomness is rejected.
+serial correlation. Where separators or a prefix break a string up, the same tests
+are made of what lies between, so they do not pass for characters of the key.
+A candidate is cleared only where randomness is rejected for every reading.
 Within a document, rejections follow a Benjamini-Hochberg procedure in which
 long strings, on which the tests have more power, weigh more. It bounds the
 expected share of random keys among the cleared strings.
@@ -36,6 +38,8 @@ ENCODINGS = [
     ("^[A-Za-z0-9]+$", DIGITS + UPPER + LOWER),
     ("", UPPER + LOWER + DIGITS + "+/-_"),
 ]
+#: A reading of a string without its separators needs so many characters for the tests to tell anything.
+LEAST_BODY = 16
 _SPAN = "array<struct<start:long,rank:int,end:long>>"
 
 
@@ -58,12 +62,35 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.070565992 * F.pow(z, F.lit(3)))))
 
 
+def _mixed(text: Column) -> Column:
+    return text.rlike("[0-9]") & text.rlike("[A-Za-z]")
+
+
+def _readings(token: Column) -> Column:
+    """What may be the key in a string: all of it, a part between separators, or the parts of one encoding together.
+
+    Words and numbers alone, as in titles and dates, make no key: one part has to mix letters and digits.
+    """
+    def bodies(parts: Column) -> Column:
+        fits = lambda pattern: lambda x: x.rlike(pattern)
+        same = [F.filter(parts, fits(pattern)) for pattern, _ in ENCODINGS[:-1]]
+        joined = F.transform(F.filter(F.array(*same), lambda a: F.exists(a, _mixed)), lambda a: F.array_join(a, ""))
+        return F.filter(F.concat(F.filter(parts, _mixed), joined), lambda x: F.length(x) >= LEAST_BODY)
+
+    inner = F.transform(F.array(F.split(token, "[^A-Za-z0-9]+")), bodies)[0]
+    return F.array_distinct(F.concat(F.array(F.rtrim(token, F.lit("="))), inner))
+
+
 def randomness(token: Column) -> Column:
-    """Smallest of the three tests' p values, times three: how well a string agrees with random characters."""
+    """How well a string agrees with random characters, in the reading that agrees best."""
+    return F.array_max(F.transform(_readings(token), _agreement))
+
+
+def _agreement(body: Column) -> Column:
+    """Smallest of the three tests' p values, times three."""
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
-        alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    body = F.rtrim(token, F.lit("="))
+        alphabet = F.when(body.rlike(pattern), F.lit(letters)).otherwise(alphabet)
 
     def tests(x: Column) -> Column:
         letters, k = F.split(x["body"], ""), F.length(x["alphabet"]).cast("double")
@@ -118,7 +145,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     assign = F.filter("assign", lambda x: F.length(F.regexp_extract(x["match"], ASSIGN, 2)) >= 8)
     out = out.select("row", "long", F.concat(_spans(assign, "assign"), _spans(F.col("access"), "access"),
                                              _spans(F.col("hex"), "hex")).alias("base"))
-    mixed = F.filter("long", lambda x: x["match"].rlike("[0-9]") & x["match"].rlike("[A-Za-z]") & ~F.exists(
+    mixed = F.filter("long", lambda x: _mixed(x["match"]) & ~F.exists(
         "base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
     out = out.select("row", "base", mixed.alias("mixed"))
     added = F.when(F.size("mixed") > 0, _random_spans(F.col("mixed"))).otherwise(F.array().cast(_SPAN))
