@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDERS = (2, 3, 4)
 BUCKETS = 1 << 16
-#: Training texts per language, chosen by a hash of the text; bounds what reaches the driver.
+#: Different training texts per language, chosen by a hash of the text; bounds what reaches the driver.
 SAMPLE = 300
 DIMENSIONS, EPOCHS, RATE = 16, 12, 20.0
 #: A prediction is rejected below the score from which on at least this share is right.
@@ -103,10 +103,11 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]]) -> Model:
 
 
 def train(labelled: DataFrame) -> Model | None:
-    """A model from rows of text and lang, or None where no row has both. Uses ``SAMPLE`` whole texts per language."""
-    known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = known.withColumn("rank", rank).where(F.col("rank") <= SAMPLE).select("lang", "text")
+    """A model from rows of text and lang, or None where no row has both. Uses ``SAMPLE`` different whole texts per language."""
+    known = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    rank = F.row_number().over(W.partitionBy("lang").orderBy("hash"))
+    chosen = known.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= SAMPLE).drop("rank")
+    sample = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).drop("hash")
     rows = sample.mapInArrow(_features, "lang string, buckets array<int>, shares array<float>").toArrow()
     rows = [(a, np.asarray(b.values), np.asarray(c.values)) for a, b, c in zip(rows["lang"].to_pylist(), rows["buckets"], rows["shares"])]
     rows.sort(key=lambda r: (r[0], len(r[1]), r[1].tobytes()))

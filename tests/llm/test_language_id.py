@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tasador.llm import language_id
 from tasador.llm.language_id import identify_language, train
 
 
@@ -16,6 +17,14 @@ def test_held_out_texts_get_their_language(spark, data_root):
     assert n > 250 and accuracy > 0.97 and reliable > 0.98 and kept > 0.9
 
 
+def test_copies_take_no_places_from_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "fit", lambda rows: rows)
+    numbers = spark.range(400 * 20).select((F.col("id") % 400).alias("i"))
+    texts = numbers.select(F.translate(F.col("i").cast("string"), "0123456789", "abcdefghij").alias("text"), F.lit("en").alias("lang"))
+    rows = train(texts.where("length(text) = 3"))
+    assert len(rows) == len({r[1].tobytes() for r in rows}) == language_id.SAMPLE
+
+
 def test_odd_texts(spark):
     known = spark.createDataFrame([("la casa es de la señora", "es"), ("the house is there", "en"), (None, "en"), ("x", None)] * 9,
                                   "text string, lang string")
