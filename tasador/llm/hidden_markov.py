@@ -33,8 +33,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Words with known rank in every task (16 bytes each), and those with emission probabilities of their own.
 HEAD, CLASSES = 1 << 20, 1 << 15
 STATES, ROUNDS = 8, 4
-#: Texts whose word counts give the states' first guess; nothing else is learned from a sample.
-SEEDS = 400
 #: In training, long texts are taken in stretches of so many words.
 STRETCH, AT_ONCE = 128, 4096
 #: Occurrences of the overall word frequencies that are added to each state's own.
@@ -130,30 +128,37 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(np.asarray(column.values)[offsets[0] : offsets[-1]], CLASSES), offsets - offsets[0]
 
 
-def _histograms(batches):
-    for batch in batches:
-        classes, offsets = _lists(batch.column("ranks"))
-        for a, b in zip(offsets, offsets[1:]):
-            found, n = np.unique(classes[a:b], return_counts=True)
-            yield pa.record_batch({"classes": pa.array([found]), "n": pa.array([n])})
-
-
-def first_guess(sample: list[tuple[np.ndarray, np.ndarray]], overall: np.ndarray) -> Model:
-    """States that start from groups of sampled texts around mutually distant ones."""
-    shapes = np.zeros((len(sample), len(overall)), np.float32)
-    for i, (classes, n) in enumerate(sample):
-        shapes[i, classes] = np.sqrt(n / n.sum())
-    likeness = shapes @ shapes.T
-    seeds = [int(np.argmax(likeness.sum(1)))] if sample else []
-    while sample and len(seeds) < STATES:
-        seeds.append(int(np.argmin(likeness[seeds].max(0))))
-    group = likeness[seeds].argmax(0) if sample else []
-    emits = np.tile(PRIOR * overall[:, None], (1, STATES))
-    for (classes, n), g in zip(sample, group):
-        emits[classes, g] += n
-    moves = np.full((STATES, STATES), 0.02 / (STATES - 1))
-    np.fill_diagonal(moves, 0.98)
-    return Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(0))
+def first_states(classes: np.ndarray, offsets: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    """A state for each text, by which of as many random directions its words lean to most; similar texts share one."""
+    lean = np.random.default_rng(1).normal(size=(len(overall), STATES))
+    lean -= overall @ lean
+    return np.add.reduceat(lean[classes], offsets[:-1]).argmax(1)
+
+
+def _begin(overall: np.ndarray):
+    """Word counts of one task by the first state of their text: a row of state sums per class."""
+
+    def run(batches):
+        seen = np.zeros(len(overall) * STATES)
+        for batch in batches:
+            classes, offsets = _lists(batch.column("ranks"))
+            if len(classes):
+                states = np.repeat(first_states(classes, offsets, overall), np.diff(offsets))
+                seen += np.bincount(classes * np.int64(STATES) + states, minlength=len(seen))
+        yield _cells(seen.reshape(-1, STATES))
+
+    return run
+
+
+def _cells(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"cell": pa.array(np.arange(len(sums))), **{f"s{k}": pa.array(np.ascontiguousarray(sums[:, k])) for k in range(STATES)}})
+
+
+def _summed(ranked: DataFrame, task) -> np.ndarray:
+    """The state sums of all tasks, by cell."""
+    sums = ranked.select("ranks").mapInArrow(task, "cell long, " + ", ".join(f"s{k} double" for k in range(STATES)))
+    sums = sums.groupBy("cell").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toArrow().sort_by("cell")
+    return np.stack([sums[f"s{k}"].to_numpy() for k in range(STATES)], 1)
 
 
 def _expect(shared):
@@ -194,7 +199,7 @@ def _expect(shared):
                 for k in range(STATES):
                     seen[k] += np.bincount(seq.ravel(), ahead[..., k].ravel(), pad + 1)
         sums = np.concatenate([seen[:, :pad].T, moved * model.moves, began[None]])
-        yield pa.record_batch({"cell": pa.array(np.arange(len(sums))), **{f"s{k}": pa.array(np.ascontiguousarray(sums[:, k])) for k in range(STATES)}})
+        yield _cells(sums)
 
     return run
 
@@ -207,14 +212,14 @@ def train(ranked: DataFrame, known: Vocabulary) -> Model:
     overall[: len(n)] = n
     overall[-1] = known.n_tokens - n.sum() + 1
     overall /= overall.sum()
-    sample = ranked.orderBy(F.xxhash64("ranks"), "row").limit(SEEDS).select("ranks").mapInArrow(
-        _histograms, "classes array<int>, n array<long>").toArrow()
-    model = first_guess([(np.asarray(a.values), np.asarray(b.values)) for a, b in zip(sample["classes"], sample["n"])], overall)
+    seen = _summed(ranked, _begin(overall)) if known.n_tokens else np.zeros((CLASSES + 1, STATES))
+    emits = seen + PRIOR * overall[:, None]
+    moves = np.full((STATES, STATES), 0.02 / (STATES - 1))
+    np.fill_diagonal(moves, 0.98)
+    model = Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(0))
     for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast(model)
-        sums = ranked.select("ranks").mapInArrow(_expect(shared), "cell long, " + ", ".join(f"s{k} double" for k in range(STATES)))
-        sums = sums.groupBy("cell").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toArrow().sort_by("cell")
-        sums = np.stack([sums[f"s{k}"].to_numpy() for k in range(STATES)], 1)
+        sums = _summed(ranked, _expect(shared))
         emits, moves, start = np.split(sums, [CLASSES + 1, CLASSES + 1 + STATES])
         emits, moves, start = emits + PRIOR * overall[:, None], moves + 1 / STATES, start[0] + 1
         model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))

@@ -45,6 +45,17 @@ def test_forward_recursion_sums_over_all_paths():
     assert 10**got == pytest.approx(want)
 
 
+def test_every_text_counts_in_the_first_guess(spark, monkeypatch):
+    monkeypatch.setattr(hm, "ROUNDS", 0)
+    started = []
+    monkeypatch.setattr(hm, "train", lambda ranked, known, train=hm.train: started.append((train(ranked, known), known)) or started[0][0])
+    docs = [(i, f"own{i} common{i % 7}", False) for i in range(500)]
+    hm.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean"))
+    model, known = started[0]
+    rows = (model.emits / model.emits[-1])[: len(known.counts)][known.counts == 1]
+    assert len(rows) == 500 and (rows.max(1) > 2 * rows.min(1)).all()
+
+
 def test_empty_and_tiny_tables(spark):
     kind = "doc_id long, text string, held_out boolean"
     assert hm.score_texts(spark.createDataFrame([], kind)).count() == 0
