@@ -1,16 +1,14 @@
 """A hidden Markov language model over words.
 
-Latent states take on languages, registers and kinds of junk; each emits words
-with its own frequencies. Words beyond the ``CLASSES`` most frequent share one
-class per state, inside which they keep their overall frequencies, so every
-text has a probability and those of all texts add up to one.
-
-Texts are turned into word ranks once. Baum-Welch then makes a few passes over
-all of them: each task returns expected counts of a fixed size, which Spark
-adds up. Scoring runs the scaled forward recursion over each whole text.
-
-The ``HEAD`` most frequent words go to every task. The rest, however many, is
-looked up in a join.
+Latent states take on languages, registers and kinds of junk; each emits every
+word of the training texts with its own frequency. One share is kept for words
+never seen, so the probabilities of all texts add up to one.
+
+Texts are turned into word ranks once, in blocks. Emission rows of the ``HEAD``
+most frequent words go to every task. Those of the rest, however many, stay
+distributed: in each Baum-Welch pass, every block sends its expected counts of
+rarer words to where the word is summed up, and gets the new row back. Scoring
+runs the scaled forward recursion over each whole text.
 """
 
 from __future__ import annotations
@@ -30,13 +28,17 @@ from tasador.session import land, scratch_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Words with known rank in every task (16 bytes each), and those with emission probabilities of their own.
-HEAD, CLASSES = 1 << 20, 1 << 15
+#: Words whose emission probabilities are known in every task; those of all others are sent where they are needed.
+HEAD = 1 << 15
 STATES, ROUNDS = 8, 4
 #: In training, long texts are taken in stretches of so many words.
 STRETCH, AT_ONCE = 128, 4096
 #: Occurrences of the overall word frequencies that are added to each state's own.
 PRIOR = 200.0
+#: Occurrences of each word that are spread over the states by size, so that a word seen once is not tied to one state.
+SPREAD = 1.0
+#: Expected counts of rarer words that are summed up in one task, about.
+GROUP = 1 << 21
 #: Identifies the end of a text among the word hashes.
 END = 1
 
@@ -69,8 +71,10 @@ class Vocabulary(NamedTuple):
 class Model(NamedTuple):
     start: np.ndarray
     moves: np.ndarray
-    #: One row per class, one column per state; the last class is that of all rarer words.
+    #: One row per frequent word, one column per state; the last row is that of words never seen.
     emits: np.ndarray
+    #: What the weights of a rarer word are divided by, per state.
+    norm: np.ndarray = np.ones(1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,27 +109,56 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def _rank_words(shared):
+    """Blocks of texts: a word is its rank, or ``HEAD`` + 1 and its place among the block's different rarer ``words``."""
+
     def run(batches):
-        known, row = shared.value, TaskContext.get().partitionId() << 40
+        known, block = shared.value, TaskContext.get().partitionId() << 20
         for batch in batches:
             for part in ta.slices(batch):
                 hashes, offsets = _tokens(part.column("text"))
                 ranks = known.lookup(hashes)
                 rare = np.flatnonzero(ranks == len(known.counts))
-                lists = np.searchsorted(rare, offsets).astype(np.int32)
+                words, place = np.unique(hashes[rare], return_inverse=True)
+                ranks[rare] = HEAD + 1 + place
                 yield pa.record_batch({
-                    "row": pa.array(row + np.arange(part.num_rows)), "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
-                    "ranks": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ranks)),
-                    "rare": pa.ListArray.from_arrays(pa.array(lists), ta.signed(hashes[rare])),
-                })
-                row += part.num_rows
+                    "block": pa.array([block]), "doc_ids": _row(part.column("doc_id")), "held_out": _row(part.column("held_out")),
+                    "offsets": _row(pa.array(offsets)), "ranks": _row(pa.array(ranks)), "words": _row(ta.signed(words))})
+                block += 1
 
     return run
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    offsets = np.asarray(column.offsets)[: len(column) + 1].astype(np.int64)
-    return np.minimum(np.asarray(column.values)[offsets[0] : offsets[-1]], CLASSES), offsets - offsets[0]
+def _row(values: pa.Array) -> pa.Array:
+    """An array column of one row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _blocks(batches):
+    """Of each block: its record, ranks, offsets of the texts and the weights of its rarer words, None before the first pass."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {c: batch.column(c)[i] for c in batch.schema.names}
+            ranks, offsets = (row[c].values.to_numpy() for c in ("ranks", "offsets"))
+            weights = None
+            if "sent" in row:
+                # Groups and words are both in order of the hash.
+                sent = sorted((x["part"].as_py(), x["weights"].values.to_numpy()) for x in row["sent"].values) if row["sent"].is_valid else []
+                weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in sent)]).reshape(-1, STATES)
+            yield row, ranks, offsets, weights
+
+
+def _emissions(model: Model, weights: np.ndarray | None, n_words: int) -> np.ndarray:
+    """Emission rows by rank in a block; a word without weight was never seen."""
+    if weights is None:  # Before the first pass, rarer words tell nothing of the state.
+        return np.concatenate([model.emits, np.ones((n_words, STATES))])
+    rare = np.where(weights.any(1)[:, None], weights / model.norm, model.emits[-1])
+    return np.concatenate([model.emits, rare])
+
+
+def _weights(counts: np.ndarray, shares: np.ndarray, n_tokens: int) -> np.ndarray:
+    """Emission weights from expected counts (one row per word), drawn towards the states' overall ``shares``."""
+    n = counts.sum(1, keepdims=True)
+    return n / (n + SPREAD) * (counts + SPREAD * shares) + PRIOR * n / n_tokens
 
 
 def first_states(classes: np.ndarray, offsets: np.ndarray, overall: np.ndarray) -> np.ndarray:
@@ -136,47 +169,46 @@ def first_states(classes: np.ndarray, offsets: np.ndarray, overall: np.ndarray)
 
 
 def _begin(overall: np.ndarray):
-    """Word counts of one task by the first state of their text: a row of state sums per class."""
+    """Word counts of one task by the first state of their text: a row of state sums per frequent word."""
 
     def run(batches):
         seen = np.zeros(len(overall) * STATES)
-        for batch in batches:
-            classes, offsets = _lists(batch.column("ranks"))
-            if len(classes):
-                states = np.repeat(first_states(classes, offsets, overall), np.diff(offsets))
-                seen += np.bincount(classes * np.int64(STATES) + states, minlength=len(seen))
-        yield _cells(seen.reshape(-1, STATES))
+        for row, ranks, offsets, _ in _blocks(batches):
+            classes = np.minimum(ranks, HEAD).astype(np.int64)
+            states = first_states(classes, offsets, overall)
+            states[row["held_out"].values.to_numpy(zero_copy_only=False)] = -1
+            states = np.repeat(states, np.diff(offsets))
+            seen += np.bincount((classes * STATES + states)[states >= 0], minlength=len(seen))
+        sums = seen.reshape(-1, STATES)
+        yield pa.record_batch({"cell": pa.array(np.arange(len(sums))), **{f"s{k}": pa.array(np.ascontiguousarray(sums[:, k])) for k in range(STATES)}})
 
     return run
 
 
-def _cells(sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"cell": pa.array(np.arange(len(sums))), **{f"s{k}": pa.array(np.ascontiguousarray(sums[:, k])) for k in range(STATES)}})
-
+def _expect(shared, parts: int):
+    """Baum-Welch expectations of one task, in ``parts`` groups.
 
-def _summed(ranked: DataFrame, task) -> np.ndarray:
-    """The state sums of all tasks, by cell."""
-    sums = ranked.select("ranks").mapInArrow(task, "cell long, " + ", ".join(f"s{k} double" for k in range(STATES)))
-    sums = sums.groupBy("cell").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toArrow().sort_by("cell")
-    return np.stack([sums[f"s{k}"].to_numpy() for k in range(STATES)], 1)
-
-
-def _expect(shared):
-    """Baum-Welch expectations of one task: a row of state sums per class, transition source and start."""
+    Those of rarer words go by hash, with the block that waits for the new
+    weights. Those of frequent words, transitions and starts are summed up in
+    the task and cut into as many pieces.
+    """
 
     def run(batches):
         model = shared.value
-        pad = len(model.emits)
-        emits = np.concatenate([model.emits, np.ones((1, STATES))]).astype(np.float32)
         moves, start = model.moves.astype(np.float32), model.start.astype(np.float32)
-        seen = np.zeros((STATES, pad + 1))
+        head = np.zeros((HEAD, STATES))
         moved, began = np.zeros((STATES, STATES)), np.zeros(STATES)
-        for batch in batches:
-            classes, offsets = _lists(batch.column("ranks"))
-            sizes = np.diff(offsets)
-            counts = -(-sizes // STRETCH)
-            begins = np.repeat(offsets[:-1], counts) + ta.spread(np.zeros(len(sizes), np.int64), counts) * STRETCH
-            ends = np.minimum(begins + STRETCH, np.repeat(offsets[1:], counts))
+        for row, classes, offsets, weights in _blocks(batches):
+            words = row["words"].values.to_numpy().view(np.uint64)
+            rows = _emissions(model, weights, len(words))
+            pad = len(rows)
+            emits = np.concatenate([rows, np.ones((1, STATES))]).astype(np.float32)
+            seen = np.zeros((STATES, pad + 1))
+            learned = ~row["held_out"].values.to_numpy(zero_copy_only=False)
+            firsts, lasts = offsets[:-1][learned], offsets[1:][learned]
+            counts = -(-(lasts - firsts) // STRETCH)
+            begins = np.repeat(firsts, counts) + ta.spread(np.zeros(len(firsts), np.int64), counts) * STRETCH
+            ends = np.minimum(begins + STRETCH, np.repeat(lasts, counts))
             classes = np.append(classes, pad)
             for i in range(0, len(begins), AT_ONCE):
                 at = begins[i : i + AT_ONCE] + np.arange(STRETCH)[:, None]
@@ -198,32 +230,88 @@ def _expect(shared):
                 began += ahead[0].sum(0)
                 for k in range(STATES):
                     seen[k] += np.bincount(seq.ravel(), ahead[..., k].ravel(), pad + 1)
-        sums = np.concatenate([seen[:, :pad].T, moved * model.moves, began[None]])
-        yield _cells(sums)
+            head += seen[:, :HEAD].T
+            rare = seen[:, HEAD + 1 : pad].T.astype(np.float32)
+            cuts = np.searchsorted(_part(words, parts), np.arange(parts + 1))
+            for part in np.flatnonzero(np.diff(cuts)):
+                a, b = cuts[part], cuts[part + 1]
+                yield _sent(part, row["block"].as_py(), words[a:b], rare[a:b], np.zeros(0))
+        cells = np.concatenate([head, moved * model.moves, began[None]])
+        for part, piece in enumerate(np.array_split(cells, parts)):
+            yield _sent(part, -1, np.zeros(0, np.uint64), np.zeros(0, np.float32), piece)
+
+    return run
+
+
+_SENT = "part int, block long, words array<long>, weights array<float>, cells array<double>"
+
+
+def _part(words: np.ndarray, parts: int) -> np.ndarray:
+    return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _sent(part: int, block: int, words: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int64()), "words": _row(ta.signed(words)),
+                            "weights": _row(pa.array(weights.ravel())), "cells": _row(pa.array(cells.ravel()))})
+
+
+def _combine(shares: np.ndarray, n_tokens: int):
+    """Sums up one group: new weights for each block that sent counts, and a row for the model with their totals."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        words, counts, cells = (table[c].combine_chunks() for c in ("words", "weights", "cells"))
+        found, place = np.unique(words.flatten().to_numpy(), return_inverse=True)
+        counts = counts.flatten().to_numpy().reshape(-1, STATES)
+        sums = np.stack([np.bincount(place, counts[:, k], len(found)) for k in range(STATES)], 1)
+        weights = _weights(sums, shares, n_tokens)
+        part, ends = table["part"][0].as_py(), np.cumsum(np.diff(np.asarray(words.offsets)))
+        none = np.zeros(0, np.uint64)
+        out = [_sent(part, block, none, weights[place[a:b]].astype(np.float32), np.zeros(0))
+               for block, a, b in zip(table["block"].to_pylist(), np.append(0, ends), ends) if block >= 0]
+        total = sum(x.values.to_numpy() for x in cells if len(x))
+        return pa.Table.from_batches([*out, _sent(part, -1, none, np.zeros(0, np.float32), np.append(total, weights.sum(0)))])
 
     return run
 
 
-def train(ranked: DataFrame, known: Vocabulary) -> Model:
-    """Baum-Welch over every row of ``ranked`` (an array ``ranks``)."""
-    spark = ranked.sparkSession
-    overall = np.zeros(CLASSES + 1)
-    n = known.counts[:CLASSES]
-    overall[: len(n)] = n
-    overall[-1] = known.n_tokens - n.sum() + 1
+def _with_weights(blocks: DataFrame, sent: DataFrame | None) -> DataFrame:
+    if sent is None:
+        return blocks
+    sent = sent.where("block >= 0").groupBy("block").agg(F.collect_list(F.struct("part", "weights")).alias("sent"))
+    return blocks.join(sent, "block", "left")
+
+
+def train(blocks: DataFrame, known: Vocabulary) -> tuple[Model, DataFrame | None]:
+    """Baum-Welch over every text of ``blocks`` that is not held out: the model, and the weights of each block's rarer words."""
+    spark = blocks.sparkSession
+    n_tokens = max(1, known.n_tokens)
+    overall = np.zeros(HEAD + 1)
+    overall[: len(known.counts)] = known.counts
+    overall[-1] = known.n_tokens - known.counts.sum() + 1
     overall /= overall.sum()
-    seen = _summed(ranked, _begin(overall)) if known.n_tokens else np.zeros((CLASSES + 1, STATES))
+    sums = blocks.mapInArrow(_begin(overall), "cell long, " + ", ".join(f"s{k} double" for k in range(STATES)))
+    sums = sums.groupBy("cell").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toArrow().sort_by("cell")
+    seen = np.stack([sums[f"s{k}"].to_numpy() for k in range(STATES)], 1) if len(sums) else np.zeros((HEAD + 1, STATES))
     emits = seen + PRIOR * overall[:, None]
     moves = np.full((STATES, STATES), 0.02 / (STATES - 1))
     np.fill_diagonal(moves, 0.98)
-    model = Model(np.full(STATES, 1 / STATES), moves, emits / emits.sum(0))
+    norm = emits.sum(0)
+    model, sent = Model(np.full(STATES, 1 / STATES), moves, emits / norm, norm), None
+    parts = 8 + int(known.n_tokens - known.counts.sum()) // GROUP
     for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
-        sums = _summed(ranked, _expect(shared))
-        emits, moves, start = np.split(sums, [CLASSES + 1, CLASSES + 1 + STATES])
-        emits, moves, start = emits + PRIOR * overall[:, None], moves + 1 / STATES, start[0] + 1
-        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
-    return model
+        shares = model.norm / model.norm.sum()
+        counts = _with_weights(blocks, sent).mapInArrow(_expect(spark.sparkContext.broadcast(model), parts), _SENT)
+        sent = land(counts.groupBy("part").applyInArrow(_combine(shares, n_tokens), _SENT), scratch_path(spark, "word-weights"))
+        pieces = [np.array(r["cells"]).reshape(-1, STATES) for r in sent.where("block < 0").orderBy("part").select("cells").collect()]
+        if not pieces:
+            break
+        head, moves, start = np.split(np.concatenate([x[:-1] for x in pieces]), [HEAD, HEAD + STATES])
+        emits = np.concatenate([_weights(head, shares, n_tokens), (shares + PRIOR / n_tokens)[None]])
+        norm = emits.sum(0) + sum(x[-1] for x in pieces)
+        moves, start = moves + 1 / STATES, start[0] + 1
+        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / norm, norm)
+    return model, sent
 
 
 def forward(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -247,19 +335,20 @@ def _score(shared):
     def run(batches):
         known, model = shared.value
         logs = np.append(np.log10(known.counts + 1.0), 0.0)
-        rarer = known.n_tokens - int(known.counts[:CLASSES].sum()) + max(0, known.n_words - CLASSES) + 1
-        for batch in batches:
-            classes, offsets = _lists(batch.column("ranks"))
-            lists = np.asarray(batch.column("ranks").offsets)
-            ranks = np.asarray(batch.column("ranks").values)[lists[0] : lists[batch.num_rows]]
+        for row, ranks, offsets, weights in _blocks(batches):
+            emits = _emissions(model, weights, len(row["words"].values))
+            inside = logs[np.minimum(ranks, len(known.counts))]
             total = lambda x: np.add.reduceat(x, offsets[:-1], dtype=np.float64)
-            inside = logs[ranks]
             n = np.diff(offsets)
+            rare = np.flatnonzero(ranks > HEAD)
+            lists = np.searchsorted(rare, offsets).astype(np.int32)
+            words = row["words"].values.to_numpy()[ranks[rare] - HEAD - 1]
             yield pa.record_batch({
-                **{c: batch.column(c) for c in ("row", "doc_id", "held_out")}, "n_tokens": pa.array(n),
-                "n_head": pa.array(total(ranks < len(known.counts)).astype(np.int64)),
+                "row": pa.array((row["block"].as_py() << 22) + np.arange(len(n))), "doc_id": row["doc_ids"].values, "held_out": row["held_out"].values,
+                "n_tokens": pa.array(n), "n_head": pa.array(total(ranks < len(known.counts)).astype(np.int64)),
                 "base": pa.array(total(inside) - n * math.log10(known.n_tokens + known.n_words + 1)),
-                "model": pa.array(forward(model, classes, offsets) + total(np.where(classes == CLASSES, inside - math.log10(rarer), 0))),
+                "model": pa.array(forward(model._replace(emits=emits), ranks, offsets)),
+                "rare": pa.ListArray.from_arrays(pa.array(lists), pa.array(words)),
             })
 
     return run
@@ -277,16 +366,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     counts = word_counts(docs.where("not held_out"))
     known = vocabulary(counts)
-    ranked = land(docs.mapInArrow(_rank_words(spark.sparkContext.broadcast(known)),
-                                  "row long, doc_id long, held_out boolean, ranks array<int>, rare array<long>"),
+    blocks = land(docs.mapInArrow(_rank_words(spark.sparkContext.broadcast(known)), "block long, doc_ids array<long>, "
+                                  "held_out array<boolean>, offsets array<long>, ranks array<int>, words array<long>"),
                   scratch_path(spark, "word-ranks"))
-    model = train(ranked.where("not held_out"), known)
-    scored = ranked.select("row", "doc_id", "held_out", "ranks").mapInArrow(
+    model, sent = train(blocks, known)
+    scored = land(_with_weights(blocks, sent).mapInArrow(
         _score(spark.sparkContext.broadcast((known, model))),
-        "row long, doc_id long, held_out boolean, n_tokens long, n_head long, base double, model double")
-    rare = (ranked.select("row", F.explode("rare").alias("word")).join(counts, "word")
+        "row long, doc_id long, held_out boolean, n_tokens long, n_head long, base double, model double, rare array<long>"),
+        scratch_path(spark, "text-scores"))
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
-    more = F.coalesce("logs", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_head") + F.coalesce("n", F.lit(0))).alias("n_known"),
-        F.lit(known.n_tokens).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("model") + more).alias("score"))
+        F.lit(known.n_tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("logs", F.lit(0.0))).alias("base_score"),
+        F.col("model").alias("score"))

@@ -15,10 +15,9 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
 
 
-@pytest.mark.parametrize("head,classes", [(1 << 20, 1 << 15), (300, 50)])
-def test_frequencies_equal_brute_force_and_the_model_beats_them(spark, data_root, monkeypatch, head, classes):
+@pytest.mark.parametrize("head", [1 << 15, 300, 50])
+def test_frequencies_equal_brute_force_and_the_model_beats_them(spark, data_root, monkeypatch, head):
     monkeypatch.setattr(hm, "HEAD", head)
-    monkeypatch.setattr(hm, "CLASSES", classes)
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
     docs = docs.select("doc_id", "text", (F.col("doc_id") % 5 == 0).alias("held_out"), F.lit(1).alias("row"))
     rows = docs.collect()
@@ -51,11 +50,21 @@ def test_every_text_counts_in_the_first_guess(spark, monkeypatch):
     monkeypatch.setattr(hm, "train", lambda ranked, known, train=hm.train: started.append((train(ranked, known), known)) or started[0][0])
     docs = [(i, f"own{i} common{i % 7}", False) for i in range(500)]
     hm.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean"))
-    model, known = started[0]
+    (model, _), known = started[0]
     rows = (model.emits / model.emits[-1])[: len(known.counts)][known.counts == 1]
     assert len(rows) == 500 and (rows.max(1) > 2 * rows.min(1)).all()
 
 
+def test_states_tell_rare_words_apart(spark, monkeypatch):
+    monkeypatch.setattr(hm, "HEAD", 3)
+    rng = np.random.default_rng(3)
+    text = lambda side: " ".join(f"{side}{'' if rng.random() < 0.2 else rng.integers(60)}" for _ in range(50))
+    docs = [(i, text("ab"[i % 2]), i % 5 == 0) for i in range(600)]
+    rows = hm.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean")).where("held_out").collect()
+    # Knowing which half of the words a text draws from doubles the probability of each.
+    assert np.mean([(r["score"] - r["base_score"]) / r["n_tokens"] for r in rows]) > 0.8 * math.log10(2)
+
+
 def test_empty_and_tiny_tables(spark):
     kind = "doc_id long, text string, held_out boolean"
     assert hm.score_texts(spark.createDataFrame([], kind)).count() == 0
