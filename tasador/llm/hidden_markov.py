@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import sys
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words whose emission probabilities are known in every task; those of all others are sent where they are needed.
 HEAD = 1 << 15
-STATES, ROUNDS = 8, 4
+STATES = 8
+#: Baum-Welch ends when a pass raises the log-likelihood by less than this share of it.
+TOLERANCE = 1e-3
 #: In training, long texts are taken in stretches of so many words.
 STRETCH, AT_ONCE = 128, 4096
 #: Occurrences of the overall word frequencies that are added to each state's own.
@@ -190,14 +193,14 @@ def _expect(shared, parts: int):
 
     Those of rarer words go by hash, with the block that waits for the new
     weights. Those of frequent words, transitions and starts are summed up in
-    the task and cut into as many pieces.
+    the task, with the log-likelihood, and cut into as many pieces.
     """
 
     def run(batches):
         model = shared.value
         moves, start = model.moves.astype(np.float32), model.start.astype(np.float32)
         head = np.zeros((HEAD, STATES))
-        moved, began = np.zeros((STATES, STATES)), np.zeros(STATES)
+        moved, began, likelihood = np.zeros((STATES, STATES)), np.zeros(STATES), np.zeros(STATES)
         for row, classes, offsets, weights in _blocks(batches):
             words = row["words"].values.to_numpy().view(np.uint64)
             rows = _emissions(model, weights, len(words))
@@ -220,6 +223,7 @@ def _expect(shared, parts: int):
                     state = (state if t == 0 else state @ moves) * emits[seq[t]]
                     scale[t] = state.sum(1)
                     state = ahead[t] = state / scale[t][:, None]
+                likelihood[0] += np.log(scale[seq != pad], dtype=np.float64).sum()
                 back = np.ones((seq.shape[1], STATES), np.float32)
                 for t in range(STRETCH - 1, 0, -1):
                     after = back * emits[seq[t]] / scale[t][:, None]
@@ -236,7 +240,7 @@ def _expect(shared, parts: int):
             for part in np.flatnonzero(np.diff(cuts)):
                 a, b = cuts[part], cuts[part + 1]
                 yield _sent(part, row["block"].as_py(), words[a:b], rare[a:b], np.zeros(0))
-        cells = np.concatenate([head, moved * model.moves, began[None]])
+        cells = np.concatenate([head, moved * model.moves, began[None], likelihood[None]])
         for part, piece in enumerate(np.array_split(cells, parts)):
             yield _sent(part, -1, np.zeros(0, np.uint64), np.zeros(0, np.float32), piece)
 
@@ -282,6 +286,18 @@ def _with_weights(blocks: DataFrame, sent: DataFrame | None) -> DataFrame:
     return blocks.join(sent, "block", "left")
 
 
+def first_guess(blocks: DataFrame, overall: np.ndarray) -> Model:
+    """States that start from groups of similar texts."""
+    sums = blocks.mapInArrow(_begin(overall), "cell long, " + ", ".join(f"s{k} double" for k in range(STATES)))
+    sums = sums.groupBy("cell").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toArrow().sort_by("cell")
+    seen = np.stack([sums[f"s{k}"].to_numpy() for k in range(STATES)], 1) if len(sums) else np.zeros((HEAD + 1, STATES))
+    emits = seen + PRIOR * overall[:, None]
+    moves = np.full((STATES, STATES), 0.02 / (STATES - 1))
+    np.fill_diagonal(moves, 0.98)
+    norm = emits.sum(0)
+    return Model(np.full(STATES, 1 / STATES), moves, emits / norm, norm)
+
+
 def train(blocks: DataFrame, known: Vocabulary) -> tuple[Model, DataFrame | None]:
     """Baum-Welch over every text of ``blocks`` that is not held out: the model, and the weights of each block's rarer words."""
     spark = blocks.sparkSession
@@ -290,27 +306,25 @@ def train(blocks: DataFrame, known: Vocabulary) -> tuple[Model, DataFrame | None
     overall[: len(known.counts)] = known.counts
     overall[-1] = known.n_tokens - known.counts.sum() + 1
     overall /= overall.sum()
-    sums = blocks.mapInArrow(_begin(overall), "cell long, " + ", ".join(f"s{k} double" for k in range(STATES)))
-    sums = sums.groupBy("cell").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)]).toArrow().sort_by("cell")
-    seen = np.stack([sums[f"s{k}"].to_numpy() for k in range(STATES)], 1) if len(sums) else np.zeros((HEAD + 1, STATES))
-    emits = seen + PRIOR * overall[:, None]
-    moves = np.full((STATES, STATES), 0.02 / (STATES - 1))
-    np.fill_diagonal(moves, 0.98)
-    norm = emits.sum(0)
-    model, sent = Model(np.full(STATES, 1 / STATES), moves, emits / norm, norm), None
+    model, sent = first_guess(blocks, overall), None
     parts = 8 + int(known.n_tokens - known.counts.sum()) // GROUP
-    for _ in range(ROUNDS):
+    before = 0.0
+    for done in count():
         shares = model.norm / model.norm.sum()
         counts = _with_weights(blocks, sent).mapInArrow(_expect(spark.sparkContext.broadcast(model), parts), _SENT)
         sent = land(counts.groupBy("part").applyInArrow(_combine(shares, n_tokens), _SENT), scratch_path(spark, "word-weights"))
         pieces = [np.array(r["cells"]).reshape(-1, STATES) for r in sent.where("block < 0").orderBy("part").select("cells").collect()]
         if not pieces:
             break
-        head, moves, start = np.split(np.concatenate([x[:-1] for x in pieces]), [HEAD, HEAD + STATES])
+        head, moves, (start, (likelihood, *_)) = np.split(np.concatenate([x[:-1] for x in pieces]), [HEAD, HEAD + STATES])
         emits = np.concatenate([_weights(head, shares, n_tokens), (shares + PRIOR / n_tokens)[None]])
         norm = emits.sum(0) + sum(x[-1] for x in pieces)
-        moves, start = moves + 1 / STATES, start[0] + 1
+        moves, start = moves + 1 / STATES, start + 1
         model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / norm, norm)
+        # The first pass leaves rarer words out, so its likelihood compares with no other.
+        if done > 1 and not likelihood - before > TOLERANCE * abs(before):
+            break
+        before = likelihood
     return model, sent
 
 

@@ -45,13 +45,12 @@ def test_forward_recursion_sums_over_all_paths():
 
 
 def test_every_text_counts_in_the_first_guess(spark, monkeypatch):
-    monkeypatch.setattr(hm, "ROUNDS", 0)
     started = []
-    monkeypatch.setattr(hm, "train", lambda ranked, known, train=hm.train: started.append((train(ranked, known), known)) or started[0][0])
+    monkeypatch.setattr(hm, "first_guess", lambda blocks, overall, guess=hm.first_guess: started.append((guess(blocks, overall), overall)) or started[0][0])
     docs = [(i, f"own{i} common{i % 7}", False) for i in range(500)]
     hm.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean"))
-    (model, _), known = started[0]
-    rows = (model.emits / model.emits[-1])[: len(known.counts)][known.counts == 1]
+    model, overall = started[0]
+    rows = (model.emits / model.emits[-1])[:-1][overall[:-1] == overall[-1]]
     assert len(rows) == 500 and (rows.max(1) > 2 * rows.min(1)).all()
 
 
@@ -65,6 +64,20 @@ def test_states_tell_rare_words_apart(spark, monkeypatch):
     assert np.mean([(r["score"] - r["base_score"]) / r["n_tokens"] for r in rows]) > 0.8 * math.log10(2)
 
 
+def test_training_goes_on_while_the_likelihood_rises(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(hm, "scratch_path", lambda spark, name, path=hm.scratch_path: tables.append(name) or path(spark, name))
+    rng = np.random.default_rng(4)
+    docs = [(i, " ".join(f"{'abc'[i % 3]}{rng.integers(40)}" for _ in range(30)), False) for i in range(200)]
+    passes = []
+    for tolerance in (10.0, 1e-6):
+        monkeypatch.setattr(hm, "TOLERANCE", tolerance)
+        tables.clear()
+        hm.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean"))
+        passes.append(tables.count("word-weights"))
+    assert passes[0] == 3 and passes[1] > 4
+
+
 def test_empty_and_tiny_tables(spark):
     kind = "doc_id long, text string, held_out boolean"
     assert hm.score_texts(spark.createDataFrame([], kind)).count() == 0
