@@ -1,12 +1,11 @@
 """Search for benchmark items inside documents.
 
 An item leaks into a document that holds at least ``percent`` of its distinct
-five-word shingles. Items are partitioned by size. Each item is represented by
-its smallest shingle hashes (a bottom-k MinHash sketch), one more than the
-item may lack, so a document that holds the item shares at least one of them.
-The sketches of a partition have an upper bound, above which no document
-shingle needs to be looked up. Candidates are verified on the shingles
-themselves.
+five-word shingles. Each item is represented by its smallest shingle hashes (a
+bottom-k MinHash sketch), one more than the item may lack, so a document that
+holds the item shares at least one of them. One upper bound serves items of all
+sizes: no document shingle above the highest sketch hash needs to be looked up.
+Candidates are verified on the shingles themselves.
 """
 
 from __future__ import annotations
