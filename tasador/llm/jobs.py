@@ -12,6 +12,7 @@ from tasador.llm.decontamination import find_leaks
 from tasador.llm.hidden_markov import score_texts
 from tasador.llm.language_id import identify_language, train
 from tasador.llm.packing import pack_documents
+from tasador.llm.piece_encoding import decode_ids, encode_texts
 from tasador.llm.quality_rules import evaluate_rules, passes
 from tasador.llm.repeated_passages import remove_repeated_passages
 from tasador.llm.secret_scan import KINDS, find_secrets, listed
@@ -75,6 +76,15 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_index(spark, path)
 
 
+def encoded_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, end id included, and of the text they decode to."""
+    model = _tokenizer("piece_bpe_32k.model")
+    coded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), model), model)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return pack_documents(read_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=2)
