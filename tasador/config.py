@@ -66,6 +66,8 @@ OTHER = "Otras"
 # (?U) makes \d and \s Unicode-aware, so a no-break space separates.
 PHONE_PATTERN = r"(?U)(?<!\d)3\d{2}[\s.\-]?\d{3}[\s.\-]?\d{4}(?!\d)"
 AREA_PATTERN = r"(?iU)\d{2,4}\s*(?:m2|m²|mts2|metros cuadrados)"
+# The number of an area mention; digits that continue a longer number, such as 1.200 or 85,50, are none.
+AREA_NUMBER_PATTERN = r"(?iU)(?<!\d)(?<!\d[.,])(\d{2,4})\s*(?:m2|m²|mts2|metros cuadrados)"
 
 # Text of a valid calendar date.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -118,8 +118,8 @@ def nullify_incoherent(df: DataFrame) -> DataFrame:
 
 
 def with_area(df: DataFrame) -> DataFrame:
-    """area is the total surface, or the covered one where the total is missing."""
-    return df.withColumn("area", F.coalesce(F.col("surface_total"), F.col("surface_covered")))
+    """area is the total surface, else the covered one, else ``text_area`` if ``df`` has that column."""
+    return df.withColumn("area", F.coalesce(*[c for c in ("surface_total", "surface_covered", "text_area") if c in df.columns]))
 
 
 def price_area_rule() -> tuple[int, Column]:
@@ -161,7 +161,7 @@ def prepare_rows(raw: DataFrame) -> DataFrame:
     return with_area(nullify_incoherent(listing_lifetime(drop_unused(raw))))
 
 
-def survivor_prefilter() -> Column:
+def survivor_prefilter(needs_surface: bool = True) -> Column:
     """Necessary conditions of rules 1 to 10 on the raw columns, in a form Parquet can use.
 
     Plain comparisons on stored columns are pushed to the scan (row-group
@@ -169,6 +169,7 @@ def survivor_prefilter() -> Column:
     every range test, so the filter can run before NaN becomes null. It only
     narrows the input; the exact rules still run afterwards.
     """
+    sized = F.col("surface_total").isNotNull() | F.col("surface_covered").isNotNull()
     return (
         (F.col("operation_type") == config.SALE)
         & F.col("property_type").isin(config.HOME_TYPES)
@@ -177,7 +178,7 @@ def survivor_prefilter() -> Column:
         & F.col("price").between(*config.PRICE_RANGE)
         & F.col("bedrooms").between(*config.ROOM_RANGE)
         & F.col("bathrooms").between(*config.ROOM_RANGE)
-        & (F.col("surface_total").isNotNull() | F.col("surface_covered").isNotNull())
+        & (sized if needs_surface else F.lit(True))
     )
 
 
@@ -277,7 +278,8 @@ def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_cl
     """Run the thirteen rules, counting the rows left after each step.
 
     ``raw`` may hold NaN in its numeric columns (they are read as missing);
-    passing the stored values lets the survivor prefilter reach the scan.
+    passing the stored values lets the survivor prefilter reach the scan. A
+    column ``text_area`` in it stands in where both surfaces are missing.
 
     ``materialize`` cuts lineage for the deduplicated table (which feeds the
     quantiles, the trim and the counts); pass ``tasador.session.cut_lineage``
@@ -295,7 +297,7 @@ def run_cleaning(raw: DataFrame, materialize, approximate: bool = False, land_cl
         left -= fails.get(step, 0)
         rows_left[step] = left
 
-    narrowed = nans_to_nulls(raw.where(survivor_prefilter()), numeric)
+    narrowed = nans_to_nulls(raw.where(survivor_prefilter(needs_surface="text_area" not in raw.columns)), numeric)
     survivors = prepare_rows(narrowed).where(first_failed_step().isNull())
     by_id = keep_first(survivors, ["id"], order=order, count_as="_n_in")
     by_key = keep_first(by_id, config.REPOST_KEY, order=order, count_as="_n_ids", carry_sums=["_n_in"])

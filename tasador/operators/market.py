@@ -60,6 +60,19 @@ def price_by_city(clean: DataFrame, min_n: int = config.CITY_MIN_LISTINGS, top:
     return _ranked(stats, [F.desc("m2_price"), F.asc("city")], top)
 
 
+def price_by_city_and_type(clean: DataFrame, min_n: int = config.CITY_MIN_LISTINGS) -> DataFrame:
+    """Median price per m2 (millions) per known city and property type, ranked within the type, with the city's overall rank."""
+    rows = clean.where(F.col("city") != config.UNKNOWN)
+    stats = grouped_stats(
+        rows, ["city", "property_type"], [F.count(F.lit(1)).cast("bigint").alias("listings")], {"_m2": "price_per_m2"},
+    ).where(F.col("listings") >= min_n).withColumn("m2_price", F.col("_m2") / F.lit(1_000_000.0))
+    place = F.row_number().over(Window.partitionBy("property_type").orderBy(F.desc("m2_price"), F.asc("city"))).cast("int")
+    # A city with enough listings of one type has enough of both.
+    cities = price_by_city(clean, min_n, top=None).select("city", F.col("rank").alias("city_rank"))
+    return stats.withColumn("type_rank", place).join(cities, "city").select(
+        "city", "property_type", "listings", "m2_price", "type_rank", "city_rank")
+
+
 def price_by_zone(clean: DataFrame, city: str = config.CAPITAL, min_n: int = config.ZONE_MIN_LISTINGS,
                   approximate: bool = False) -> DataFrame:
     """Zones of one city ranked from cheapest to dearest median price per m2 (millions)."""
@@ -147,6 +160,32 @@ def time_on_market(clean: DataFrame, by: str = "city", min_n: int = config.CITY_
     return _ranked(stats, [F.desc("median_days"), F.asc(by)])
 
 
+def time_on_market_with_live(clean: DataFrame, min_n: int = config.CITY_MIN_LISTINGS, slow: int = config.SLOW_DAYS) -> DataFrame:
+    """Per known city: the median days on the portal and the share expected to stay longer than ``slow`` days.
+
+    Listings still live have lasted from their start to the latest start of
+    all, and count among those on offer up to then, but not as closed (the
+    Kaplan-Meier estimate). Of each city only its distinct lengths of stay,
+    with their counts, are put in order.
+    """
+    # One row, computed before cities are left out.
+    latest = clean.agg(F.max("start_date").alias("latest"))
+    lasted = F.when(F.col("is_active"), F.datediff("latest", "start_date")).otherwise(F.when(F.col("days_listed") >= 0, F.col("days_listed")))
+    stays = clean.crossJoin(F.broadcast(latest)).where(F.col("city") != config.UNKNOWN).select("city", "is_active", lasted.alias("days"))
+    lengths = stays.where(F.col("days").isNotNull()).groupBy("city", "days").agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if(F.col("is_active")).alias("live"))
+    ended = F.col("stays") - F.col("live")
+    upwards = Window.partitionBy("city").orderBy("days")
+    staying = F.sum("stays").over(upwards.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    steps = lengths.withColumn("ended", ended).withColumn("kept", 1 - ended / staying)
+    steps = steps.withColumn("share", F.product("kept").over(upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    half = (F.col("ended") > 0) & (F.col("share") <= 0.5 + 1e-9)
+    return steps.groupBy("city").agg(
+        F.sum("stays").alias("stays"), F.sum("live").alias("live"), F.min(F.when(half, F.col("days"))).cast("int").alias("median_days"),
+        (100 * F.coalesce(F.product(F.when(F.col("days") <= slow, F.col("kept"))), F.lit(1.0))).alias("slow_pct"),
+    ).where(F.col("stays") >= min_n)
+
+
 def active_share(clean: DataFrame) -> DataFrame:
     """Clean listings and the share still live (1 decimal, half to even)."""
     return clean.agg(
@@ -205,3 +244,17 @@ FROM clean""")
 READ_SUPPORT_SQL = """
 SELECT support_id, CASE WHEN isnan(area) THEN NULL ELSE area END AS area,
        CASE WHEN isnan(price) THEN NULL ELSE price END AS price FROM support"""
+
+PRICE_BY_CITY_AND_TYPE_SQL = _on_clean("""
+, known AS (SELECT * FROM clean WHERE city <> 'Sin dato'),
+cities AS (
+  SELECT city, CAST(row_number() OVER (ORDER BY median(price_per_m2) / 1000000.0 DESC, city) AS INTEGER) AS city_rank
+  FROM known GROUP BY city HAVING count(*) >= 100
+),
+types AS (
+  SELECT city, property_type, count(*) AS listings, median(price_per_m2) / 1000000.0 AS m2_price
+  FROM known GROUP BY city, property_type HAVING count(*) >= 100
+)
+SELECT city, property_type, listings, m2_price,
+       CAST(row_number() OVER (PARTITION BY property_type ORDER BY m2_price DESC, city) AS INTEGER) AS type_rank, city_rank
+FROM types JOIN cities USING (city)""")

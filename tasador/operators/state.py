@@ -10,7 +10,7 @@ the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador import config
@@ -64,6 +64,30 @@ def merge_listing_state(listings: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(listings: DataFrame, records: DataFrame) -> DataFrame:
+    """Every change of a listing's asking price from one version to the next, numbered per id.
+
+    Versions without a price are passed over. A new currency or price period
+    is no price change, nor is a version that repeats the price before it. An
+    id's versions pass through one task in order, as a stream of few columns.
+    """
+    versions = _versions(listings, records).select("id", "version", "price", "currency", "price_period")
+    by_version = Window.partitionBy("id").orderBy("version")
+    terms = F.struct("price", "currency", "price_period")
+    changed = (
+        versions.where(F.col("price").isNotNull() & ~F.isnan("price")).withColumn("old", F.lag(terms).over(by_version))
+        .where((F.col("old.price") != F.col("price")) & F.col("old.currency").eqNullSafe(F.col("currency"))
+               & F.col("old.price_period").eqNullSafe(F.col("price_period")))
+    )
+    difference = F.lit(100.0) * (F.col("price") - F.col("old.price"))
+    return changed.select(
+        "id", F.row_number().over(by_version).cast("bigint").alias("change_no"),
+        F.col("old.price").alias("old_price"), F.col("price").alias("new_price"),
+        F.try_divide(difference, F.col("old.price")).alias("change_pct"),
+        F.when(F.col("version.src") == 0, "export").otherwise("drop").alias("source"), F.col("version.arrived_at").alias("known_at"),
+    )
+
+
 def clean_current_state(state: DataFrame, materialize, land_clean=None) -> CleaningRun:
     """The thirteen cleaning rules over the current state, ordered by each id's first version."""
     return run_cleaning(

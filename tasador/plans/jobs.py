@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tasador.functions.order_stats import interpolated_quantiles
 from tasador.operators import audit as audit_ops
 from tasador.operators import cleaning as C
-from tasador.operators import market, modeling, quality, segmentation, valuation
+from tasador.operators import market, modeling, quality, segmentation, supply, text_areas as areas, valuation
 from tasador.plans.analysis_runs import fold_estimates, segment_run, silhouette_by_k
 from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
@@ -111,6 +111,24 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(spark, data_dir)
 
 
+def text_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.text_areas(read_listings(spark, data_dir))
+
+
+def text_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.text_area_check(read_listings(spark, data_dir))
+
+
+def clean_with_text_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table with areas recovered from the texts, saved with the check of those areas and no free text."""
+    def build() -> DataFrame:
+        raw = areas.with_text_area(read_listings(spark, data_dir, nan_as_null=False))
+        return areas.with_area_source(C.run_cleaning(raw, cut_lineage).clean)
+
+    saved_table(spark, data_dir, "text_area_check", lambda: text_area_check(spark, data_dir))
+    return saved_table(spark, data_dir, "clean_with_text_areas", build)
+
+
 # ---------------------------------------------------------------- audit
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +153,10 @@ def price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_by_city(clean_table(spark, data_dir))
 
 
+def price_by_city_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.price_by_city_and_type(clean_table(spark, data_dir))
+
+
 def approx_price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_by_city(clean_table(spark, data_dir), approximate=True)
 
@@ -175,6 +197,18 @@ def time_on_market_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.time_on_market(clean_table(spark, data_dir))
 
 
+def time_on_market_with_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.time_on_market_with_live(clean_table(spark, data_dir))
+
+
+def listings_published_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.listings_published_by_month(read_listings(spark, data_dir))
+
+
+def property_time_offered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.property_time_offered(_stage(spark, data_dir, 11))
+
+
 def approx_time_on_market_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.time_on_market(clean_table(spark, data_dir), approximate=True)
 
@@ -464,6 +498,11 @@ def upsert_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_state(spark, data_dir).select(*state.STATE_COLUMNS, "source", "versions")
 
 
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of an asking price across the export and the delivered files."""
+    return state.price_changes(read_listings(spark, data_dir), read_listing_csv(spark, data_dir))
+
+
 def clean_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table rebuilt from the current state of every listing, saved with a new audit."""
     run = once(("current", folder_state(spark, data_dir)), lambda: state.clean_current_state(

@@ -2,6 +2,7 @@ import pytest
 
 from tasador.operators import market as M
 from tasador.operators import quality as Q
+from tasador.operators import supply
 from tasador.plans import jobs
 from tests.helpers import assert_same, duck_rows
 
@@ -12,6 +13,9 @@ CASES = [
     ("support_correlation", M.SUPPORT_CORRELATION_SQL, None),
     ("read_support_table", M.READ_SUPPORT_SQL, ["support_id"]),
     ("time_on_market_by_city", M.TIME_ON_MARKET_BY_CITY_SQL, ["city"]),
+    ("price_by_city_and_type", M.PRICE_BY_CITY_AND_TYPE_SQL, ["city", "property_type"]),
+    ("listings_published_by_month", supply.LISTINGS_PUBLISHED_BY_MONTH_SQL, ["month", "city"]),
+    ("property_time_offered", supply.PROPERTY_TIME_OFFERED_SQL, ["row_id"]),
     ("active_share", M.ACTIVE_SHARE_SQL, None),
     ("dataset_overview", Q.DATASET_OVERVIEW_SQL, None),
     ("listing_preview", Q.LISTING_PREVIEW_SQL, ["row_id"]),
