@@ -21,8 +21,8 @@ from fractions import Fraction
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,12 +205,26 @@ def fit_boosted(train: DataFrame, with_city: bool = False, label: str = config.L
     finally:
         data.unpersist()
 
+    return _boosted_model(prep, model)
+
+
+def _boosted_model(prep: PipelineModel, model: GBTRegressionModel) -> FittedModel:
     def predict(df: DataFrame) -> DataFrame:
         scored = model.transform(prep.transform(df))
         return scored.withColumn("prediction", F.expm1(F.col("_log_pred"))).drop("_features", "_log_pred", "_city_idx")
 
-    return FittedModel("boosted_city" if with_city else "boosted", predict,
-                       {"trees": model.getNumTrees, "prep": prep, "model": model})
+    cities = [label for stage in prep.stages if isinstance(stage, StringIndexerModel) for label in stage.labels]
+    return FittedModel("boosted_city" if cities else "boosted", predict,
+                       {"trees": model.getNumTrees, "prep": prep, "model": model, "cities": cities})
+
+
+def save_boosted(model: FittedModel, path: str) -> None:
+    """Write a boosted model to a new folder, for later sessions."""
+    PipelineModel(stages=[model.details["prep"], model.details["model"]]).save(path)
+
+
+def load_boosted(path: str) -> FittedModel:
+    return _boosted_model(*PipelineModel.load(path).stages)
 
 
 # ---------------------------------------------------------------- metrics

@@ -162,12 +162,13 @@ def violation_rules() -> list[tuple[str, Column]]:
     ]
 
 
+def violation_counters() -> list[Column]:
+    """The row count and the number of rows breaking each rule (one aggregate per rule)."""
+    return [F.count(F.lit(1)).alias("_rows"), *[F.count_if(cond).alias(name) for name, cond in violation_rules()]]
+
+
 def violation_counts(df: DataFrame) -> DataFrame:
-    """One row: the row count and the number of rows breaking each rule (column per rule)."""
-    return df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(cond).alias(name) for name, cond in violation_rules()],
-    )
+    return df.agg(*violation_counters())
 
 
 def violations_as_rows(counts: DataFrame) -> DataFrame:

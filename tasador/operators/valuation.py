@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tasador import config
 from tasador.functions.columns import pct, seeded_key
 from tasador.functions.order_stats import bucket_by_cuts, fold_cut_ranks, rank_cuts
+from tasador.operators.cleaning import derive_features, first_failed_step, prepare_rows, unit_prices
 from tasador.operators.market import closed_listings, grouped_stats
+from tasador.operators.modeling import FittedModel
 
 
 def assign_folds(df: DataFrame, folds: int = config.FOLDS, shuffled: bool = False, seed: int = config.SEED,
@@ -63,6 +65,23 @@ def price_status(df: DataFrame, threshold: float = config.GAP_THRESHOLD) -> Data
     return df.withColumn("gap_pct", gap).withColumn("price_status", status)
 
 
+def value_new_listings(records: DataFrame, listings: DataFrame, model: FittedModel) -> DataFrame:
+    """Estimate and price status of delivered records whose id is not among the ``listings``.
+
+    Only records that pass the row-wise cleaning rules are valued. ``model``
+    knows its cities by name and takes all others as one.
+    """
+    ids = records.where(F.col("id").isNotNull()).select("id").distinct()
+    # The few delivered ids go to the many listings, not the other way round.
+    known = listings.select("id").join(ids, "id", "left_semi").distinct()
+    new = records.where(F.col("id").isNotNull()).join(known, "id", "left_anti")
+    kept = derive_features(unit_prices(prepare_rows(new).where(first_failed_step().isNull())))
+    city = F.when(F.col("city").isin(model.details["cities"]), F.col("city")).otherwise(config.OTHER)
+    valued = model.predict(kept.withColumn(config.CITY_FEATURE, city)).withColumnRenamed("prediction", "estimate")
+    return price_status(valued).select(
+        "file_name", "record", "id", config.CITY_FEATURE, "area", "price_m", "estimate", "gap_pct", "price_status")
+
+
 def status_counts(alerts: DataFrame) -> DataFrame:
     """Listings and share per price status; all three statuses always appear."""
     spark = alerts.sparkSession

@@ -21,7 +21,7 @@ from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
 from tasador.plans.memo import folder_state, once
 from tasador.plans.model_run import MODEL_NAMES, model_run
-from tasador.plans.saved import saved_table, stream_folder
+from tasador.plans.saved import mark_complete, saved_path, saved_table, stream_folder
 from tasador.operators import state
 from tasador.session import cut_lineage, land, scratch_path
 from tasador.sources import drops
@@ -472,7 +472,7 @@ def streaming_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations over all delivered records; counting resumes where the last call stopped."""
     out_dir = stream_folder(spark, data_dir, "listing_drops", "rule_violation_stream")
     source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
-    counts = streams.run_counters(streams.rule_violation_stream(source), "counts", f"{out_dir}/_checkpoint", out_dir)
+    counts = streams.run_counters(source, quality.violation_counters(), out_dir)
     return quality.violations_as_rows(counts)
 
 
@@ -480,10 +480,31 @@ def streaming_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column over all delivered records; counting resumes where the last call stopped."""
     out_dir = stream_folder(spark, data_dir, "listing_drops", "null_count_stream")
     source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
-    counts = streams.run_counters(streams.null_count_stream(source), "counts", f"{out_dir}/_checkpoint", out_dir)
+    counts = streams.run_counters(source, streams.null_counters(), out_dir)
     return streams.null_counts_as_rows(counts)
 
 
+def price_model(spark: SparkSession, data_dir: str) -> modeling.FittedModel:
+    """The boosted price model with cities, fitted on the whole clean table and saved for later sessions."""
+    def fit(path: str) -> None:
+        features = modeling.model_features(clean_table(spark, data_dir))
+        modeling.save_boosted(modeling.fit_boosted(features, with_city=True), path)
+        mark_complete(spark, path)
+
+    return modeling.load_boosted(saved_path(spark, data_dir, "price_model", fit))
+
+
+def value_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value the new listings of the files delivered since the last call with the saved model; returns all valued so far."""
+    model = price_model(spark, data_dir)
+    out_dir = stream_folder(spark, data_dir, "listing_drops", "new_listing_values")
+    source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
+    value = lambda records: valuation.value_new_listings(records, read_listings(records.sparkSession, data_dir), model)
+    query, sink = streams.ingest_drops(source, out_dir, f"{out_dir}/_checkpoint", derived={"valued": value})
+    query.awaitTermination()
+    return sink.derived_table(spark, "valued")
+
+
 def _current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current listing table: saved, and merged anew when listings or deliveries changed."""
     def merge() -> DataFrame:

@@ -19,7 +19,7 @@ from tasador.session import land, work_dir
 from tasador.sources.tables import table_path
 
 #: Raise this when a change of the code alters what saved tables hold.
-CONTENT = 1
+CONTENT = 2
 
 
 def _digest(*values) -> str:
@@ -54,8 +54,8 @@ def newest_version(spark: SparkSession, folder: str) -> str | None:
     return max((f.getPath().getParent().toString() for f in fs.globStatus(done)), default=None)
 
 
-def saved_table(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The saved table for the present input files; built and written only if they changed since its newest version."""
+def saved_path(spark: SparkSession, data_dir: str, name: str, write: Callable[[str], None]) -> str:
+    """Path of what is saved for the present input files; ``write`` fills a new one only if they changed since the newest version."""
     inputs = folder_state(spark, data_dir)
 
     def path() -> str:
@@ -63,7 +63,18 @@ def saved_table(spark: SparkSession, data_dir: str, name: str, build: Callable[[
         newest = newest_version(spark, folder)
         if newest is None or not newest.endswith(state):
             newest = f"{folder}/{time.time_ns()}-{state}"
-            land(build(), newest)
+            write(newest)
         return newest
 
-    return spark.read.parquet(once(("saved", name, inputs), path))
+    return once(("saved", name, inputs), path)
+
+
+def saved_table(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The saved table for the present input files; built and written only if they changed since its newest version."""
+    return spark.read.parquet(saved_path(spark, data_dir, name, lambda path: land(build(), path)))
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a folder that Spark wrote in several steps as completely written."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()

@@ -12,20 +12,24 @@ the registry of ingested names is read only from epochs before N, so a
 micro-batch replayed after a failure rewrites the same rows: no loss, no
 repeats. The checkpoint folder records which files each epoch covers.
 
-Running counters (``rule_violation_stream``, ``null_count_stream``) are
-stateful streaming aggregations over de-duplicated file names; the state store
-is checkpointed, so a restart resumes without double counting.
+An ingest can derive further tables from each epoch's new records, such as
+the valued new listings; they are written in the same way.
+
+Running counters (``FileCounters``) keep one small row per delivered file. A
+file name counts by its earliest delivery, so one that arrived earlier but is
+seen later replaces the other, and totals do not depend on the order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tasador import config
-from tasador.operators import quality
 from tasador.sources import drops as D
 
 DROP_SCHEMA = "drop_id BIGINT, file_name STRING, arrived_at TIMESTAMP, content STRING"
@@ -65,10 +69,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class DropIngest:
-    """Idempotent micro-batch writer of landed records, quarantine and the file registry."""
+    """Idempotent micro-batch writer of landed records, quarantine and the file registry.
+
+    ``derived`` names further tables, each with the function that makes its rows from newly landed records.
+    """
 
-    def __init__(self, out_dir: str):
-        base = out_dir.rstrip("/")
+    def __init__(self, out_dir: str, derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
+        base = self.base = out_dir.rstrip("/")
+        self.derived = derived or {}
         self.landed = f"{base}/landed"
         self.quarantine = f"{base}/quarantine"
         self.registry = f"{base}/registry"
@@ -86,6 +94,8 @@ class DropIngest:
         suffix = f"epoch={epoch_id}"
         good.write.mode("overwrite").parquet(f"{self.landed}/{suffix}")
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/{suffix}")
+        for name, derive in self.derived.items():
+            derive(spark.read.parquet(f"{self.landed}/{suffix}")).write.mode("overwrite").parquet(f"{self.base}/{name}/{suffix}")
         firsts.select("file_name", "arrived_at").write.mode("overwrite").parquet(f"{self.registry}/{suffix}")
         firsts.unpersist()
 
@@ -95,6 +105,10 @@ class DropIngest:
             return spark.createDataFrame([], typed_schema())
         return df.drop("epoch").select(*D.PARSED_COLUMNS)
 
+    def derived_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """All rows derived so far; the first delivery has to be there."""
+        return spark.read.parquet(f"{self.base}/{name}").drop("epoch")
+
     def quarantine_table(self, spark: SparkSession) -> DataFrame:
         df = _read_or_none(spark, self.quarantine)
         if df is None:
@@ -109,51 +123,50 @@ def typed_schema() -> str:
     return ", ".join(cols)
 
 
-def ingest_drops(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, DropIngest]:
+def ingest_drops(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                 derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> tuple[StreamingQuery, DropIngest]:
     """Start the ingest of a delivery stream; with ``available_now`` it stops when caught up."""
-    sink = DropIngest(out_dir)
+    sink = DropIngest(out_dir, derived)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(), sink
 
 
-def _parsed_records(stream: DataFrame) -> DataFrame:
-    """Good typed records of a delivery stream, each file_name once."""
-    unique = stream.select("file_name", F.col("arrived_at").cast("timestamp"), "content").dropDuplicates(["file_name"])
-    classified = D.classify_records(D.split_deliveries(unique))
-    good = classified.where(F.col("reason").isNull() & F.col("fields").isNotNull())
-    return D.typed_records(good)
-
+def null_counters() -> list[Column]:
+    """The number of records and of nulls per listing column."""
+    return [F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in config.RAW_COLUMNS]]
 
-def rule_violation_stream(stream: DataFrame) -> DataFrame:
-    """Running rule-violation counters (one row, one column per rule) over a delivery stream."""
-    return quality.violation_counts(_parsed_records(stream))
 
+class FileCounters:
+    """Micro-batch writer of counters per delivered file, and their totals."""
 
-def null_count_stream(stream: DataFrame) -> DataFrame:
-    """Running null counters per listing column over a delivery stream."""
-    records = _parsed_records(stream)
-    return records.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in config.RAW_COLUMNS],
-    )
+    def __init__(self, out_dir: str, counters: list[Column]):
+        self.path = f"{out_dir.rstrip('/')}/file_counts"
+        self.counters = counters
 
-
-def run_counters(counters: DataFrame, table: str, checkpoint: str, out_dir: str) -> DataFrame:
-    """Write the running counters after each micro-batch until the stream is caught up; return the latest."""
-    path = f"{out_dir.rstrip('/')}/{table}"
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
-
-    query = (
-        counters.writeStream.outputMode("complete").foreachBatch(write)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        place = F.struct("arrived_at", *[c for c in ("drop_id",) if c in batch.columns])
+        files = batch.groupBy("file_name").agg(F.min(place).alias("delivery"))
+        good, _ = D.parse_deliveries(batch)
+        # Files without a good record keep a row, since they can be the earliest of their name.
+        counts = files.join(good.groupBy("file_name").agg(*self.counters), "file_name", "left")
+        counts.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """One row: each counter summed over all file names, 0 before the first delivery."""
+        counts = spark.read.parquet(self.path)
+        names = [c for c in counts.columns if c not in ("file_name", "delivery", "epoch")]
+        earliest = counts.groupBy("file_name").agg(F.min_by(F.struct(*names), F.col("delivery")).alias("first"))
+        return earliest.select("first.*").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+
+
+def run_counters(stream: DataFrame, counters: list[Column], out_dir: str) -> DataFrame:
+    """Count the records of a delivery stream until it is caught up, from where the last run stopped; returns the totals."""
+    sink = FileCounters(out_dir, counters)
+    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    snapshots = counters.sparkSession.read.parquet(path)
-    latest = snapshots.agg(F.max("epoch")).first()[0]
-    return snapshots.where(F.col("epoch") == latest).drop("epoch")
+    return sink.totals(stream.sparkSession)
 
 
 def null_counts_as_rows(counts: DataFrame) -> DataFrame:

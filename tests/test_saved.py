@@ -56,8 +56,7 @@ def test_counters_resume_without_double_counting(spark, data_root, tmp_path):
     half = len(deliveries) // 2
 
     def counts():
-        stream = streams.null_count_stream(streams.drops_from_table(spark, source + "/*"))
-        return streams.run_counters(stream, "counts", out + "/_checkpoint", out).first()["_rows"]
+        return streams.run_counters(streams.drops_from_table(spark, source + "/*"), streams.null_counters(), out).first()["_rows"]
 
     def deliver(rows, name):
         spark.createDataFrame(rows, streams.DROP_SCHEMA).coalesce(1).write.parquet(f"{source}/{name}")
