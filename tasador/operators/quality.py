@@ -17,15 +17,22 @@ from tasador.functions.columns import is_true, listing_text, pct
 from tasador.session import cut_lineage, land, scratch_path
 
 
-def dataset_overview(df: DataFrame, date_col: str = "start_date") -> DataFrame:
-    """Rows, number of raw columns, and first and last publication day compared as text."""
-    raw_cols = [c for c in df.columns if c != "row_id"]
-    return df.agg(
+def _raw_columns(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c != "row_id"]
+
+
+def overview_counters(df: DataFrame, date_col: str = "start_date") -> list[Column]:
+    return [
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.lit(len(raw_cols)).cast("int").alias("columns"),
+        F.lit(len(_raw_columns(df))).cast("int").alias("columns"),
         F.min(date_col).alias("first_start"),
         F.max(date_col).alias("last_start"),
-    )
+    ]
+
+
+def dataset_overview(df: DataFrame, date_col: str = "start_date") -> DataFrame:
+    """Rows, number of raw columns, and first and last publication day compared as text."""
+    return df.agg(*overview_counters(df, date_col))
 
 
 def input_size_mb(spark, path: str) -> float:
@@ -48,12 +55,15 @@ def _missing(df: DataFrame, name: str) -> Column:
     return (c.isNull() | F.isnan(c)) if isinstance(dtype, (DoubleType, FloatType)) else c.isNull()
 
 
-def _null_shares(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column: column_name, data_type and null_pct (2 decimals, half to even)."""
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(_missing(df, c)).alias(c) for c in columns],
-    )
+def missing_counters(df: DataFrame) -> list[Column]:
+    """The row count and the number of missing values per raw column."""
+    return [F.count(F.lit(1)).alias("_rows"), *[F.count_if(_missing(df, c)).alias(c) for c in _raw_columns(df)]]
+
+
+def _null_shares(df: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """One row per raw column: column_name, data_type and null_pct (2 decimals, half to even)."""
+    columns = _raw_columns(df)
+    agg = counts if counts is not None else df.agg(*missing_counters(df))
     types = {f.name: f.dataType.simpleString().lower() for f in df.schema.fields}
     entries = F.array(
         *[
@@ -70,10 +80,12 @@ def _null_shares(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def column_catalog(df: DataFrame, roles: DataFrame) -> DataFrame:
-    """Per raw column: its type, its share of missing values and its declared role."""
-    columns = [c for c in df.columns if c != "row_id"]
-    shares = _null_shares(df, columns)
+def column_catalog(df: DataFrame, roles: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per raw column: its type, its share of missing values and its declared role.
+
+    ``counts`` is the row of ``missing_counters``, if it is known already.
+    """
+    shares = _null_shares(df, counts)
     # The role table has one row per raw column: a fixed, tiny broadcast side.
     role = roles.select(F.col("column_name"), F.col("role"))
     return shares.join(F.broadcast(role), "column_name", "left").select(
@@ -81,10 +93,9 @@ def column_catalog(df: DataFrame, roles: DataFrame) -> DataFrame:
     )
 
 
-def null_profile(df: DataFrame, top: int = 12) -> DataFrame:
+def null_profile(df: DataFrame, top: int = 12, counts: DataFrame | None = None) -> DataFrame:
     """Columns with missing values ranked by share, the worst ``top`` banded high, medium or low."""
-    columns = [c for c in df.columns if c != "row_id"]
-    shares = _null_shares(df, columns).where(F.col("null_pct") > 0)
+    shares = _null_shares(df, counts).where(F.col("null_pct") > 0)
     ranked = shares.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("null_pct"), "column_name")).cast("int")
     )
@@ -203,19 +214,20 @@ def flag_area_mentions(df: DataFrame) -> DataFrame:
     return df.select("row_id", mentions_area().alias("mentions_area"))
 
 
-def area_coverage(df: DataFrame) -> DataFrame:
-    """Among house and apartment sales: how many carry an area, and how many mention one in text."""
-    universe = df.where(
-        is_true((F.col("operation_type") == config.SALE) & F.col("property_type").isin(config.HOME_TYPES))
-    )
+def coverage_counters() -> list[Column]:
+    """House and apartment sales, those with an area, and those that only mention one in text."""
+    home = is_true((F.col("operation_type") == config.SALE) & F.col("property_type").isin(config.HOME_TYPES))
     has_area = F.col("surface_total").isNotNull() | F.col("surface_covered").isNotNull()
-    agg = universe.agg(
-        F.count(F.lit(1)).alias("universe"),
-        F.count_if(has_area).alias("with_area"),
-        F.count_if(~has_area & mentions_area()).alias("recoverable"),
-    )
+    return [
+        F.count_if(home).alias("universe"),
+        F.count_if(home & has_area).alias("with_area"),
+        F.count_if(home & ~has_area & mentions_area()).alias("recoverable"),
+    ]
+
+
+def coverage_report(counts: DataFrame) -> DataFrame:
     without = F.col("universe") - F.col("with_area")
-    return agg.select(
+    return counts.select(
         F.col("universe").cast("bigint"),
         F.col("with_area").cast("bigint"),
         without.cast("bigint").alias("without_area"),
@@ -224,30 +236,52 @@ def area_coverage(df: DataFrame) -> DataFrame:
     )
 
 
-def redundant_columns(df: DataFrame) -> DataFrame:
-    """Evidence for dropping the constant, copied and near-empty columns."""
-    periods = (
-        df.where(F.col("price_period").isNotNull())
-        .select("price_period")
-        .distinct()
-        .agg(F.sort_array(F.collect_list("price_period")).alias("price_period_values"))
-    )
-    stats = df.agg(
+def area_coverage(df: DataFrame) -> DataFrame:
+    """Among house and apartment sales: how many carry an area, and how many mention one in text."""
+    return coverage_report(df.agg(*coverage_counters()))
+
+
+def redundancy_counters() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("ad_type").alias("ad_type_values"),
         F.count_if(is_true(F.col("created_on") == F.col("start_date"))).alias("_same"),
         F.count_if(F.col("l5").isNull()).alias("_l5"),
         F.count_if(F.col("l6").isNull()).alias("_l6"),
-    )
-    return stats.crossJoin(periods).select(
+        # The report lists these values, so they are few.
+        F.sort_array(F.collect_set("price_period")).alias("price_period_values"),
+    ]
+
+
+def redundancy_report(counts: DataFrame) -> DataFrame:
+    return counts.select(
         F.col("ad_type_values").cast("bigint"),
         pct(F.col("_same"), F.col("_rows"), 2).alias("created_on_same_pct"),
         pct(F.col("_l5"), F.col("_rows"), 2).alias("l5_null_pct"),
         pct(F.col("_l6"), F.col("_rows"), 2).alias("l6_null_pct"),
-        F.coalesce(F.col("price_period_values"), F.array().cast("array<string>")).alias("price_period_values"),
+        "price_period_values",
     )
 
 
+def redundant_columns(df: DataFrame) -> DataFrame:
+    """Evidence for dropping the constant, copied and near-empty columns."""
+    return redundancy_report(df.agg(*redundancy_counters()))
+
+
+def text_counters() -> list[Column]:
+    """Listings whose text holds a phone number, and those whose text mentions an area."""
+    return [F.count_if(has_phone()).alias("with_phone"), F.count_if(mentions_area()).alias("mentions_area")]
+
+
+def diagnosis_counts(df: DataFrame) -> DataFrame:
+    """All diagnoses that need no order or comparison of rows, from one pass over the listings: a struct of counters each."""
+    counters = {
+        "overview": overview_counters(df), "missing": missing_counters(df), "rules": violation_counters(),
+        "text": text_counters(), "area": coverage_counters(), "redundant": redundancy_counters(),
+    }
+    return df.agg(*[F.struct(*some).alias(name) for name, some in counters.items()])
+
+
 # Equivalent SQL (DuckDB dialect), used to test the Spark result, over a ``listings`` view (and ``column_roles``).
 def _shares_sql() -> str:
     parts = []

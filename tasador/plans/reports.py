@@ -17,7 +17,7 @@ from tasador.operators import market, quality
 from tasador.plans import jobs
 from tasador.plans.cleaning_run import clean_table
 from tasador.plans.model_run import model_run
-from tasador.session import scratch_path
+from tasador.session import land, scratch_path
 from tasador.sources import sinks
 from tasador.sources.tables import read_column_roles, read_listings, table_path
 
@@ -35,24 +35,25 @@ def _array(df: DataFrame, order: list[str] | None = None) -> DataFrame:
 
 
 def diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten quality diagnoses of the raw listings, as one summary row."""
+    """The ten quality diagnoses of the raw listings, as one summary row.
+
+    One pass over the listings counts for most of them; duplicates and the preview read the values as stored.
+    """
     raw = read_listings(spark, data_dir)
     raw_as_stored = read_listings(spark, data_dir, nan_as_null=False)
-    text_counts = raw.agg(
-        F.count_if(quality.has_phone()).cast("bigint").alias("with_phone"),
-        F.count_if(quality.mentions_area()).cast("bigint").alias("mentions_area"),
-    )
+    counts = land(quality.diagnosis_counts(raw), scratch_path(spark, "diagnosis"))
+    of = lambda name: counts.select(f"{name}.*")
     size = quality.input_size_mb(spark, table_path(data_dir, "listings"))
     return _one_row(
-        overview=quality.dataset_overview(raw).withColumn("input_mb", F.round(F.lit(size), 1)),
+        overview=of("overview").withColumn("input_mb", F.round(F.lit(size), 1)),
         preview=_array(quality.listing_preview(raw_as_stored), ["row_id"]),
-        columns=_array(quality.column_catalog(raw_as_stored, read_column_roles(spark, data_dir)), ["column_name"]),
-        nulls=_array(quality.null_profile(raw_as_stored), ["rank"]),
+        columns=_array(quality.column_catalog(raw, read_column_roles(spark, data_dir), of("missing")), ["column_name"]),
+        nulls=_array(quality.null_profile(raw, counts=of("missing")), ["rank"]),
         duplicates=quality.duplicate_counts(raw_as_stored),
-        rules=_array(quality.rule_violations(raw), ["rule"]),
-        text=text_counts,
-        area=quality.area_coverage(raw),
-        redundant=quality.redundant_columns(raw),
+        rules=_array(quality.violations_as_rows(of("rules")), ["rule"]),
+        text=of("text"),
+        area=quality.coverage_report(of("area")),
+        redundant=quality.redundancy_report(of("redundant")),
     )
 
 
