@@ -4,8 +4,8 @@ Versions of a listing are its export rows (in row_id order) followed by its
 delivered records (in arrival, file and record order). The latest version
 wins as a whole record. The merge is one grouped aggregation keyed by id with
 ``max_by`` over a version-order struct, so partial aggregation absorbs ids
-with many versions before the shuffle; re-running it on the same inputs gives
-the same table.
+with many versions before the shuffle. What it returns can be merged again
+with newer versions.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ CURRENT_CLEAN_COLUMNS = [
 ]
 
 
-def _versions(listings: DataFrame, records: DataFrame) -> DataFrame:
-    """All versions with a sortable ``version`` struct: exports first, then deliveries."""
-    export = listings.where(F.col("id").isNotNull()).select(
+def export_versions(listings: DataFrame) -> DataFrame:
+    """Each exported row with its place in the order of versions."""
+    return listings.where(F.col("id").isNotNull()).select(
         *config.RAW_COLUMNS,
         F.struct(
             F.lit(0).alias("src"), F.col("row_id").alias("row_id"),
@@ -37,7 +37,11 @@ def _versions(listings: DataFrame, records: DataFrame) -> DataFrame:
             F.lit(None).cast("bigint").alias("record"),
         ).alias("version"),
     )
-    delivered = records.where(F.col("id").isNotNull()).select(
+
+
+def delivered_versions(records: DataFrame) -> DataFrame:
+    """Each delivered record with its place in the order of versions, after all exported rows."""
+    return records.where(F.col("id").isNotNull()).select(
         *config.RAW_COLUMNS,
         F.struct(
             F.lit(1).alias("src"), F.lit(None).cast("bigint").alias("row_id"),
@@ -45,23 +49,25 @@ def _versions(listings: DataFrame, records: DataFrame) -> DataFrame:
             F.col("record").cast("bigint").alias("record"),
         ).alias("version"),
     )
-    return export.unionByName(delivered)
 
 
-def merge_listing_state(listings: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per id: its latest version, its source, the number of versions and its first version."""
-    versions = _versions(listings, records)
-    merged = versions.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "id"]), F.col("version")).alias("_last"),
-        F.max(F.col("version")).alias("_last_version"),
-        F.min(F.col("version")).alias("first_version"),
-        F.count(F.lit(1)).cast("bigint").alias("versions"),
-    )
-    return merged.select(
-        "id", "_last.*",
-        F.when(F.col("_last_version.src") == 0, "export").otherwise("drop").alias("source"),
-        "versions", "first_version",
-    )
+def as_states(versions: DataFrame) -> DataFrame:
+    """Each version as the state of a listing that has no other."""
+    return versions.select(
+        *STATE_COLUMNS, F.col("version").alias("last_version"), F.col("version").alias("first_version"), F.lit(1).cast("bigint").alias("versions"))
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """One row per id from any states of it: the latest version's values, first and last version and the number of versions."""
+    return states.groupBy("id").agg(
+        F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "id"]), F.col("last_version")).alias("_last"),
+        F.max("last_version").alias("last_version"), F.min("first_version").alias("first_version"), F.sum("versions").alias("versions"),
+    ).select("id", "_last.*", "last_version", "first_version", "versions")
+
+
+def with_source(states: DataFrame) -> DataFrame:
+    """``states`` with ``source``: whether the latest version was exported or delivered."""
+    return states.withColumn("source", F.when(F.col("last_version.src") == 0, "export").otherwise("drop"))
 
 
 def price_changes(listings: DataFrame, records: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def price_changes(listings: DataFrame, records: DataFrame) -> DataFrame:
     is no price change, nor is a version that repeats the price before it. An
     id's versions pass through one task in order, as a stream of few columns.
     """
-    versions = _versions(listings, records).select("id", "version", "price", "currency", "price_period")
+    versions = export_versions(listings).unionByName(delivered_versions(records)).select("id", "version", "price", "currency", "price_period")
     by_version = Window.partitionBy("id").orderBy("version")
     terms = F.struct("price", "currency", "price_period")
     changed = (

@@ -7,6 +7,7 @@ Jobs that need the clean table share one cleaning run per session and folder
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
 from tasador.plans.memo import folder_state, once
 from tasador.plans.model_run import MODEL_NAMES, model_run
-from tasador.plans.saved import mark_complete, saved_path, saved_table, stream_folder
+from tasador.plans.saved import mark_complete, newest_version, saved_path, saved_table, stream_folder, table_state
 from tasador.operators import state
 from tasador.session import cut_lineage, land, scratch_path
 from tasador.sources import drops
@@ -29,6 +30,10 @@ from tasador.sources.tables import (
     read_cleaning_steps, read_column_roles, read_listings, read_support, read_table, table_path,
 )
 from tasador.streaming import drops as streams
+from tasador.streaming.listing_state import ListingState
+
+#: The listing state has at least so many parts, and more where they would exceed so many megabytes of exported listings.
+STATE_PARTS, STATE_PART_MB = 16, 256
 
 
 
@@ -500,18 +505,22 @@ def value_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = stream_folder(spark, data_dir, "listing_drops", "new_listing_values")
     source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
     value = lambda records: valuation.value_new_listings(records, read_listings(records.sparkSession, data_dir), model)
-    query, sink = streams.ingest_drops(source, out_dir, f"{out_dir}/_checkpoint", derived={"valued": value})
+    query, _ = streams.ingest_drops(source, out_dir, f"{out_dir}/_checkpoint", then=streams.append_epochs(f"{out_dir}/valued", value))
     query.awaitTermination()
-    return sink.derived_table(spark, "valued")
+    return spark.read.parquet(f"{out_dir}/valued").drop("epoch")
 
 
 def _current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current listing table: saved, and merged anew when listings or deliveries changed."""
-    def merge() -> DataFrame:
-        records, _ = drops.parse_deliveries(_deliveries(spark, data_dir))
-        return state.merge_listing_state(read_listings(spark, data_dir), records)
-
-    return saved_table(spark, data_dir, "listing_state", merge)
+    """The current listing table, after it took in the files delivered since the last call; a new export starts a new one."""
+    out_dir = f"{stream_folder(spark, data_dir, 'listing_drops', 'listing_state')}/{table_state(spark, data_dir, 'listings')}"
+    parts = max(STATE_PARTS, math.ceil(quality.input_size_mb(spark, table_path(data_dir, "listings")) / STATE_PART_MB))
+    table = ListingState(f"{out_dir}/state", parts)
+    if newest_version(spark, f"{out_dir}/state") is None:
+        table.start(read_listings(spark, data_dir))
+    source = streams.drops_from_table(spark, streams.single_file_glob(table_path(data_dir, "listing_drops")))
+    query, _ = streams.ingest_drops(source, out_dir, f"{out_dir}/_checkpoint", then=table)
+    query.awaitTermination()
+    return state.with_source(table.current(spark))
 
 
 def upsert_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,12 @@ def stream_folder(spark: SparkSession, data_dir: str, table: str, name: str) ->
     return f"{saved_folder(spark, data_dir, name)}/{_digest(state, CONTENT)}"
 
 
+def table_state(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A short name for the present content of one input table, which changes with its files."""
+    path = table_path(data_dir, table)
+    return _digest([f for f in folder_state(spark, data_dir)[2] if path.split("/")[-1] in f[0].split("/")], CONTENT)
+
+
 def newest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest completely written version under ``folder``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -12,8 +12,8 @@ the registry of ingested names is read only from epochs before N, so a
 micro-batch replayed after a failure rewrites the same rows: no loss, no
 repeats. The checkpoint folder records which files each epoch covers.
 
-An ingest can derive further tables from each epoch's new records, such as
-the valued new listings; they are written in the same way.
+An ingest can pass each epoch's new records on, to value new listings or to
+keep the listing state; what follows is written per epoch in the same way.
 
 Running counters (``FileCounters``) keep one small row per delivered file. A
 file name counts by its earliest delivery, so one that arrived earlier but is
@@ -71,12 +71,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 class DropIngest:
     """Idempotent micro-batch writer of landed records, quarantine and the file registry.
 
-    ``derived`` names further tables, each with the function that makes its rows from newly landed records.
+    ``then`` is called with the records that an epoch landed and the epoch's number; repeating a call must change nothing.
     """
 
-    def __init__(self, out_dir: str, derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
-        base = self.base = out_dir.rstrip("/")
-        self.derived = derived or {}
+    def __init__(self, out_dir: str, then: Callable[[DataFrame, int], None] | None = None):
+        base = out_dir.rstrip("/")
+        self.then = then
         self.landed = f"{base}/landed"
         self.quarantine = f"{base}/quarantine"
         self.registry = f"{base}/registry"
@@ -94,8 +94,8 @@ class DropIngest:
         suffix = f"epoch={epoch_id}"
         good.write.mode("overwrite").parquet(f"{self.landed}/{suffix}")
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/{suffix}")
-        for name, derive in self.derived.items():
-            derive(spark.read.parquet(f"{self.landed}/{suffix}")).write.mode("overwrite").parquet(f"{self.base}/{name}/{suffix}")
+        if self.then:
+            self.then(spark.read.parquet(f"{self.landed}/{suffix}"), epoch_id)
         firsts.select("file_name", "arrived_at").write.mode("overwrite").parquet(f"{self.registry}/{suffix}")
         firsts.unpersist()
 
@@ -105,10 +105,6 @@ class DropIngest:
             return spark.createDataFrame([], typed_schema())
         return df.drop("epoch").select(*D.PARSED_COLUMNS)
 
-    def derived_table(self, spark: SparkSession, name: str) -> DataFrame:
-        """All rows derived so far; the first delivery has to be there."""
-        return spark.read.parquet(f"{self.base}/{name}").drop("epoch")
-
     def quarantine_table(self, spark: SparkSession) -> DataFrame:
         df = _read_or_none(spark, self.quarantine)
         if df is None:
@@ -116,6 +112,11 @@ class DropIngest:
         return df.drop("epoch")
 
 
+def append_epochs(path: str, derive: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Append what ``derive`` makes of each epoch's records to a table at ``path``; a replayed epoch replaces its rows."""
+    return lambda records, epoch_id: derive(records).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+
+
 def typed_schema() -> str:
     cols = ["file_name STRING", "record BIGINT", "arrived_at TIMESTAMP"]
     for c in config.RAW_COLUMNS:
@@ -124,9 +125,9 @@ def typed_schema() -> str:
 
 
 def ingest_drops(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                 derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> tuple[StreamingQuery, DropIngest]:
+                 then: Callable[[DataFrame, int], None] | None = None) -> tuple[StreamingQuery, DropIngest]:
     """Start the ingest of a delivery stream; with ``available_now`` it stops when caught up."""
-    sink = DropIngest(out_dir, derived)
+    sink = DropIngest(out_dir, then)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(), sink

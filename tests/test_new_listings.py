@@ -59,9 +59,10 @@ def test_a_restart_between_files_loses_and_repeats_nothing(spark, data_root, mod
     def deliver(rows, name):
         spark.createDataFrame(rows, streams.DROP_SCHEMA).coalesce(1).write.parquet(f"{source}/{name}")
         value = lambda records: value_new_listings(records, listings, model)
-        query, sink = streams.ingest_drops(streams.drops_from_table(spark, source + "/*"), out, out + "/_checkpoint", derived={"valued": value})
+        query, _ = streams.ingest_drops(streams.drops_from_table(spark, source + "/*"), out, out + "/_checkpoint",
+                                        then=streams.append_epochs(out + "/valued", value))
         query.awaitTermination()
-        return sorted(map(repr, sink.derived_table(spark, "valued").collect()))
+        return sorted(map(repr, spark.read.parquet(out + "/valued").drop("epoch").collect()))
 
     half = len(deliveries) // 2
     first = deliver(deliveries[:half], "a")
