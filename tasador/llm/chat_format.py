@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.text_columns import starts_from_lengths
+from tasador.llm.text_columns import bound, computed_once, starts_from_lengths
 
 PART = "struct<kind:string,text:string,ref:string,n_tokens:long>"
 OPEN, END = "### ", "</turn>\n"
@@ -44,8 +44,8 @@ def _visit(part: Column, place: Column) -> Column:
 def format_conversations(turns: DataFrame, learn: str = "assistant") -> DataFrame:
     """One row per conversation from rows of conv_id, turn, role and ``parts`` (an array of ``PART``).
 
-    Returns conv_id, n_turns, ``formatted``, ``loss`` (start and length, in
-    code points, of the content of each turn of the role ``learn``) and
+    Returns conv_id, n_turns, ``formatted``, ``loss`` (place of each turn of
+    the role ``learn``, start and length of its content in code points) and
     ``attachments`` (placeholder, kind, ref, n_tokens in order). Turns go by
     ``turn``, ties by role and content; every row counts, repeated ones too. A
     null role or text is empty, and null conversation ids form one
@@ -63,13 +63,13 @@ def format_conversations(turns: DataFrame, learn: str = "assistant") -> DataFram
     out = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("t"))
     out = out.select("conv_id", F.transform("t", rendered).alias("t"))
     length = lambda x: (F.length(x["head"]) + F.length(x["body"]) + len(END)).cast("long")
-    out = out.withColumn("starts", starts_from_lengths(F.transform("t", length)))
+    out = out.withColumn("starts", computed_once(starts_from_lengths(F.transform("t", length))))
     loss = F.transform("t", lambda x, i: F.struct(
-        x["role"].alias("role"), (F.get("starts", i) + F.length(x["head"])).alias("start"), F.length(x["body"]).cast("long").alias("length")))
+        x["role"].alias("role"), i.alias("turn"), (F.get("starts", i) + F.length(x["head"])).alias("start"), F.length(x["body"]).cast("long").alias("length")))
     return out.select(
         "conv_id", F.size("t").cast("long").alias("n_turns"),
         F.array_join(F.transform("t", lambda x: F.concat(x["head"], x["body"], F.lit(END))), "").alias("formatted"),
-        F.transform(F.filter(loss, lambda x: x["role"] == learn), lambda x: F.struct(x["start"], x["length"])).alias("loss"),
+        F.transform(F.filter(loss, lambda x: x["role"] == learn), lambda x: F.struct(x["turn"], x["start"], x["length"])).alias("loss"),
         F.flatten(F.transform("t", lambda x: x["attached"])).alias("attachments"))
 
 
@@ -86,5 +86,12 @@ def parse_turns(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, loss: Column) -> Column:
     """All text under the loss mask, unescaped, in order."""
-    return F.array_join(F.transform(loss, lambda x: unescape(
-        formatted.substr((x["start"] + 1).cast("int"), x["length"].cast("int")))), "")
+    turns = F.split(formatted, END, -1)
+    starts = starts_from_lengths(F.transform(turns, lambda t: (F.length(t) + len(END)).cast("long")))
+
+    def masked(parts: Column) -> Column:
+        # Cutting within a turn spares a walk through all text before it.
+        place = lambda x: (x["start"] - F.get(parts["starts"], x["turn"]) + 1).cast("int")
+        return F.array_join(F.transform(loss, lambda x: unescape(F.get(parts["turns"], x["turn"]).substr(place(x), x["length"].cast("int")))), "")
+
+    return bound(F.struct(turns.alias("turns"), starts.alias("starts")), masked)

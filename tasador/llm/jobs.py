@@ -17,6 +17,7 @@ from tasador.llm.quality_rules import evaluate_rules, passes
 from tasador.llm.repeated_passages import remove_repeated_passages
 from tasador.llm.secret_scan import KINDS, find_secrets, listed
 from tasador.llm.similarity_join import linked_groups
+from tasador.llm.text_columns import computed_once
 from tasador.llm.token_store import token_index, write_tokens
 from tasador.session import land, scratch_path
 from tasador.sources.tables import read_table
@@ -60,7 +61,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     texts = format_conversations(turns.withColumn("parts", text_part(F.col("text"))))
     stored = land(texts, scratch_path(turns.sparkSession, "conversations"))
     said = F.array_join(F.transform(parse_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    stored = stored.select("*", learned_text(F.col("formatted"), F.col("loss")).alias("learned"))
+    stored = stored.select("*", computed_once(learned_text(F.col("formatted"), F.col("loss"))).alias("learned"))
     return stored.select("conv_id", "n_turns", F.sha2(said, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
                          F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
 

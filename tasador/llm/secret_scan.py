@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.text_columns import computed_once, starts_from_lengths
+from tasador.llm.text_columns import bound, computed_once, running, starts_from_lengths
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = "AKIA[A-Z0-9]{12,}"
@@ -101,7 +101,7 @@ def _agreement(body: Column) -> Column:
     def combined(x: Column) -> Column:
         v, k, n, zero = x["v"], x["k"], x["n"], F.lit(0.0)
         total = lambda a: F.aggregate(a, zero, lambda s, y: s + y)
-        squares = total(F.transform(x["c"], lambda c: (n - F.length(F.replace(x["body"], c, F.lit(""))))))
+        squares = total(F.transform(F.array_distinct(x["c"]), lambda c: F.pow(n - F.length(F.replace(x["body"], c, F.lit(""))), F.lit(2))))
         df = k - 1
         chi = F.greatest(F.lit(1e-9), squares * k / n - n)
         uniform = _tail((F.pow(chi / df, F.lit(1 / 3)) - (1 - 2 / (9 * df))) / F.sqrt(2 / (9 * df)))
@@ -123,12 +123,12 @@ def _random_spans(found: Column) -> Column:
         (randomness(x["match"]) / F.length(x["match"])).alias("p"), x["start"].alias("start"), x["end"].alias("end")))
 
     def remaining(t: Column) -> Column:
-        chars = F.aggregate(t, F.lit(0).cast("long"), lambda s, x: s + x["end"] - x["start"])
-        cleared = F.aggregate(F.transform(t, lambda x, i: F.when(
-            x["p"] * chars <= CLEARED_RATE * (i + 1), i + 1).otherwise(0)), F.lit(0), lambda a, b: F.greatest(a, b))
+        total = F.aggregate(t, F.lit(0).cast("long"), lambda s, x: s + x["end"] - x["start"])
+        cleared = bound(total, lambda chars: F.aggregate(F.transform(t, lambda x, i: F.when(
+            x["p"] * chars <= CLEARED_RATE * (i + 1), i + 1).otherwise(0)), F.lit(0), lambda a, b: F.greatest(a, b)))
         return F.slice(t, cleared + 1, F.greatest(F.size(t) - cleared, F.lit(0)))
 
-    return _spans(F.flatten(F.transform(F.array(F.array_sort(tested)), remaining)), "random")
+    return _spans(bound(F.array_sort(tested), remaining), "random")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -162,11 +162,14 @@ def listed(spans: Column) -> Column:
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in ``text``, overlapping ones as one, replaced by a mark."""
     found = find_secrets(docs)
-    reach = lambda i: F.aggregate(F.slice("secrets", 1, i), F.lit(0).cast("long"), lambda a, x: F.greatest(a, x["end"]))
-    pieces = F.transform("secrets", lambda x, i: F.struct(reach(i).alias("from"), x["start"].alias("to")))
+    # With how far the spans before each one reach.
+    reach = running(F.transform("secrets", lambda x: x["end"]), F.greatest)
+    found = found.withColumn("secrets", computed_once(F.struct(F.col("secrets").alias("spans"), reach.alias("reach"))))
+    spans, reach = F.col("secrets.spans"), F.col("secrets.reach")
+    pieces = F.zip_with(spans, F.slice(reach, 1, F.size(spans)), lambda x, end: F.struct(end.alias("from"), x["start"].alias("to")))
     pieces = F.filter(pieces, lambda x: (x["to"] >= x["from"]) & ((x["to"] > x["from"]) | (x["from"] == 0)))
     cut = lambda a, n: F.col("text").substr((a + 1).cast("int"), n.cast("int"))
     text = F.array_join(F.transform(pieces, lambda x: cut(x["from"], x["to"] - x["from"])), mark)
-    end = reach(F.size("secrets"))
+    end = F.element_at(reach, -1)
     text = F.concat(text, F.lit(mark), cut(end, F.length("text") - end))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, text).otherwise(F.col("text"))).drop("secrets")
+    return found.withColumn("text", F.when(F.size(spans) > 0, text).otherwise(F.col("text"))).drop("secrets")

@@ -1,6 +1,9 @@
+import hashlib
+
 from pyspark.sql import functions as F
 
 from tasador.llm.chat_format import PART, format_conversations, learned_text, parse_turns, text_part
+from tasador.llm.jobs import conversation_digests
 
 # Made-up turns, some of which imitate the template's marks.
 TURNS = [
@@ -34,3 +37,13 @@ def test_attachments_become_ordered_placeholders(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], f"conv_id long, turn long, role string, parts array<{PART}>")
     assert format_conversations(df).count() == 0
+
+
+def test_long_conversation(spark):
+    # Made-up turns; ten thousand of them take seconds.
+    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i} <of> many #words " * 10) for i in range(10_000)]
+    row = conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
+    learned = "".join(r[3] for r in rows if r[2] == "assistant")
+    assert row["n_turns"] == 10_000 and row["loss_chars"] == len(learned)
+    assert row["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+    assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for _, _, r, t in rows).encode()).hexdigest()
