@@ -29,6 +29,7 @@ UNUSED_COLUMNS = ["ad_type", "created_on", "l5", "l6", "title", "description"]
 
 # Universe of the analysis (cleaning rules 1 to 5).
 SALE = "Venta"
+RENT = "Arriendo"
 HOME_TYPES = ["Casa", "Apartamento"]
 HOUSE = "Casa"
 COUNTRY = "Colombia"
@@ -85,6 +86,9 @@ ABOVE = "Por encima del valor estimado"
 NEAR = "Cerca del valor estimado"
 STATUSES = [BELOW, ABOVE, NEAR]
 GAP_THRESHOLD = 15.0
+# Share of listings whose price should lie within its range, and the rows a city needs for errors of its own.
+RANGE_SHARE = 0.9
+RANGE_MIN_ROWS = 200
 SLOWER_MARGIN_DAYS = 5.0
 
 # Names of the four compared price models.

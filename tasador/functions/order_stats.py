@@ -196,7 +196,7 @@ def grouped_median(df: DataFrame, keys: list[str], col: str, out: str = "median"
     result = land(info.join(picked, keys, "left").select(
         *keys, F.when(F.col("_m1") == F.col("_m2"), F.col("_m1"))
         .otherwise(F.col("_m1") + (F.col("_m2") - F.col("_m1")) * F.lit(0.5)).alias(out),
-        F.col("_m1").isNull().alias("_missed"),
+        (F.col("_m1").isNull() | F.col("_m2").isNull()).alias("_missed"),
     ), scratch_path(df.sparkSession, "medians"))
     if not result.where("_missed").isEmpty():
         # The sketch guarantee failed for some group: fall back to the exact merge.

@@ -82,6 +82,32 @@ def value_new_listings(records: DataFrame, listings: DataFrame, model: FittedMod
         "file_name", "record", "id", config.CITY_FEATURE, "area", "price_m", "estimate", "gap_pct", "price_status")
 
 
+def valuation_ranges(estimates: DataFrame, share: float = config.RANGE_SHARE, min_rows: int = config.RANGE_MIN_ROWS) -> DataFrame:
+    """A price range around each out-of-fold estimate that about ``share`` of such homes keep to, and the price status by it.
+
+    ``estimates`` has row_id, fold, city_ml, price_m and estimate. The ranges
+    of a fold follow the errors on the log scale in the other folds, of the
+    same city where those are at least ``min_rows``, else of all cities.
+    """
+    error = F.log1p("price_m") - F.log1p("estimate")
+    folds = estimates.select("fold").distinct().withColumnRenamed("fold", "for_fold")
+    # A few folds: each error counts for all but its own.
+    others = estimates.select("fold", config.CITY_FEATURE, error.alias("error")).join(F.broadcast(folds), F.col("fold") != F.col("for_fold"))
+    tails = [(1 - share) / 2, (1 + share) / 2]
+
+    def bounds(*keys: str) -> DataFrame:
+        # At most a row per fold and city.
+        return others.groupBy(F.col("for_fold").alias("fold"), *keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("error", tails, 10_000).alias("bounds"))
+
+    own = bounds(config.CITY_FEATURE).where(F.col("n") >= min_rows).select("fold", config.CITY_FEATURE, F.col("bounds").alias("own"))
+    ranged = estimates.join(F.broadcast(own), ["fold", config.CITY_FEATURE], "left").join(F.broadcast(bounds()), "fold", "left")
+    bound = lambda i: F.expm1(F.log1p("estimate") + F.coalesce("own", "bounds")[i])
+    ranged = ranged.withColumn("low", bound(0)).withColumn("high", bound(1))
+    status = F.when(F.col("price_m") < F.col("low"), config.BELOW).when(F.col("price_m") > F.col("high"), config.ABOVE).otherwise(config.NEAR)
+    return ranged.select("row_id", config.CITY_FEATURE, "price_m", "estimate", "low", "high", status.alias("price_status"))
+
+
 def status_counts(alerts: DataFrame) -> DataFrame:
     """Listings and share per price status; all three statuses always appear."""
     spark = alerts.sparkSession

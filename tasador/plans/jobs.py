@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tasador.functions.order_stats import interpolated_quantiles
 from tasador.operators import audit as audit_ops
 from tasador.operators import cleaning as C
-from tasador.operators import market, modeling, quality, segmentation, supply, text_areas as areas, valuation
+from tasador.operators import market, modeling, quality, rentals, segmentation, supply, text_areas as areas, valuation
+from tasador.operators import price_index as index
 from tasador.plans.analysis_runs import fold_estimates, segment_run, silhouette_by_k
 from tasador.plans.analysis_runs import valuation_alerts as alerts_table
 from tasador.plans.cleaning_run import audit_table, clean_run, clean_table
@@ -206,6 +207,15 @@ def time_on_market_with_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.time_on_market_with_live(clean_table(spark, data_dir))
 
 
+def rental_yield_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    homes = rentals.clean_rentals(read_listings(spark, data_dir), cut_lineage)
+    return rentals.rental_yield_by_city(homes, clean_table(spark, data_dir))
+
+
+def price_index_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return index.price_index_by_month(clean_table(spark, data_dir))
+
+
 def listings_published_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.listings_published_by_month(read_listings(spark, data_dir))
 
@@ -424,6 +434,12 @@ def valuation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts
 
 
+def valuation_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's out-of-fold estimate with the price range that fits the model's errors on other listings."""
+    features = model_run(spark, data_dir).features.select("row_id", "city_ml", "price_m")
+    return valuation.valuation_ranges(features.join(fold_estimates(spark, data_dir), "row_id"))
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.status_counts(alerts_table(spark, data_dir))
 

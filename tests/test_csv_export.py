@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from tasador import config
 from tasador.sources.csv_export import read_export_csv
@@ -43,3 +44,15 @@ def test_landed_export_feeds_the_jobs(spark, data_root):
     want = jobs.dataset_overview(spark, data_dir).first()
     assert got == want
     assert jobs.rule_violations(spark, landed_dir).collect() == jobs.rule_violations(spark, data_dir).collect()
+
+
+def test_each_file_is_read_by_its_own_header(spark, data_root, tmp_path):
+    listings = read_listings(spark, os.path.join(data_root, "sf0.001"), nan_as_null=False).orderBy("row_id").limit(60).toPandas()
+    listings[:30][config.RAW_COLUMNS].to_csv(tmp_path / "a.csv", index=False)
+    listings[30:][config.RAW_COLUMNS[::-1]].to_csv(tmp_path / "b.csv", index=False, encoding="utf-8-sig")
+    back = read_export_csv(spark, str(tmp_path)).orderBy("row_id").toPandas()
+    assert list(back.id) == list(listings.id) and list(back.property_type) == list(listings.property_type)
+    assert back.price.fillna(-1).tolist() == listings.price.fillna(-1).tolist()
+    (tmp_path / "c.csv").write_text(",".join(["precio", *config.RAW_COLUMNS[1:]]) + "\n" + "," * 24 + "\n")
+    with pytest.raises(Exception, match="header lacks id"):
+        read_export_csv(spark, str(tmp_path)).collect()

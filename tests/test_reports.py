@@ -2,7 +2,7 @@ import pytest
 
 from tasador.operators import market as M
 from tasador.operators import quality as Q
-from tasador.operators import supply
+from tasador.operators import rentals, supply
 from tasador.plans import jobs
 from tests.helpers import assert_same, duck_rows
 
@@ -123,3 +123,13 @@ def test_approx_time_on_market_within_rank_error(spark, data_root):
         ranks = [i for i, v in enumerate(days) if v == row.median_days]
         assert ranks and min(abs(r - (n - 1) / 2) for r in ranks) <= 0.01 * n + 0.5
         assert row.closed == exact.loc[row.city, "closed"] and row.slow_pct == pytest.approx(exact.loc[row.city, "slow_pct"])
+
+
+def test_rental_yields_equal_sql_where_cities_have_enough_rentals(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    sql = rentals.RENTAL_YIELD_BY_CITY_SQL.replace(">= 100", ">= 30")
+    homes = rentals.clean_rentals(jobs.read_listings(spark, data_dir), jobs.cut_lineage)
+    got = rentals.rental_yield_by_city(homes, jobs.clean_listings(spark, data_dir), min_n=30)
+    assert_same(got, data_dir, sql, ["city"])
+    assert got.count() > 0
+    assert_same(jobs.rental_yield_by_city(spark, data_dir), data_dir, rentals.RENTAL_YIELD_BY_CITY_SQL, ["city"])

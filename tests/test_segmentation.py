@@ -55,7 +55,7 @@ def test_restarts_converge_however_many_steps_they_need(spark):
     expected = [local(c) for c in starts]
     assert max(steps for _, steps in expected) > 50
     points = spark.createDataFrame(pd.DataFrame({"x": x})).coalesce(1).cache()
-    for (inertia, centres), (means, _) in zip(S.converge(points, starts, ["x"]), expected):
+    for (_, inertia, centres), (means, _) in zip(S.converge(points, starts, ["x"]), expected):
         assert np.allclose(np.array(centres)[:, 0], means)
         assert inertia == pytest.approx(((x[:, None] - means) ** 2).min(axis=1).sum())
 
@@ -118,3 +118,9 @@ def test_standardize_matches_equivalent_sql(spark, sf001):
     from tests.helpers import assert_same
 
     assert_same(jobs.standardize_features(spark, sf001), sf001, S.STANDARDIZE_FEATURES_SQL, ["row_id"], rel=1e-9)
+
+
+def test_starts_that_leave_a_cluster_empty_are_told_apart(spark):
+    points = spark.createDataFrame([(float(x),) for x in (0, 0, 1, 1, 10, 10)], "x double")
+    empty, full = S.converge(points, [[[0.5], [99.0], [10.0]], [[0.0], [1.0], [10.0]]], ["x"])
+    assert empty[0] == 1 and full[0] == 0 and min(empty, full) is full

@@ -75,3 +75,27 @@ def test_time_on_market_by_status(spark, sf001):
     for status, grp in rows.groupby("price_status"):
         assert got.loc[status, "listings"] == len(grp)
         assert got.loc[status, "median_days"] == pytest.approx(round(grp.days_listed.median(), 1))
+
+
+def test_price_ranges_hold_their_share_without_using_the_own_error(spark):
+    import numpy as np
+
+    from tasador.operators.valuation import valuation_ranges
+
+    rng = np.random.default_rng(1)
+    rows = []
+    for city, n, spread in [("calm", 3000, 0.1), ("wild", 3000, 0.6), ("few", 60, 0.3)]:
+        estimate = rng.lognormal(6, 0.8, n)
+        price = estimate * np.exp(rng.normal(0, spread, n))
+        rows += [(len(rows) + i, int(i % 5) + 1, city, float(p), float(e)) for i, (p, e) in enumerate(zip(price, estimate))]
+    schema = "row_id long, fold int, city_ml string, price_m double, estimate double"
+    got = valuation_ranges(spark.createDataFrame(rows, schema)).toPandas()
+    assert len(got) == len(rows) and (got.low <= got.high).all()
+    inside = got.price_m.between(got.low, got.high)
+    assert inside.groupby(got.city_ml).mean()[["calm", "wild"]].between(0.88, 0.92).all()
+    assert ((got.price_status == "Cerca del valor estimado") == inside).all()
+    # Another price for one listing leaves its own range as it is.
+    changed = [(*rows[0][:3], 1e9, rows[0][4]), *rows[1:]]
+    again = valuation_ranges(spark.createDataFrame(changed, schema)).where("row_id = 0").first()
+    first = got[got.row_id == 0].iloc[0]
+    assert (again["low"], again["high"]) == (first.low, first.high)
