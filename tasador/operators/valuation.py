@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasador import config
 from tasador.functions.columns import pct, seeded_key
-from tasador.functions.order_stats import bucket_by_cuts, fold_cut_ranks, rank_cuts
+from tasador.functions.order_stats import bucket_by_cuts, fold_cut_ranks, interpolated_quantiles, rank_cuts
 from tasador.operators.cleaning import derive_features, first_failed_step, prepare_rows, unit_prices
 from tasador.operators.market import closed_listings, grouped_stats
-from tasador.operators.modeling import FittedModel
+from tasador.operators.modeling import FittedModel, metric_columns, model_features
+from tasador.session import land, scratch_path
 
 
 def assign_folds(df: DataFrame, folds: int = config.FOLDS, shuffled: bool = False, seed: int = config.SEED,
@@ -65,6 +66,37 @@ def price_status(df: DataFrame, threshold: float = config.GAP_THRESHOLD) -> Data
     return df.withColumn("gap_pct", gap).withColumn("price_status", status)
 
 
+def city_label(city: Column, model: FittedModel) -> Column:
+    """A city as the model knows it: by name, or as one of the others."""
+    return F.when(city.isin(model.details["cities"]), city).otherwise(config.OTHER)
+
+
+def forward_model_test(clean: DataFrame, fit, parallelism: int = config.FOLDS) -> DataFrame:
+    """Per quarter of publication but the first: how well a model fitted on all earlier quarters estimates its listings.
+
+    ``fit`` makes a model from training features. ``drift_pct`` is the median
+    gap between price and estimate; above 0, prices outgrew the model.
+    """
+    rows = clean.where(F.col("start_date").isNotNull()).withColumn("quarter", F.trunc("start_date", "quarter"))
+    sizes = dict(rows.groupBy("quarter").count().orderBy("quarter").collect())
+
+    def one(quarter) -> tuple:
+        train = model_features(rows.where(F.col("quarter") < quarter))
+        model, (median,) = fit(train), interpolated_quantiles(train, config.LABEL, [0.5])
+        own = rows.where(F.col("quarter") == quarter).withColumn(config.CITY_FEATURE, city_label(F.col("city"), model))
+        scored = land(model.predict(own).select(config.LABEL, "prediction"), scratch_path(clean.sparkSession, "quarter_estimates"))
+        quality = scored.agg(*metric_columns(), F.avg(F.abs(F.col(config.LABEL) - median)).alias("baseline")).first()
+        gaps = price_status(scored.withColumnRenamed("prediction", "estimate"))
+        (drift,) = interpolated_quantiles(gaps, "gap_pct", [0.5])
+        earlier = sum(n for q, n in sizes.items() if q < quarter)
+        return quarter, earlier, sizes[quarter], quality["r2"], quality["mae"], quality["mape"], quality["baseline"], drift
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        tested = list(pool.map(one, list(sizes)[1:]))
+    return clean.sparkSession.createDataFrame(
+        tested, "quarter DATE, train_rows BIGINT, test_rows BIGINT, r2 DOUBLE, mae DOUBLE, mape DOUBLE, baseline_mae DOUBLE, drift_pct DOUBLE")
+
+
 def value_new_listings(records: DataFrame, listings: DataFrame, model: FittedModel) -> DataFrame:
     """Estimate and price status of delivered records whose id is not among the ``listings``.
 
@@ -76,8 +108,7 @@ def value_new_listings(records: DataFrame, listings: DataFrame, model: FittedMod
     known = listings.select("id").join(ids, "id", "left_semi").distinct()
     new = records.where(F.col("id").isNotNull()).join(known, "id", "left_anti")
     kept = derive_features(unit_prices(prepare_rows(new).where(first_failed_step().isNull())))
-    city = F.when(F.col("city").isin(model.details["cities"]), F.col("city")).otherwise(config.OTHER)
-    valued = model.predict(kept.withColumn(config.CITY_FEATURE, city)).withColumnRenamed("prediction", "estimate")
+    valued = model.predict(kept.withColumn(config.CITY_FEATURE, city_label(F.col("city"), model))).withColumnRenamed("prediction", "estimate")
     return price_status(valued).select(
         "file_name", "record", "id", config.CITY_FEATURE, "area", "price_m", "estimate", "gap_pct", "price_status")
 

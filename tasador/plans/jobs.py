@@ -434,6 +434,11 @@ def valuation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts
 
 
+def forward_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price model with cities, tested on each quarter after those it learned from."""
+    return valuation.forward_model_test(clean_table(spark, data_dir), lambda train: modeling.fit_boosted(train, with_city=True))
+
+
 def valuation_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's out-of-fold estimate with the price range that fits the model's errors on other listings."""
     features = model_run(spark, data_dir).features.select("row_id", "city_ml", "price_m")

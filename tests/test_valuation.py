@@ -99,3 +99,25 @@ def test_price_ranges_hold_their_share_without_using_the_own_error(spark):
     again = valuation_ranges(spark.createDataFrame(changed, schema)).where("row_id = 0").first()
     first = got[got.row_id == 0].iloc[0]
     assert (again["low"], again["high"]) == (first.low, first.high)
+
+
+def test_each_quarter_is_estimated_from_earlier_ones(spark, data_root):
+    import os
+
+    from tasador.operators import modeling
+    from tasador.operators.valuation import forward_model_test
+    from tasador.plans import jobs
+
+    clean = jobs.clean_listings(spark, os.path.join(data_root, "sf0.1"))
+    got = forward_model_test(clean, lambda train: modeling.fit_boosted(train, with_city=True, rounds=12)).toPandas()
+    plain = clean.select("start_date", "price_m").dropna(subset=["start_date"]).toPandas()
+    quarter = pd.to_datetime(plain.start_date).dt.to_period("Q")
+    assert [str(q) for q in got.quarter] == [str(q.start_time.date()) for q in sorted(quarter.unique())[1:]]
+    for row in got.itertuples():
+        q = pd.Period(row.quarter, "Q")
+        earlier, own = plain.price_m[quarter < q], plain.price_m[quarter == q]
+        assert (row.train_rows, row.test_rows) == (len(earlier), len(own))
+        assert row.baseline_mae == pytest.approx((own - earlier.median()).abs().mean())
+        assert row.train_rows < 1000 or row.mae < row.baseline_mae
+    none = forward_model_test(clean.where("start_date is null"), None)
+    assert none.count() == 0 and len(none.columns) == 8
