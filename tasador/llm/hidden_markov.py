@@ -7,21 +7,24 @@ never seen, so the probabilities of all texts add up to one.
 Texts are turned into word ranks once, in blocks. Emission rows of the ``HEAD``
 most frequent words go to every task. Those of the rest, however many, stay
 distributed: in each Baum-Welch pass, every block sends its expected counts of
-rarer words to where the word is summed up, and gets the new row back. Scoring
-runs the scaled forward recursion over each whole text.
+rarer words to where the word is summed up, and gets the sums back. They are
+rounded to a fine grid, on which most are zero or whole, so they store small.
+What a pass stored goes once the next one is stored. Scoring runs the scaled
+forward recursion over each whole text.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.llm import text_arrays as ta
@@ -42,6 +45,11 @@ PRIOR = 200.0
 SPREAD = 1.0
 #: Expected counts of rarer words that are summed up in one task, about.
 GROUP = 1 << 21
+#: Expected counts of rarer words are rounded to this part of an occurrence. The states' shares of one occurrence
+#: add up to one, so no word is rounded away.
+GRID = 1 / 256
+#: Has Spark remove the shuffle files of a query once it is done.
+TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Identifies the end of a text among the word hashes.
 END = 1
 
@@ -78,6 +86,34 @@ class Model(NamedTuple):
     emits: np.ndarray
     #: What the weights of a rarer word are divided by, per state.
     norm: np.ndarray = np.ones(1)
+    #: The states' overall shares and the number of training tokens, from which a rarer word's counts become weights.
+    shares: np.ndarray = np.full(STATES, 1 / STATES)
+    n_tokens: int = 1
+
+
+class Stored:
+    """A table in a folder of its own, made here and removable when nothing reads it any more."""
+
+    def __init__(self, rows: DataFrame, name: str):
+        self._spark = rows.sparkSession
+        self._path = scratch_path(self._spark, name)
+        with _tidy_shuffles(self._spark):
+            self.rows = land(rows, self._path)
+
+    def remove(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def _tidy_shuffles(spark: SparkSession):
+    """Queries that write a table in here leave no shuffle files: only the table is read later."""
+    before = spark.conf.get(TIDY, "false")
+    spark.conf.set(TIDY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(TIDY, before)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +151,7 @@ def _rank_words(shared):
     """Blocks of texts: a word is its rank, or ``HEAD`` + 1 and its place among the block's different rarer ``words``."""
 
     def run(batches):
-        known, block = shared.value, TaskContext.get().partitionId() << 20
+        known, block = Vocabulary(*shared.value), TaskContext.get().partitionId() << 20
         for batch in batches:
             for part in ta.slices(batch):
                 hashes, offsets = _tokens(part.column("text"))
@@ -137,24 +173,24 @@ def _row(values: pa.Array) -> pa.Array:
 
 
 def _blocks(batches):
-    """Of each block: its record, ranks, offsets of the texts and the weights of its rarer words, None before the first pass."""
+    """Of each block: its record, ranks, offsets of the texts and the expected counts of its rarer words, None before the first pass."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = {c: batch.column(c)[i] for c in batch.schema.names}
             ranks, offsets = (row[c].values.to_numpy() for c in ("ranks", "offsets"))
-            weights = None
+            sums = None
             if "sent" in row:
                 # Groups and words are both in order of the hash.
-                sent = sorted((x["part"].as_py(), x["weights"].values.to_numpy()) for x in row["sent"].values) if row["sent"].is_valid else []
-                weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in sent)]).reshape(-1, STATES)
-            yield row, ranks, offsets, weights
+                sent = {x["part"].as_py(): x["counts"].values.to_numpy() for x in row["sent"].values} if row["sent"].is_valid else {}
+                sums = np.concatenate([np.zeros(0, np.float32), *(sent[part] for part in sorted(sent))]).reshape(-1, STATES)
+            yield row, ranks, offsets, sums
 
 
-def _emissions(model: Model, weights: np.ndarray | None, n_words: int) -> np.ndarray:
-    """Emission rows by rank in a block; a word without weight was never seen."""
-    if weights is None:  # Before the first pass, rarer words tell nothing of the state.
+def _emissions(model: Model, sums: np.ndarray | None, n_words: int) -> np.ndarray:
+    """Emission rows by rank in a block; a word without expected counts was never seen."""
+    if sums is None:  # Before the first pass, rarer words tell nothing of the state.
         return np.concatenate([model.emits, np.ones((n_words, STATES))])
-    rare = np.where(weights.any(1)[:, None], weights / model.norm, model.emits[-1])
+    rare = np.where(sums.any(1)[:, None], _weights(sums, model.shares, model.n_tokens) / model.norm, model.emits[-1])
     return np.concatenate([model.emits, rare])
 
 
@@ -191,19 +227,18 @@ def _begin(overall: np.ndarray):
 def _expect(shared, parts: int):
     """Baum-Welch expectations of one task, in ``parts`` groups.
 
-    Those of rarer words go by hash, with the block that waits for the new
-    weights. Those of frequent words, transitions and starts are summed up in
+    Those of rarer words go by hash, with the block that waits for their sums. Those of frequent words, transitions and starts are summed up in
     the task, with the log-likelihood, and cut into as many pieces.
     """
 
     def run(batches):
-        model = shared.value
+        model = Model(*shared.value)
         moves, start = model.moves.astype(np.float32), model.start.astype(np.float32)
         head = np.zeros((HEAD, STATES))
         moved, began, likelihood = np.zeros((STATES, STATES)), np.zeros(STATES), np.zeros(STATES)
-        for row, classes, offsets, weights in _blocks(batches):
+        for row, classes, offsets, sums in _blocks(batches):
             words = row["words"].values.to_numpy().view(np.uint64)
-            rows = _emissions(model, weights, len(words))
+            rows = _emissions(model, sums, len(words))
             pad = len(rows)
             emits = np.concatenate([rows, np.ones((1, STATES))]).astype(np.float32)
             seen = np.zeros((STATES, pad + 1))
@@ -235,7 +270,7 @@ def _expect(shared, parts: int):
                 for k in range(STATES):
                     seen[k] += np.bincount(seq.ravel(), ahead[..., k].ravel(), pad + 1)
             head += seen[:, :HEAD].T
-            rare = seen[:, HEAD + 1 : pad].T.astype(np.float32)
+            rare = (np.rint(seen[:, HEAD + 1 : pad].T / GRID) * GRID).astype(np.float32)
             cuts = np.searchsorted(_part(words, parts), np.arange(parts + 1))
             for part in np.flatnonzero(np.diff(cuts)):
                 a, b = cuts[part], cuts[part + 1]
@@ -247,42 +282,41 @@ def _expect(shared, parts: int):
     return run
 
 
-_SENT = "part int, block long, words array<long>, weights array<float>, cells array<double>"
+_SENT = "part int, block long, words array<long>, counts array<float>, cells array<double>"
 
 
 def _part(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _sent(part: int, block: int, words: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+def _sent(part: int, block: int, words: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int64()), "words": _row(ta.signed(words)),
-                            "weights": _row(pa.array(weights.ravel())), "cells": _row(pa.array(cells.ravel()))})
+                            "counts": _row(pa.array(counts.ravel())), "cells": _row(pa.array(cells.ravel()))})
 
 
 def _combine(shares: np.ndarray, n_tokens: int):
-    """Sums up one group: new weights for each block that sent counts, and a row for the model with their totals."""
+    """Sums up one group: the sums for each block that sent counts, and a row for the model with the total weights."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        words, counts, cells = (table[c].combine_chunks() for c in ("words", "weights", "cells"))
+        words, counts, cells = (table[c].combine_chunks() for c in ("words", "counts", "cells"))
         found, place = np.unique(words.flatten().to_numpy(), return_inverse=True)
         counts = counts.flatten().to_numpy().reshape(-1, STATES)
         sums = np.stack([np.bincount(place, counts[:, k], len(found)) for k in range(STATES)], 1)
-        weights = _weights(sums, shares, n_tokens)
         part, ends = table["part"][0].as_py(), np.cumsum(np.diff(np.asarray(words.offsets)))
         none = np.zeros(0, np.uint64)
-        out = [_sent(part, block, none, weights[place[a:b]].astype(np.float32), np.zeros(0))
+        out = [_sent(part, block, none, sums[place[a:b]].astype(np.float32), np.zeros(0))
                for block, a, b in zip(table["block"].to_pylist(), np.append(0, ends), ends) if block >= 0]
         total = sum(x.values.to_numpy() for x in cells if len(x))
-        return pa.Table.from_batches([*out, _sent(part, -1, none, np.zeros(0, np.float32), np.append(total, weights.sum(0)))])
+        return pa.Table.from_batches([*out, _sent(part, -1, none, np.zeros(0, np.float32), np.append(total, _weights(sums, shares, n_tokens).sum(0)))])
 
     return run
 
 
-def _with_weights(blocks: DataFrame, sent: DataFrame | None) -> DataFrame:
-    if sent is None:
+def _with_counts(blocks: DataFrame, stored: Stored | None) -> DataFrame:
+    if stored is None:
         return blocks
-    sent = sent.where("block >= 0").groupBy("block").agg(F.collect_list(F.struct("part", "weights")).alias("sent"))
+    sent = stored.rows.where("block >= 0").groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("sent"))
     return blocks.join(sent, "block", "left")
 
 
@@ -298,34 +332,36 @@ def first_guess(blocks: DataFrame, overall: np.ndarray) -> Model:
     return Model(np.full(STATES, 1 / STATES), moves, emits / norm, norm)
 
 
-def train(blocks: DataFrame, known: Vocabulary) -> tuple[Model, DataFrame | None]:
-    """Baum-Welch over every text of ``blocks`` that is not held out: the model, and the weights of each block's rarer words."""
+def train(blocks: DataFrame, known: Vocabulary) -> tuple[Model, Stored]:
+    """Baum-Welch over every text of ``blocks`` that is not held out: the model, and the expected counts of each block's rarer words."""
     spark = blocks.sparkSession
     n_tokens = max(1, known.n_tokens)
     overall = np.zeros(HEAD + 1)
     overall[: len(known.counts)] = known.counts
     overall[-1] = known.n_tokens - known.counts.sum() + 1
     overall /= overall.sum()
-    model, sent = first_guess(blocks, overall), None
+    model, stored = first_guess(blocks, overall), None
     parts = 8 + int(known.n_tokens - known.counts.sum()) // GROUP
     before = 0.0
     for done in count():
         shares = model.norm / model.norm.sum()
-        counts = _with_weights(blocks, sent).mapInArrow(_expect(spark.sparkContext.broadcast(model), parts), _SENT)
-        sent = land(counts.groupBy("part").applyInArrow(_combine(shares, n_tokens), _SENT), scratch_path(spark, "word-weights"))
-        pieces = [np.array(r["cells"]).reshape(-1, STATES) for r in sent.where("block < 0").orderBy("part").select("cells").collect()]
+        counts = _with_counts(blocks, stored).mapInArrow(_expect(spark.sparkContext.broadcast(tuple(model)), parts), _SENT)
+        last, stored = stored, Stored(counts.groupBy("part").applyInArrow(_combine(shares, n_tokens), _SENT), "expected-counts")
+        if last:
+            last.remove()
+        pieces = [np.array(r["cells"]).reshape(-1, STATES) for r in stored.rows.where("block < 0").orderBy("part").select("cells").collect()]
         if not pieces:
             break
         head, moves, (start, (likelihood, *_)) = np.split(np.concatenate([x[:-1] for x in pieces]), [HEAD, HEAD + STATES])
         emits = np.concatenate([_weights(head, shares, n_tokens), (shares + PRIOR / n_tokens)[None]])
         norm = emits.sum(0) + sum(x[-1] for x in pieces)
         moves, start = moves + 1 / STATES, start + 1
-        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / norm, norm)
+        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emits / norm, norm, shares, n_tokens)
         # The first pass leaves rarer words out, so its likelihood compares with no other.
         if done > 1 and not likelihood - before > TOLERANCE * abs(before):
             break
         before = likelihood
-    return model, sent
+    return model, stored
 
 
 def forward(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -347,10 +383,10 @@ def forward(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np.ndarra
 
 def _score(shared):
     def run(batches):
-        known, model = shared.value
+        known, model = (kind(*values) for kind, values in zip((Vocabulary, Model), shared.value))
         logs = np.append(np.log10(known.counts + 1.0), 0.0)
-        for row, ranks, offsets, weights in _blocks(batches):
-            emits = _emissions(model, weights, len(row["words"].values))
+        for row, ranks, offsets, sums in _blocks(batches):
+            emits = _emissions(model, sums, len(row["words"].values))
             inside = logs[np.minimum(ranks, len(known.counts))]
             total = lambda x: np.add.reduceat(x, offsets[:-1], dtype=np.float64)
             n = np.diff(offsets)
@@ -380,14 +416,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     counts = word_counts(docs.where("not held_out"))
     known = vocabulary(counts)
-    blocks = land(docs.mapInArrow(_rank_words(spark.sparkContext.broadcast(known)), "block long, doc_ids array<long>, "
-                                  "held_out array<boolean>, offsets array<long>, ranks array<int>, words array<long>"),
-                  scratch_path(spark, "word-ranks"))
-    model, sent = train(blocks, known)
-    scored = land(_with_weights(blocks, sent).mapInArrow(
-        _score(spark.sparkContext.broadcast((known, model))),
+    blocks = Stored(docs.mapInArrow(_rank_words(spark.sparkContext.broadcast(tuple(known))), "block long, doc_ids array<long>, "
+                                    "held_out array<boolean>, offsets array<long>, ranks array<int>, words array<long>"), "word-ranks")
+    model, stored = train(blocks.rows, known)
+    scored = Stored(_with_counts(blocks.rows, stored).mapInArrow(
+        _score(spark.sparkContext.broadcast((tuple(known), tuple(model)))),
         "row long, doc_id long, held_out boolean, n_tokens long, n_head long, base double, model double, rare array<long>"),
-        scratch_path(spark, "text-scores"))
+        "text-scores").rows
+    blocks.remove()
+    stored.remove()
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
     return scored.drop("rare").join(rare, "row", "left").select(

@@ -74,7 +74,7 @@ def test_training_goes_on_while_the_likelihood_rises(spark, monkeypatch):
         monkeypatch.setattr(hm, "TOLERANCE", tolerance)
         tables.clear()
         hm.score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean"))
-        passes.append(tables.count("word-weights"))
+        passes.append(tables.count("expected-counts"))
     assert passes[0] == 3 and passes[1] > 4
 
 
