@@ -45,8 +45,7 @@ PRIOR = 200.0
 SPREAD = 1.0
 #: Expected counts of rarer words that are summed up in one task, about.
 GROUP = 1 << 21
-#: Expected counts of rarer words are rounded to this part of an occurrence. The states' shares of one occurrence
-#: add up to one, so no word is rounded away.
+#: Expected counts of rarer words are rounded to this part of an occurrence; a word's still add up to its occurrences.
 GRID = 1 / 256
 #: Has Spark remove the shuffle files of a query once it is done.
 TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -130,10 +129,10 @@ def _count(batches):
             yield pa.record_batch({"word": ta.signed(words), "n": pa.array(n)})
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) of every distinct word hash in a column of texts, kept as a table."""
+def word_counts(texts: DataFrame) -> Stored:
+    """(word, n) of every distinct word hash in a column of texts."""
     counts = texts.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return land(counts, scratch_path(texts.sparkSession, "word-counts"))
+    return Stored(counts, "word-counts")
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -270,7 +269,8 @@ def _expect(shared, parts: int):
                 for k in range(STATES):
                     seen[k] += np.bincount(seq.ravel(), ahead[..., k].ravel(), pad + 1)
             head += seen[:, :HEAD].T
-            rare = (np.rint(seen[:, HEAD + 1 : pad].T / GRID) * GRID).astype(np.float32)
+            n = np.bincount(classes[:-1][np.repeat(learned, np.diff(offsets))], minlength=pad)[HEAD + 1 : pad]
+            rare = _on_grid(seen[:, HEAD + 1 : pad].T, n).astype(np.float32)
             cuts = np.searchsorted(_part(words, parts), np.arange(parts + 1))
             for part in np.flatnonzero(np.diff(cuts)):
                 a, b = cuts[part], cuts[part + 1]
@@ -282,6 +282,13 @@ def _expect(shared, parts: int):
     return run
 
 
+def _on_grid(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Rounded ``counts`` whose rows add up to ``n``; the largest of a row takes the difference."""
+    counts = np.rint(counts / GRID) * GRID
+    counts[np.arange(len(n)), counts.argmax(1)] += n - counts.sum(1)
+    return counts
+
+
 _SENT = "part int, block long, words array<long>, counts array<float>, cells array<double>"
 
 
@@ -384,21 +391,20 @@ def forward(model: Model, classes: np.ndarray, offsets: np.ndarray) -> np.ndarra
 def _score(shared):
     def run(batches):
         known, model = (kind(*values) for kind, values in zip((Vocabulary, Model), shared.value))
-        logs = np.append(np.log10(known.counts + 1.0), 0.0)
         for row, ranks, offsets, sums in _blocks(batches):
             emits = _emissions(model, sums, len(row["words"].values))
-            inside = logs[np.minimum(ranks, len(known.counts))]
-            total = lambda x: np.add.reduceat(x, offsets[:-1], dtype=np.float64)
+            # Occurrences in training, by rank in the block.
+            seen = np.zeros(len(emits))
+            seen[: len(known.counts)] = known.counts
+            seen[HEAD + 1 :] = np.rint(sums.sum(1, dtype=np.float64))
+            total = lambda x: np.add.reduceat(x[ranks], offsets[:-1], dtype=np.float64)
             n = np.diff(offsets)
-            rare = np.flatnonzero(ranks > HEAD)
-            lists = np.searchsorted(rare, offsets).astype(np.int32)
-            words = row["words"].values.to_numpy()[ranks[rare] - HEAD - 1]
             yield pa.record_batch({
-                "row": pa.array((row["block"].as_py() << 22) + np.arange(len(n))), "doc_id": row["doc_ids"].values, "held_out": row["held_out"].values,
-                "n_tokens": pa.array(n), "n_head": pa.array(total(ranks < len(known.counts)).astype(np.int64)),
-                "base": pa.array(total(inside) - n * math.log10(known.n_tokens + known.n_words + 1)),
-                "model": pa.array(forward(model._replace(emits=emits), ranks, offsets)),
-                "rare": pa.ListArray.from_arrays(pa.array(lists), pa.array(words)),
+                "doc_id": row["doc_ids"].values, "held_out": row["held_out"].values,
+                "n_tokens": pa.array(n), "n_known": pa.array(total(seen > 0).astype(np.int64)),
+                "train_tokens": pa.array(np.full(len(n), known.n_tokens)),
+                "base_score": pa.array(total(np.log10(seen + 1)) - n * math.log10(known.n_tokens + known.n_words + 1)),
+                "score": pa.array(forward(model._replace(emits=emits), ranks, offsets)),
             })
 
     return run
@@ -415,19 +421,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     counts = word_counts(docs.where("not held_out"))
-    known = vocabulary(counts)
+    known = vocabulary(counts.rows)
+    counts.remove()
     blocks = Stored(docs.mapInArrow(_rank_words(spark.sparkContext.broadcast(tuple(known))), "block long, doc_ids array<long>, "
                                     "held_out array<boolean>, offsets array<long>, ranks array<int>, words array<long>"), "word-ranks")
     model, stored = train(blocks.rows, known)
     scored = Stored(_with_counts(blocks.rows, stored).mapInArrow(
         _score(spark.sparkContext.broadcast((tuple(known), tuple(model)))),
-        "row long, doc_id long, held_out boolean, n_tokens long, n_head long, base double, model double, rare array<long>"),
-        "text-scores").rows
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "text-scores")
     blocks.remove()
     stored.remove()
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-            .groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_head") + F.coalesce("n", F.lit(0))).alias("n_known"),
-        F.lit(known.n_tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("logs", F.lit(0.0))).alias("base_score"),
-        F.col("model").alias("score"))
+    return scored.rows
