@@ -63,18 +63,23 @@ class Encoder:
             known.clear()
             known.update(used)
         found = list(map(known.get, pieces))
-        new = [p for p, ids in zip(pieces, found) if ids is None]
-        if not new:
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if not missing:
             return found
         # A mark after a Latin letter is always a token of its own, so "word," needs no encoding beside "word".
-        marked = [p for p in new if p[-1:] in MARKS and p[-2:-1].isalpha() and p[-2] < "\u0250"]
-        new = list({*new, *(p[:-1] for p in marked)}.difference(marked, known))
+        plain, marked = [], []
+        for i in missing:
+            p = pieces[i]
+            (marked if p.endswith(MARKS) and p[-2:-1].isalpha() and p[-2] < "\u0250" else plain).append(p)
+        new = list({*plain, *(p[:-1] for p in marked if p[:-1] not in known)})
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
             known.update(zip(part, self._ids([" " + p if self.keeps_space and p[:1] != "\n" else p for p in part])))
         marks = dict(zip(MARKS, self._ids(list(MARKS))))
         known.update({p: known[p[:-1]] + marks[p[-1]] for p in marked})
-        return list(map(known.get, pieces))
+        for i in missing:
+            found[i] = known[pieces[i]]
+        return found
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the offset of each text in them; a null text is empty."""

@@ -29,6 +29,8 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(32 << 20),
 }
 
+STORED = "doc_id long, part int, place long, n_tokens long, ids array<int>"
+
 
 def _encode(tokenizer: str, end_id: int):
     def run(batches):
@@ -40,6 +42,7 @@ def _encode(tokenizer: str, end_id: int):
                     "doc_id": rows.column("doc_id"),
                     "part": pa.array(np.full(rows.num_rows, part, np.int32)),
                     "place": pa.array(place + offsets[:-1]),
+                    "n_tokens": pa.array(np.diff(offsets)),
                     "ids": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32))),
                 })
                 place += len(ids)
@@ -54,13 +57,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     the order of their texts. A null text is empty. Other columns are ignored.
     """
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(_encode(tokenizer, end_id), "doc_id long, part int, place long, ids array<int>")
+     .mapInArrow(_encode(tokenizer, end_id), STORED)
      .write.options(**ORC_OPTIONS).orc(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, part, place, ids) as stored; conditions on doc_id reach the files' indexes and filters."""
-    return spark.read.schema("doc_id long, part int, place long, ids array<int>").orc(path)
+    """(doc_id, part, place, n_tokens, ids) as stored; conditions on doc_id reach the files' indexes and filters."""
+    return spark.read.schema(STORED).orc(path)
 
 
 def _digest(batches):
@@ -68,8 +71,7 @@ def _digest(batches):
         lists = batch.column("ids")
         offsets = np.asarray(lists.offsets)
         yield pa.record_batch({
-            **{c: batch.column(c) for c in ("doc_id", "part", "place")},
-            "n_tokens": pa.array(np.diff(offsets).astype(np.int64)),
+            **{c: batch.column(c) for c in ("doc_id", "part", "place", "n_tokens")},
             "ids_crc32": checksums(lists.values.to_numpy(), offsets[:-1], offsets[1:]),
         })
 
@@ -77,7 +79,7 @@ def _digest(batches):
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of each stored document; ``start`` counts the ids of all documents before it."""
     rows = read_tokens(spark, path).mapInArrow(_digest, "doc_id long, part int, place long, n_tokens long, ids_crc32 long")
-    sizes = read_tokens(spark, path).groupBy("part").agg(F.max(F.col("place") + F.size("ids")).alias("size"))
+    sizes = read_tokens(spark, path).groupBy("part").agg(F.max(F.col("place") + F.col("n_tokens")).alias("size"))
     # One row per file.
     before = sizes.select("part", (F.sum("size").over(W.orderBy("part")) - F.col("size")).alias("before"))
     return rows.join(before, "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
