@@ -180,8 +180,8 @@ def _blocks(batches):
             sums = None
             if "sent" in row:
                 # Groups and words are both in order of the hash.
-                sent = {x["part"].as_py(): x["counts"].values.to_numpy() for x in row["sent"].values} if row["sent"].is_valid else {}
-                sums = np.concatenate([np.zeros(0, np.float32), *(sent[part] for part in sorted(sent))]).reshape(-1, STATES)
+                sent = {x["part"].as_py(): _unpack(x["counts"].as_py()) for x in row["sent"].values} if row["sent"].is_valid else {}
+                sums = np.concatenate([np.zeros((0, STATES), np.float32), *(sent[part] for part in sorted(sent))])
             yield row, ranks, offsets, sums
 
 
@@ -270,14 +270,14 @@ def _expect(shared, parts: int):
                     seen[k] += np.bincount(seq.ravel(), ahead[..., k].ravel(), pad + 1)
             head += seen[:, :HEAD].T
             n = np.bincount(classes[:-1][np.repeat(learned, np.diff(offsets))], minlength=pad)[HEAD + 1 : pad]
-            rare = _on_grid(seen[:, HEAD + 1 : pad].T, n).astype(np.float32)
+            rare = _on_grid(seen[:, HEAD + 1 : pad].T, n)
             cuts = np.searchsorted(_part(words, parts), np.arange(parts + 1))
             for part in np.flatnonzero(np.diff(cuts)):
                 a, b = cuts[part], cuts[part + 1]
                 yield _sent(part, row["block"].as_py(), words[a:b], rare[a:b], np.zeros(0))
         cells = np.concatenate([head, moved * model.moves, began[None], likelihood[None]])
         for part, piece in enumerate(np.array_split(cells, parts)):
-            yield _sent(part, -1, np.zeros(0, np.uint64), np.zeros(0, np.float32), piece)
+            yield _sent(part, -1, np.zeros(0, np.uint64), np.zeros((0, STATES)), piece)
 
     return run
 
@@ -289,16 +289,28 @@ def _on_grid(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
     return counts
 
 
-_SENT = "part int, block long, words array<long>, counts array<float>, cells array<double>"
+_SENT = "part int, block long, words array<long>, counts binary, cells array<double>"
 
 
 def _part(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Compressed counts, state by state, after their size in bytes."""
+    raw = np.ascontiguousarray(counts.T, "<f4").tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    raw = pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b""
+    return np.frombuffer(raw, "<f4").reshape(STATES, size // (4 * STATES)).T
+
+
 def _sent(part: int, block: int, words: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int64()), "words": _row(ta.signed(words)),
-                            "counts": _row(pa.array(counts.ravel())), "cells": _row(pa.array(cells.ravel()))})
+                            "counts": pa.array([_pack(counts)], pa.binary()), "cells": _row(pa.array(cells.ravel()))})
 
 
 def _combine(shares: np.ndarray, n_tokens: int):
@@ -306,16 +318,16 @@ def _combine(shares: np.ndarray, n_tokens: int):
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        words, counts, cells = (table[c].combine_chunks() for c in ("words", "counts", "cells"))
+        words, cells = (table[c].combine_chunks() for c in ("words", "cells"))
         found, place = np.unique(words.flatten().to_numpy(), return_inverse=True)
-        counts = counts.flatten().to_numpy().reshape(-1, STATES)
+        counts = np.concatenate([_unpack(x) for x in table["counts"].to_pylist()])
         sums = np.stack([np.bincount(place, counts[:, k], len(found)) for k in range(STATES)], 1)
         part, ends = table["part"][0].as_py(), np.cumsum(np.diff(np.asarray(words.offsets)))
         none = np.zeros(0, np.uint64)
-        out = [_sent(part, block, none, sums[place[a:b]].astype(np.float32), np.zeros(0))
+        out = [_sent(part, block, none, sums[place[a:b]], np.zeros(0))
                for block, a, b in zip(table["block"].to_pylist(), np.append(0, ends), ends) if block >= 0]
         total = sum(x.values.to_numpy() for x in cells if len(x))
-        return pa.Table.from_batches([*out, _sent(part, -1, none, np.zeros(0, np.float32), np.append(total, _weights(sums, shares, n_tokens).sum(0)))])
+        return pa.Table.from_batches([*out, _sent(part, -1, none, np.zeros((0, STATES)), np.append(total, _weights(sums, shares, n_tokens).sum(0)))])
 
     return run
 
