@@ -167,28 +167,30 @@ def best_round(errors: list[float], patience: int = config.BOOST_PATIENCE) -> in
 
 
 def fit_boosted(train: DataFrame, with_city: bool = False, label: str = config.LABEL, seed: int = config.SEED,
-                rounds: int = config.BOOST_ROUNDS, count: int | None = None) -> FittedModel:
+                rounds: int = config.BOOST_ROUNDS, count: int | None = None, features: list[str] | None = None,
+                categories: list[str] | None = None) -> FittedModel:
     """Gradient-boosted trees on ln(1 + price) from the numeric features, optionally with the city.
 
+    ``features`` and ``categories`` name other numeric and text columns to learn from.
+
     Predictions are mapped back with exp(x) − 1, without bias correction.
     Above ``BOOST_EARLY_STOP_ROWS`` training rows a seeded 10 % validation
     share decides how many rounds to keep. MLlib cannot cut a fitted model
     short, so the kept rounds are fitted again; they come out the same.
     """
     n = count if count is not None else train.count()
-    feats = list(config.NUMERIC_FEATURES)
-    if with_city:
-        indexer = StringIndexer(inputCol=config.CITY_FEATURE, outputCol="_city_idx", handleInvalid="keep",
-                                stringOrderType="alphabetAsc").fit(train)
-        assembler = VectorAssembler(inputCols=feats + ["_city_idx"], outputCol="_features", handleInvalid="keep")
-        prep = PipelineModel(stages=[indexer, assembler])
-    else:
-        prep = PipelineModel(stages=[VectorAssembler(inputCols=feats, outputCol="_features", handleInvalid="keep")])
+    feats = features if features is not None else config.NUMERIC_FEATURES
+    texts = categories if categories is not None else [config.CITY_FEATURE] * with_city
+    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc").fit(train)
+                for c in texts]
+    assembler = VectorAssembler(inputCols=[*feats, *[i.getOutputCol() for i in indexers]], outputCol="_features", handleInvalid="keep")
+    prep = PipelineModel(stages=[*indexers, assembler])
     data = prep.transform(train.withColumn("_target", F.log1p(F.col(label))))
     gbt = GBTRegressor(
         featuresCol="_features", labelCol="_target", predictionCol="_log_pred",
         maxIter=rounds, stepSize=config.BOOST_RATE, maxDepth=config.BOOST_DEPTH,
-        minInstancesPerNode=config.BOOST_MIN_LEAF, maxBins=config.BOOST_BINS, seed=seed,
+        minInstancesPerNode=config.BOOST_MIN_LEAF, seed=seed,
+        maxBins=max([config.BOOST_BINS, *[len(i.labels) + 1 for i in indexers]]),
         lossType="squared", subsamplingRate=1.0,
     )
     early_stop = n > config.BOOST_EARLY_STOP_ROWS
@@ -209,11 +211,14 @@ def fit_boosted(train: DataFrame, with_city: bool = False, label: str = config.L
 
 
 def _boosted_model(prep: PipelineModel, model: GBTRegressionModel) -> FittedModel:
+    indexers = [stage for stage in prep.stages if isinstance(stage, StringIndexerModel)]
+
     def predict(df: DataFrame) -> DataFrame:
         scored = model.transform(prep.transform(df))
-        return scored.withColumn("prediction", F.expm1(F.col("_log_pred"))).drop("_features", "_log_pred", "_city_idx")
+        return scored.withColumn("prediction", F.expm1(F.col("_log_pred"))).drop(
+            "_features", "_log_pred", *[i.getOutputCol() for i in indexers])
 
-    cities = [label for stage in prep.stages if isinstance(stage, StringIndexerModel) for label in stage.labels]
+    cities = [label for i in indexers for label in i.labels]
     return FittedModel("boosted_city" if cities else "boosted", predict,
                        {"trees": model.getNumTrees, "prep": prep, "model": model, "cities": cities})
 

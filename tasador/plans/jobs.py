@@ -17,6 +17,7 @@ from tasador.functions.order_stats import interpolated_quantiles
 from tasador.operators import audit as audit_ops
 from tasador.operators import cleaning as C
 from tasador.operators import market, modeling, quality, rentals, segmentation, supply, text_areas as areas, valuation
+from tasador.operators import comparables, feature_gain, locations
 from tasador.operators import price_index as index
 from tasador.plans.analysis_runs import fold_estimates, segment_run, silhouette_by_k
 from tasador.plans.analysis_runs import valuation_alerts as alerts_table
@@ -135,6 +136,11 @@ def clean_with_text_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_table(spark, data_dir, "clean_with_text_areas", build)
 
 
+def recover_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City and zone of the listings that lack one, where their neighbours on the map agree."""
+    return locations.recover_locations(read_listings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- audit
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,6 +451,16 @@ def valuation_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.valuation_ranges(features.join(fold_estimates(spark, data_dir), "row_id"))
 
 
+def value_by_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every located home valued by the nearest similar homes, to retrace a price alert."""
+    return comparables.value_by_comparables(clean_table(spark, data_dir))
+
+
+def gain_from_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much zone, stratum and age, which the main export lacks, would improve a price estimate."""
+    return feature_gain.gain_from_missing_features(read_table(spark, data_dir, "support"))
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.status_counts(alerts_table(spark, data_dir))
 
