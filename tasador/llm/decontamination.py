@@ -3,14 +3,16 @@
 An item leaks into a document that holds at least ``percent`` of its distinct
 five-word shingles. Each item is represented by its smallest shingle hashes (a
 bottom-k MinHash sketch), one more than the item may lack, so a document that
-holds the item shares at least one of them. One upper bound serves items of all
+holds the item shares at least one of them. Shingles that many items share,
+such as a common opening sentence, come last in that order: a document that
+holds only those is no candidate. One upper bound serves items of all
 sizes: no document shingle above the highest sketch hash needs to be looked up.
 Candidates are verified on the shingles themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.llm.text_columns import words
@@ -40,12 +42,30 @@ def _shingles(w: str) -> Column:
 
 
 def item_sketches(items: DataFrame, percent: int = 80) -> DataFrame:
-    """(item_id, partition, hash): the smallest hashes of each item, one more than it may lack of its shingles."""
-    hashed = items.select("item_id", _folded(F.col("text")).alias("w")).select(
-        "item_id", F.sort_array(F.array_distinct(_hashes("w"))).alias("h")).where(F.size("h") > 0)
-    spare = F.floor(F.size("h") * (100 - percent) / 100).cast("int")
-    return hashed.select("item_id", F.floor(F.log2(F.size("h"))).cast("int").alias("partition"),
-                         F.explode(F.slice("h", 1, spare + 1)).alias("hash"))
+    """(item_id, partition, hash): the smallest hashes of each item, one more than it may lack of its shingles.
+
+    Hashes that eight or more items hold rank behind rarer ones.
+    """
+    hashed = items.select("item_id", _folded(F.col("text")).alias("w")).select("item_id", F.array_distinct(_hashes("w")).alias("h")).distinct()
+    single = hashed.select("item_id", F.size("h").alias("size"), F.xxhash64("h").alias("sketch"), F.explode("h").alias("hash"))
+    common = single.groupBy("hash").count().where("count >= 8").select("hash", F.floor(F.log2("count") / 3).alias("commonness"))
+    rank = F.row_number().over(Window.partitionBy("item_id", "sketch").orderBy("commonness", "hash"))
+    return (single.join(common, "hash", "left").fillna(0, ["commonness"]).withColumn("rank", rank)
+            .where(F.col("rank") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
+            .select("item_id", F.floor(F.log2("size")).cast("int").alias("partition"), "hash"))
+
+
+def find_candidates(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
+    """(doc_id, item_id): documents that share a sketch hash with an item; no leak is missing."""
+    sketches = item_sketches(items, percent)
+    bounds = sketches.groupBy("partition").agg(F.max("hash").alias("bound"), F.count("*").alias("n")).collect()
+    highest = max((r["bound"] for r in bounds), default=-(1 << 63))
+    lookup = sketches.select("hash", "item_id").distinct()
+    if sum(r["n"] for r in bounds) <= BROADCAST_HASHES:
+        lookup = F.broadcast(lookup)
+    low = F.filter("h", lambda x: x <= F.lit(highest))
+    return (docs.select("doc_id", _folded(F.col("text")).alias("w")).select("doc_id", _hashes("w").alias("h"))
+            .select("doc_id", F.explode(low).alias("hash")).join(lookup, "hash").select("doc_id", "item_id").distinct())
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
@@ -57,15 +77,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFram
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = items.select("item_id", "text").where("item_id is not null and text is not null")
-    sketches = item_sketches(items, percent)
-    bounds = sketches.groupBy("partition").agg(F.max("hash").alias("bound"), F.count("*").alias("n")).collect()
-    highest = max((r["bound"] for r in bounds), default=-(1 << 63))
-    lookup = sketches.select("hash", "item_id").distinct()
-    if sum(r["n"] for r in bounds) <= BROADCAST_HASHES:
-        lookup = F.broadcast(lookup)
-    low = F.filter("h", lambda x: x <= F.lit(highest))
-    candidates = (docs.select("doc_id", _folded(F.col("text")).alias("w")).select("doc_id", _hashes("w").alias("h"))
-                  .select("doc_id", F.explode(low).alias("hash")).join(lookup, "hash").select("doc_id", "item_id").distinct())
+    candidates = find_candidates(docs, items, percent)
     whole = items.select("item_id", _folded(F.col("text")).alias("w")).select("item_id", _shingles("w").alias("item"))
     # A document is taken apart once, whatever the number of its candidates.
     by_doc = candidates.join(whole, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item")).alias("found"))

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tasador.llm import decontamination
-from tasador.llm.decontamination import find_leaks
+from tasador.llm.decontamination import find_candidates, find_leaks
 
 
 def shingles(text):
@@ -47,3 +47,14 @@ def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], f"{c} long, text string") for c in ("doc_id", "item_id"))
     some = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     assert find_leaks(docs, items).count() == find_leaks(some, items).count() == 0
+
+
+def test_a_shared_opening_makes_no_candidates(spark):
+    # Made-up test items that all start with the same instruction.
+    opening = "read the text below and choose the one answer that fits it best of all"
+    items = [(i, opening + " " + " ".join(f"w{i}x{k}" for k in range(12))) for i in range(2000)]
+    docs = [(d, f"{opening} and then something else {d}") for d in range(50)] + [(100 + i, "so " + items[i][1]) for i in range(0, 2000, 100)]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    leaks = {(100 + i, i) for i in range(0, 2000, 100)}
+    assert {tuple(r) for r in find_candidates(docs, items).collect()} == leaks
+    assert {tuple(r)[:2] for r in find_leaks(docs, items).collect()} == leaks
