@@ -13,7 +13,7 @@ from tasador.llm.hidden_markov import score_texts
 from tasador.llm.language_id import identify_language, train
 from tasador.llm.packing import pack_documents
 from tasador.llm.piece_encoding import decode_ids, encode_texts
-from tasador.llm.quality_rules import evaluate_rules, passes
+from tasador.llm.quality_rules import evaluate_rules, passes, rule_ablation
 from tasador.llm.repeated_passages import remove_repeated_passages
 from tasador.llm.secret_scan import KINDS, find_secrets, listed
 from tasador.llm.similarity_join import linked_groups
@@ -39,14 +39,24 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 
+def _stored_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rule ledger of every document, stored without the texts, so that policies need no second look at them."""
+    return land(evaluate_rules(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select("doc_id", "ledger"),
+                scratch_path(spark, "quality-ledger"))
+
+
 def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measurements of every document, its failed rules as bits and the verdict of the full policy."""
-    ledger = evaluate_rules(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return ledger.select(
+    return _stored_ledger(spark, sf_dir).select(
         "doc_id", *[f"ledger.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         (~passes("length-and-repetition")).alias("base_failed"), passes("full").alias("kept"), "ledger.failures")
 
 
+def quality_rule_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per quality rule: the documents that fail it, and those that only this rule rejects."""
+    return rule_ablation(_stored_ledger(spark, sf_dir))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds credentials: counts by pattern and all spans."""
     found = find_secrets(read_table(spark, sf_dir, "documents").select("doc_id", "text"))

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+from tasador.llm.jobs import quality_ledger, quality_rule_ablation
 from tasador.llm.quality_rules import MEASURES, POLICIES, RULES, evaluate_rules, passes, rule_ablation
 
 
@@ -50,3 +51,17 @@ def test_policy_and_ablation_follow_the_bits(spark):
 
 def test_empty_table(spark):
     assert evaluate_rules(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_reports_of_a_folder(spark, tmp_path):
+    rows = list(enumerate(texts()))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    ledger = {r["doc_id"]: r for r in quality_ledger(spark, str(tmp_path)).collect()}
+    for i, text in rows:
+        m, r = dict(zip(MEASURES, measure(text))), ledger[i]
+        assert all(r[c] == m[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+        assert r["base_failed"] == (m["n_words"] < 50 or 100 * m["n_repeat_words"] > 50 * m["n_words"])
+        assert r["kept"] == (r["failures"] == 0) and not (r["kept"] and r["base_failed"])
+    failures = [r["failures"] for r in ledger.values()]
+    assert {tuple(r) for r in quality_rule_ablation(spark, str(tmp_path)).collect()} == {
+        (rule, sum(f >> i & 1 for f in failures), failures.count(1 << i)) for i, rule in enumerate(RULES)}
