@@ -3,6 +3,7 @@ import math
 import os
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -83,3 +84,11 @@ def test_empty_and_tiny_tables(spark):
     assert hm.score_texts(spark.createDataFrame([], kind)).count() == 0
     rows = hm.score_texts(spark.createDataFrame([(1, None, False), (1, "a A", True), (None, "b", None)], kind)).collect()
     assert sorted((r["n_tokens"], r["n_known"]) for r in rows) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_more_blocks_mean_more_tasks_not_larger_ones(spark):
+    blocks = spark.range(100).withColumnRenamed("id", "block")
+    stored = SimpleNamespace(rows=blocks.selectExpr("0 AS part", "block", "binary('x') AS counts"))
+    joined = hm._with_counts(blocks, stored)
+    assert joined.rdd.getNumPartitions() == math.ceil(100 / hm.TOGETHER)
+    assert joined.where("size(sent) = 1").count() == 100
