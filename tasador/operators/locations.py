@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 from tasador import config
 from tasador.functions.columns import in_range
 from tasador.functions.geo import DEGREE_KM, cells, distance_km
-from tasador.session import cut_lineage
+from tasador.session import cut_lineage, dealt_out
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,18 +53,19 @@ def _agreed_names(points: DataFrame, km: float) -> DataFrame:
     around = (points.where("unnamed").select(*here).distinct().withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
               .select(*here, (F.col("x") + F.col("dx")).alias("nx"), (F.col("y") + F.col("dy")).alias("ny"),
                       (F.greatest(F.abs("dx"), F.abs("dy")) <= 1).alias("core"))
-              .join(named.groupBy(*there).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")), there))
+              .join(dealt_out(named.groupBy(*there).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))), there))
     # The core lies wholly inside every circle around a point of the middle cell; two names there settle the matter.
     core = around.groupBy(*here).agg(F.min(F.when(F.col("core"), F.col("lo"))).alias("core_lo"),
                                      F.max(F.when(F.col("core"), F.col("hi"))).alias("core_hi")).where("core_lo <=> core_hi")
-    asked = points.where("unnamed").select(*here, "lat", "lon").join(core.select(*here, F.col("core_lo").alias("core_name")), here)
+    core = dealt_out(cut_lineage(core.select(*here, F.col("core_lo").alias("core_name"))))
+    asked = points.where("unnamed").select(*here, "lat", "lon").join(core, here)
     agrees = F.col("lo").eqNullSafe(F.col("core_name")) & F.col("hi").eqNullSafe(F.col("core_name"))
-    rim = around.where("not core").join(core.select(*here, F.col("core_lo").alias("core_name")), here).where(~agrees).select(*here, "nx", "ny")
-    others = (asked.join(rim, here).join(named, there)
+    rim = around.where("not core").join(core, here).where(~agrees).select(*here, "nx", "ny")
+    others = (asked.join(dealt_out(rim), here).join(dealt_out(named), there)
               .where(distance_km(F.col("lat"), F.col("lon"), F.col("nlat"), F.col("nlon")) <= km)
               .groupBy("kind", "lat", "lon").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
     least, greatest = F.least("core_name", "lo"), F.greatest("core_name", "hi")
-    return asked.join(others, ["kind", "lat", "lon"], "left").where(least == greatest).select("kind", "lat", "lon", least.alias("key"))
+    return asked.join(dealt_out(others), ["kind", "lat", "lon"], "left").where(least == greatest).select("kind", "lat", "lon", least.alias("key"))
 
 
 def recover_locations(listings: DataFrame, km: float = NEAR_KM) -> DataFrame:
@@ -86,6 +87,6 @@ def recover_locations(listings: DataFrame, km: float = NEAR_KM) -> DataFrame:
     found = _agreed_names(points, km).join(spelling, ["kind", "key"]).groupBy("lat", "lon").agg(
         *[F.max(F.when(F.col("kind") == kind, F.col("name"))).alias(kind) for kind in NAMES])
     lacking = listings.where("l3 is null or l4 is null")
-    placed = lacking.where(inside).join(found, ["lat", "lon"], "left").select(
+    placed = lacking.where(inside).join(dealt_out(found), ["lat", "lon"], "left").select(
         "row_id", *[F.when(F.col(c).isNull(), F.col(kind)).alias(f"found_{kind}") for kind, c in NAMES.items()])
     return placed.unionByName(lacking.where(~inside).select("row_id"), allowMissingColumns=True)

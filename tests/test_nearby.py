@@ -104,3 +104,9 @@ def test_comparables_of_listings(spark, sf001):
     clean = jobs.clean_listings(spark, sf001).select(
         "row_id", "city", "property_type", "bedrooms", "lat", "lon", "area", "price_m", "price_per_m2")
     check_comparables(jobs.value_by_comparables(spark, sf001).collect(), [tuple(r) for r in clean.collect()])
+
+
+def test_places_are_not_sent_whole_to_every_task(spark, sf001):
+    found = jobs.recover_locations(spark, sf001)
+    # Only the spellings of names, which do not grow with the listings, may be sent.
+    assert found._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") <= 1
