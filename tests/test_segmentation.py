@@ -124,3 +124,23 @@ def test_starts_that_leave_a_cluster_empty_are_told_apart(spark):
     points = spark.createDataFrame([(float(x),) for x in (0, 0, 1, 1, 10, 10)], "x double")
     empty, full = S.converge(points, [[[0.5], [99.0], [10.0]], [[0.0], [1.0], [10.0]]], ["x"])
     assert empty[0] == 1 and full[0] == 0 and min(empty, full) is full
+
+
+def test_boxes_hold_every_point_in_few_rows(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(30_000, 2))
+    points = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"]))
+    boxes = S.boxes(points, ["a", "b"]).toPandas()
+    assert boxes.n.sum() == len(x) and len(boxes) < len(x) / 20
+    assert sorted(map(tuple, np.frombuffer(b"".join(boxes.points)).reshape(-1, 2))) == sorted(map(tuple, x))
+    start = [[-1.0, 0.0], [1.0, 0.0], [0.0, 1.0]]
+    (empty, inertia, centres), = S.converge(points, [start], ["a", "b"])
+    distance = ((x[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
+    assert empty == 0 and inertia == pytest.approx(distance.min(axis=1).sum())
+    assert np.allclose(centres, [x[distance.argmin(axis=1) == i].mean(axis=0) for i in range(3)])
+
+
+def test_labels_are_not_sent_whole_to_every_task(spark, sf001):
+    run = segment_run(spark, sf001)
+    profile = S.segment_profile_stats(jobs.clean_listings(spark, sf001), run.labels)
+    assert "BroadcastExchange" not in profile._jdf.queryExecution().executedPlan().toString()
