@@ -134,3 +134,28 @@ def test_features_match_equivalent_sql(spark, sf001, name, sql):
     from tests.helpers import assert_same
 
     assert_same(getattr(jobs, name)(spark, sf001), sf001, sql, ["row_id"])
+
+
+def test_trees_grow_on_bins_not_on_single_listings(spark, monkeypatch):
+    sizes = []
+
+    class Recorder(M.GBTRegressor):
+        def _fit(self, data):
+            sizes.append(data.count())
+            return super()._fit(data)
+
+    monkeypatch.setattr(M, "GBTRegressor", Recorder)
+    df = spark.range(8000).selectExpr(
+        "id AS row_id", "20 + id / 10D AS area", "double(id % 3) AS bedrooms", "1D AS bathrooms", "0D AS is_house", "100 + id / 10D AS price_m")
+    model = M.fit_boosted(df, rounds=30)
+    assert sizes[0] <= 3 * M.config.BOOST_BINS
+    assert M.r2_value(model.predict(df)) > 0.95
+    assert set(model.predict(df).columns) == {*df.columns, "prediction"}
+
+
+def test_leaves_hold_at_least_twenty_listings(spark):
+    df = spark.range(60).selectExpr(
+        "id AS row_id", "double(if(id < 19, 1, 2)) AS area", "1D AS bedrooms", "1D AS bathrooms", "0D AS is_house", "double(if(id < 19, 50, 900)) AS price_m")
+    assert M.fit_boosted(df, rounds=2).predict(df).select("prediction").distinct().count() == 1
+    twenty = df.withColumn("area", F.when(F.col("row_id") < 20, 1.0).otherwise(2.0))
+    assert M.fit_boosted(twenty, rounds=2).predict(twenty).select("prediction").distinct().count() == 2
