@@ -2,24 +2,25 @@
 
 The map is cut into cells, each level twice as wide as the one before. A home
 is searched for around the smallest cell that holds enough similar homes: the
-nearest ones then lie no farther than that cell is wide, so the search looks
-at few homes in a city centre and still reaches far in the country.
+nearest ones then lie no farther than its farthest corner, so the search looks
+at few homes in a city centre, however many are on offer there, and still
+reaches far in the country.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador import config
-from tasador.functions.geo import cells, distance_km
+from tasador.functions.geo import DEGREE_KM, cells, distance_km
 from tasador.operators.market import bounded_quantile
-from tasador.session import cut_lineage
+from tasador.session import cut_lineage, dealt_out
 
 COMPARABLES = 10
 SIMILAR = ["city", "property_type", "bedrooms"]
-#: Degrees of the smallest cells (about 280 m), and the level at which one cell holds the country.
-CELL, TOP_LEVEL = 0.0025, 13
+#: Degrees of the smallest cells (about 2 m, so that even crowded ones hold few places), and the level at which one cell holds the country.
+CELL, TOP_LEVEL = 0.0025 / 128, 20
 
 
 def _at_level(level: str) -> list:
@@ -32,8 +33,18 @@ def _search_levels(offers: DataFrame, enough: int) -> DataFrame:
     levels = leaf.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL - 1)))).select("*", *_at_level("level"))
     wide = [*SIMILAR, "level", "cx", "cy"]
     full = levels.groupBy(*wide).agg(F.sum("count").alias("n")).where(F.col("n") >= enough).drop("n")
-    lowest = levels.join(full, wide).groupBy(*SIMILAR, "x", "y").agg(F.min("level").alias("level"))
-    return leaf.drop("count").join(lowest, [*SIMILAR, "x", "y"], "left").fillna(TOP_LEVEL, ["level"])
+    lowest = levels.join(dealt_out(full), wide).groupBy(*SIMILAR, "x", "y").agg(F.min("level").alias("level"))
+    return leaf.drop("count").join(dealt_out(lowest), [*SIMILAR, "x", "y"], "left").fillna(TOP_LEVEL, ["level"])
+
+
+def _farthest_corner() -> Column:
+    """Kilometres, at most, from a place to the corners of its cell at ``level``."""
+    width = F.lit(CELL) * F.pow(F.lit(2.0), "level")
+    def reach(c: str, cell: str, bounds: tuple[float, float]) -> Column:
+        low = F.lit(bounds[0]) + F.expr(f"shiftright({cell}, level)") * width
+        return F.greatest(F.col(c) - low, low + width - F.col(c))
+
+    return F.hypot(reach("lat", "x", config.LAT_RANGE), reach("lon", "y", config.LON_RANGE)) * DEGREE_KM * 1.0001
 
 
 def nearest_offers(offers: DataFrame, n: int) -> DataFrame:
@@ -41,18 +52,23 @@ def nearest_offers(offers: DataFrame, n: int) -> DataFrame:
     place = [*SIMILAR, "lat", "lon"]
     cell = [*SIMILAR, "level", "cx", "cy"]
     step = lambda: F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
-    # Cells one level up are twice as wide, so the nine around a place hold all that lies within the width of its cell.
-    asked = (offers.select(*place, "x", "y").distinct().join(_search_levels(offers, n), [*SIMILAR, "x", "y"])
-             .withColumn("level", F.col("level") + 1).select(*place, "level", *_at_level("level"))
+    # A place goes by the number of its first offer, which is shorter than its columns.
+    places = cut_lineage(offers.groupBy(*place, "x", "y").agg(F.min("row_id").alias("place"))
+                         .join(dealt_out(_search_levels(offers, n)), [*SIMILAR, "x", "y"])
+                         .withColumn("reach", F.when(F.col("level") < TOP_LEVEL, _farthest_corner())))
+    # Cells one level up are twice as wide, so the nine around a place hold all that lies within reach.
+    asked = (places.withColumn("level", F.col("level") + 1).select(*place, "place", "reach", "level", *_at_level("level"))
              .withColumn("dx", step()).withColumn("dy", step())
-             .select(*place, "level", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")))
+             .select(*place, "place", "reach", "level", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")))
     offered = offers.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(TOP_LEVEL + 1)))).select(
         *SIMILAR, "level", *_at_level("level"), F.col("lat").alias("olat"), F.col("lon").alias("olon"), "row_id", "price_per_m2")
-    pairs = asked.join(offered, cell).select(
-        *place, distance_km(F.col("lat"), F.col("lon"), F.col("olat"), F.col("olon")).alias("km"), "row_id", "price_per_m2")
-    rank = F.row_number().over(Window.partitionBy(*place).orderBy("km", "row_id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= n).groupBy(*place).agg(
+    km = distance_km(F.col("lat"), F.col("lon"), F.col("olat"), F.col("olon"))
+    pairs = asked.join(dealt_out(offered), cell).where(F.col("reach").isNull() | (km <= F.col("reach"))).select(
+        "place", km.alias("km"), "row_id", "price_per_m2")
+    rank = F.row_number().over(Window.partitionBy("place").orderBy("km", "row_id"))
+    near = pairs.withColumn("rank", rank).where(F.col("rank") <= n).groupBy("place").agg(
         F.sort_array(F.collect_list(F.struct("km", "row_id", "price_per_m2"))).alias("near"))
+    return places.select(*place, "place").join(dealt_out(near), "place").drop("place")
 
 
 def value_by_comparables(clean: DataFrame, k: int = COMPARABLES) -> DataFrame:
@@ -69,7 +85,7 @@ def value_by_comparables(clean: DataFrame, k: int = COMPARABLES) -> DataFrame:
     offers = cut_lineage(homes.select(*place, "row_id", "price_per_m2").withColumn("rank", first).where(F.col("rank") <= k + 1)
                          .drop("rank").withColumns(cells(CELL)))
     near = F.slice(F.filter(F.coalesce("near", F.array()), lambda o: o["row_id"] != F.col("row_id")), 1, k)
-    valued = homes.select(*place, "row_id", "area", "price_m").join(nearest_offers(offers, k + 1), place, "left").select(
+    valued = homes.select(*place, "row_id", "area", "price_m").join(dealt_out(nearest_offers(offers, k + 1)), place, "left").select(
         "row_id", "area", "price_m", near.alias("near"))
     median = bounded_quantile(F.sort_array(F.col("near.price_per_m2")), 0.5) / 1_000_000
     return valued.withColumn("m2_price", median).withColumn("comparable_value", F.col("m2_price") * F.col("area")).select(
