@@ -109,6 +109,30 @@ def test_early_stop_keeps_the_best_rounds(spark, monkeypatch):
     assert model.predict(df).where("prediction > -1").count() == 600
 
 
+def test_early_stop_needs_a_single_fit(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(M.config, "BOOST_EARLY_STOP_ROWS", 100)
+    fits = []
+
+    class Recorder(M.GBTRegressor):
+        def _fit(self, data):
+            fits.append((self.copy(), data.toPandas(), super()._fit(data)))
+            return fits[-1][2]
+
+    monkeypatch.setattr(M, "GBTRegressor", Recorder)
+    df = spark.range(600).selectExpr(
+        "id AS row_id", "double(id % 37) AS area", "double(id % 3) AS bedrooms", "double(id % 2) AS bathrooms",
+        "0D AS is_house", "double(pmod(xxhash64(id), 1000)) AS price_m")
+    model = M.fit_boosted(df, rounds=14)
+    assert len(fits) == 1 and model.details["trees"] < 14
+    settings, data, _ = fits[0]
+    again = settings.setMaxIter(model.details["trees"])._fit(spark.createDataFrame(data).coalesce(1))
+    expected = again.transform(model.details["prep"].transform(df)).orderBy("row_id").toPandas()._log_pred
+    got = model.predict(df).orderBy("row_id").toPandas().prediction
+    assert np.allclose(got, np.expm1(expected))
+    M.save_boosted(model, str(tmp_path / "model"))
+    assert np.allclose(M.load_boosted(str(tmp_path / "model")).predict(df).orderBy("row_id").toPandas().prediction, got)
+
+
 def test_holdout_metrics_by_city_rows(spark, sf001, run):
     by_city = jobs.holdout_metrics_by_city(spark, sf001).toPandas()
     test = run.test.toPandas()
