@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 
 from tasador.operators import market as M
@@ -133,3 +135,18 @@ def test_rental_yields_equal_sql_where_cities_have_enough_rentals(spark, data_ro
     assert_same(got, data_dir, sql, ["city"])
     assert got.count() > 0
     assert_same(jobs.rental_yield_by_city(spark, data_dir), data_dir, rentals.RENTAL_YIELD_BY_CITY_SQL, ["city"])
+
+
+def test_headline_models_are_built_side_by_side(spark, sf001, monkeypatch):
+    meeting = threading.Barrier(2, timeout=30)
+
+    def report(rows, schema):
+        def build(*_):
+            meeting.wait()
+            return spark.createDataFrame(rows, schema)
+        return build
+
+    monkeypatch.setattr(jobs, "compare_models", report([("Gradient Boosting (con ciudad)", 0.5, 9.0, 8.0)], "model STRING, r2 DOUBLE, mae DOUBLE, mape DOUBLE"))
+    monkeypatch.setattr(jobs, "status_counts", report([("Por debajo del valor estimado", 7)], "price_status STRING, listings BIGINT"))
+    kpis = jobs.headline_kpis(spark, sf001).first()
+    assert (kpis["r2_with_city"], kpis["mae_with_city"], kpis["below_count"]) == (0.5, 9.0, 7)
